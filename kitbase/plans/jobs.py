@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitbase import documentation
-from kitbase.operators import events, explore, feed, hierarchy, inventory, metrics, prices, quality, risk
+from kitbase.operators import events, explore, feed, hierarchy, inventory, metrics, prices, quality, risk, silver
+from kitbase.plans import semantic_layer
 from kitbase.plans.workspace import new_work_dir
+from kitbase.sources import landing
 from kitbase.schemas import CATALOG_TABLES, RAW_TABLES, SIDE_TABLES
-from kitbase.sources.tables import Tables
+from kitbase.sources.tables import Tables, table_path
+from kitbase.streaming import increments
+from kitbase.streaming.stores import PriceStore
 
 # Licensed root theme ids configured for the bundled catalog.
 LICENSED_ROOT_IDS = (2, 5, 9, 14, 17, 23, 31, 40, 77, 164, 594)
@@ -499,3 +503,107 @@ def survival_by_set_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Catalog(spark, tables_dir)
     base = _survival_base(c, c.segments().select("set_num", "collector", "transparent_heavy"))
     return risk.kaplan_meier(risk.lifetimes(base, c.t.set_retirements, SCORE_DATE), "collector", "transparent_heavy")
+
+
+# Incremental upserts and streams
+
+
+def price_index_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert all observations into a fresh current-price table and read it back."""
+    store = PriceStore(spark, new_work_dir(spark, "price_index"))
+    store.apply(Tables(spark, tables_dir).set_prices)
+    return store.current()
+
+
+def price_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "price_stream")
+    store = increments.price_stream_upsert(
+        spark, table_path(tables_dir, "set_prices"), f"{root}/store", f"{root}/checkpoint")
+    return store.current()
+
+
+def feed_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "feed_stream")
+    store = increments.feed_stream_merge(
+        spark, table_path(tables_dir, "inventory_feed"), Tables(spark, tables_dir).inventory_parts,
+        f"{root}/store", f"{root}/checkpoint")
+    return store.current()
+
+
+def recording_stream_redact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "recording_stream")
+    out = increments.recording_stream_redact(
+        spark, table_path(tables_dir, "recording_events"), f"{root}/events", f"{root}/checkpoint")
+    return spark.read.parquet(out)
+
+
+# Loading and publishing the catalog
+
+
+def typed_tables_from_folder(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The eight catalog tables from Parquet, matched by column name and cast to the fixed schemas."""
+    t = Tables(spark, tables_dir)
+    return {n: landing.typed_projection(t.get(n), landing.SCHEMAS[n]) for n in CATALOG_TABLES}
+
+
+def typed_tables_from_csv(spark: SparkSession, landing_dir: str, compressed: bool = False) -> dict[str, DataFrame]:
+    """The eight catalog tables from landed CSV files (`<name>.csv` or `<name>.csv.gz`)."""
+    return {
+        n: landing.load_catalog_table(landing.read_landed_csv(spark, landing.landed_file(landing_dir, n, compressed)), n)
+        for n in CATALOG_TABLES
+    }
+
+
+def new_schema(spark: SparkSession, job: str) -> str:
+    """A fresh schema for one run, located under the shared folder."""
+    root = new_work_dir(spark, job)
+    name = "kitbase_" + root.rsplit("/", 1)[-1][:16]
+    semantic_layer.create_schema(spark, name, f"{root}/{name}.db")
+    return name
+
+
+def catalog_load_from(spark: SparkSession, typed: dict[str, DataFrame], licensed_ids=LICENSED_ROOT_IDS,
+                      schema: str | None = None) -> DataFrame:
+    """Overwrite the eight tables of `schema` (fresh when None) and report each table's row count."""
+    schema = schema or new_schema(spark, "catalog_load")
+    semantic_layer.load_catalog(spark, schema, typed, licensed_ids)
+    return semantic_layer.row_counts(spark, schema)
+
+
+def catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog_load_from(spark, typed_tables_from_folder(spark, tables_dir))
+
+
+def publish_semantic_layer(spark: SparkSession, typed: dict[str, DataFrame], licensed_ids=LICENSED_ROOT_IDS,
+                           schema: str | None = None) -> str:
+    """Load, flag and document the catalog, publish the certified views, and return the schema name."""
+    schema = schema or new_schema(spark, "semantic_layer")
+    semantic_layer.load_catalog(spark, schema, typed, licensed_ids)
+    semantic_layer.publish_metric_views(spark, schema)
+    return schema
+
+
+def semantic_layer_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    schema = publish_semantic_layer(spark, typed_tables_from_folder(spark, tables_dir))
+    return semantic_layer.list_objects(spark, schema)
+
+
+def catalog_silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write silver tables and rejects; return per-table bronze, silver and rejected row counts."""
+    t = Tables(spark, tables_dir)
+    out = new_work_dir(spark, "catalog_silver")
+    tables, rejects = silver.bronze_to_silver({n: t.get(n) for n in CATALOG_TABLES})
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    frames = []
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        frames.append(spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("silver_rows"))
+                      .select(F.lit(name).alias("table_name"), "silver_rows"))
+    silver_counts = frames[0]
+    for f in frames[1:]:
+        silver_counts = silver_counts.unionByName(f)
+    bronze = quality.repeated_rows_audit({n: t.get(n) for n in CATALOG_TABLES}).select(
+        "table_name", F.col("n_rows").alias("bronze_rows"))
+    rejected = spark.read.parquet(f"{out}/rejects").groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rejected_rows"))
+    return bronze.join(silver_counts, "table_name").join(rejected, "table_name", "left").fillna(0, ["rejected_rows"])
