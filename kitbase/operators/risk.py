@@ -10,6 +10,7 @@ number of score bins or months, never by the number of sets.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -38,9 +39,19 @@ def retirement_dates(retirements: DataFrame) -> DataFrame:
     )
 
 
+def horizon_end(cutoff: dt.date, months: int) -> dt.date:
+    """`cutoff` plus whole months; a month-end cutoff ends on a month end (2025-06-30 + 18 -> 2026-12-31)."""
+    index = cutoff.year * 12 + cutoff.month - 1 + months
+    year, month = divmod(index, 12)
+    month += 1
+    last = calendar.monthrange(year, month)[1]
+    at_month_end = cutoff.day == calendar.monthrange(cutoff.year, cutoff.month)[1]
+    return dt.date(year, month, last if at_month_end else min(cutoff.day, last))
+
+
 def retirement_labels(brick_sets: DataFrame, retirements: DataFrame, cutoff: dt.date, horizon_months: int = 18) -> DataFrame:
     """Sets released by the cutoff year and live at the cutoff, labelled 1 if they retire within the horizon."""
-    end = F.add_months(F.lit(cutoff), horizon_months)
+    end = F.lit(horizon_end(cutoff, horizon_months))
     live = brick_sets.where(F.col("year").isNotNull() & (F.col("year") <= cutoff.year)).select("set_num")
     labelled = live.join(retirement_dates(retirements), "set_num", "left").where(
         F.col("retired_on").isNull() | (F.col("retired_on") > F.lit(cutoff))
