@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 
 MASK = "[REDACTED]"
 
-# E-mail address: a run of letters, digits and ._%+- , '@', then letters,
-# digits, dots and hyphens ending in a dot and two or more letters.
-EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+# E-mail address: a maximal run of letters, digits and ._%+- (so the match
+# starts where the run starts, which also keeps the scan linear on long runs),
+# '@', then letters, digits, dots and hyphens ending in a dot and two or more letters.
+EMAIL_PATTERN = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 # API token: 'tok_' and the run of letters and digits after it.
 TOKEN_PATTERN = r"tok_[A-Za-z0-9]+"
 # Card number: 16 digits, either consecutive or four groups of four joined by
-# single spaces or hyphens, not part of a longer digit run.
-CARD_PATTERN = r"(?<![0-9])(?:[0-9]{16}|[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4})(?![0-9])"
+# single spaces or hyphens, not part of a longer digit run. The pattern opens
+# with its first digit and then checks the character before it, so positions
+# that are not digits are skipped without a lookbehind.
+CARD_PATTERN = r"[0-9](?<![0-9][0-9])(?:[0-9]{15}|[0-9]{3}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4})(?![0-9])"
+# Each pattern runs only on payloads holding this literal, found by a byte search.
+GUARDS = {EMAIL_PATTERN: "@", TOKEN_PATTERN: "tok_"}
 # Password inputs are recognised by this attribute pair in the payload ...
 PASSWORD_MARKER = '"attr":"password"'
 # ... and their typed characters sit in the JSON string value of "text".
@@ -35,5 +40,7 @@ def redact_payload(payload: Column) -> Column:
     ).otherwise(payload)
     out = masked_password
     for pattern in (EMAIL_PATTERN, TOKEN_PATTERN, CARD_PATTERN):
-        out = F.regexp_replace(out, F.lit(pattern), F.lit(MASK))
+        replaced = F.regexp_replace(out, F.lit(pattern), F.lit(MASK))
+        guard = GUARDS.get(pattern)
+        out = replaced if guard is None else F.when(out.contains(guard), replaced).otherwise(out)
     return out

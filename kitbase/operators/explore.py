@@ -74,10 +74,16 @@ def retirement_candidates(brick_sets: DataFrame, inventories: DataFrame, as_of_y
     return old.join(updated, "set_num", "left_anti").select("set_num", "year", "theme_id")
 
 
-def set_segments(profile: DataFrame, trans: DataFrame, complex_cutoff: float = 1.5,
-                 collector_cutoff: float = 0.05, trans_cutoff: float = 0.25) -> DataFrame:
-    """Flags per profiled set: complex, collector and transparent-heavy, all strict comparisons."""
-    return profile.join(trans.select("set_num", "transparent_ratio"), "set_num", "left").select(
+# Segment cutoffs on the published values: unusually complex, collector item, transparent-heavy.
+COMPLEX_CUTOFF = 1.5
+COLLECTOR_CUTOFF = 0.05
+TRANSPARENT_CUTOFF = 0.25
+
+
+def segment_flags(per_set: DataFrame, complex_cutoff: float = COMPLEX_CUTOFF,
+                  collector_cutoff: float = COLLECTOR_CUTOFF, trans_cutoff: float = TRANSPARENT_CUTOFF) -> DataFrame:
+    """Segment flags from a frame carrying the score, density and transparent ratio of each set."""
+    return per_set.select(
         "set_num", "ip_dependent",
         (F.col("set_complexity_score") > complex_cutoff).alias("complex_set"),
         (F.col("figure_density") > collector_cutoff).alias("collector"),
@@ -85,6 +91,13 @@ def set_segments(profile: DataFrame, trans: DataFrame, complex_cutoff: float = 1
     )
 
 
+def set_segments(profile: DataFrame, trans: DataFrame, complex_cutoff: float = COMPLEX_CUTOFF,
+                 collector_cutoff: float = COLLECTOR_CUTOFF, trans_cutoff: float = TRANSPARENT_CUTOFF) -> DataFrame:
+    """Flags per profiled set: complex, collector and transparent-heavy, all strict comparisons."""
+    per_set = profile.join(trans.select("set_num", "transparent_ratio"), "set_num", "left")
+    return segment_flags(per_set, complex_cutoff, collector_cutoff, trans_cutoff)
+
+
 def approx_distinct_parts_by_root(lines_with_root: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct `part_num` per root; the sketch merges map-side."""
     return lines_with_root.groupBy("root_id").agg(

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitbase.operators.explore import AGE_BANDS, OLDEST_BAND
+from kitbase.operators.explore import AGE_BANDS, OLDEST_BAND, age_bin_expr
 
 NUMERIC_FEATURES = ("set_complexity_score", "figure_density", "transparent_ratio")
 FLAG_FEATURE = "ip_dependent"
@@ -62,15 +62,22 @@ def retirement_labels(brick_sets: DataFrame, retirements: DataFrame, cutoff: dt.
     )
 
 
-def feature_table(profile: DataFrame, trans: DataFrame, bins: DataFrame) -> DataFrame:
-    """Per profiled set: licence flag, certified score and density, transparent ratio and age band."""
-    return (
-        profile.select("set_num", FLAG_FEATURE, "set_complexity_score", "figure_density")
-        .join(trans.select("set_num", "transparent_ratio"), "set_num", "left")
-        .join(bins.select("set_num", BIN_FEATURE), "set_num", "left")
+def feature_base(profile: DataFrame, trans: DataFrame) -> DataFrame:
+    """Per profiled set: release year, licence flag, certified score and density, transparent ratio.
+
+    The year is kept only to bin ages and to select live sets; it is never a model input.
+    """
+    return profile.select("set_num", "year", FLAG_FEATURE, "set_complexity_score", "figure_density").join(
+        trans.select("set_num", "transparent_ratio"), "set_num", "left"
     )
 
 
+def with_age_bin(base: DataFrame, as_of_year: int) -> DataFrame:
+    """The feature table: the base with the age band at `as_of_year` in place of the year."""
+    age = (F.lit(int(as_of_year)) - F.col("year")).cast("int")
+    return base.select("set_num", FLAG_FEATURE, *NUMERIC_FEATURES, age_bin_expr(age).alias(BIN_FEATURE))
+
+
 def stratified_split(features: DataFrame, labels: DataFrame, seed: int = SPLIT_SEED, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Train/test assignment from a seeded hash of set_num alone.
 
@@ -198,11 +205,11 @@ def feature_importance(model: PipelineModel, train: DataFrame, with_flag: bool =
     return per_feature.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def live_sets(features: DataFrame, brick_sets: DataFrame, retirements: DataFrame, as_of: dt.date) -> DataFrame:
-    """Feature rows of sets released by `as_of` and not retired on or before it."""
-    released = brick_sets.where(F.col("year").isNotNull() & (F.col("year") <= as_of.year)).select("set_num")
+def live_sets(base: DataFrame, retirements: DataFrame, as_of: dt.date) -> DataFrame:
+    """Feature rows, binned at `as_of`, of sets released by `as_of` and not retired on or before it."""
+    released = base.where(F.col("year").isNotNull() & (F.col("year") <= as_of.year))
     retired = retirement_dates(retirements).where(F.col("retired_on") <= F.lit(as_of)).select("set_num")
-    return features.join(released, "set_num").join(retired, "set_num", "left_anti")
+    return with_age_bin(released.join(retired, "set_num", "left_anti"), as_of.year)
 
 
 def licensed_uplift(scored: DataFrame, factor: float = 1.3) -> DataFrame:

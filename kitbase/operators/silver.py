@@ -9,7 +9,7 @@ with its reason.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -55,8 +55,13 @@ def lenient_typing(raw: DataFrame, name: str) -> DataFrame:
     return raw.select(*typed, F.concat_ws(",", *failed).alias("_bad"))
 
 
-def bronze_to_silver(raw: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Silver tables and the rejects `(table_name, reason, row)` of all eight catalog tables."""
+def bronze_to_silver(raw: Mapping[str, DataFrame], stage: Callable[[DataFrame], DataFrame] = lambda df: df
+                     ) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Silver tables and the rejects `(table_name, reason, row)` of all eight catalog tables.
+
+    `stage` is applied to each table's distinct rows with their multiplicity, the
+    step every later output reads; a caller writing several outputs can persist it.
+    """
     silver: dict[str, DataFrame] = {}
     rejects: list[DataFrame] = []
 
@@ -72,7 +77,7 @@ def bronze_to_silver(raw: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame]
 
     for name, df in typed.items():
         key = PRIMARY_KEYS.get(name)
-        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        counted = stage(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")))
         repeats = counted.where(F.col("_n") > 1)
         rejects.append(reject(repeats, name, F.concat(F.lit("repeated_row:"), (F.col("_n") - 1).cast("string"))))
         distinct_rows = counted.drop("_n")

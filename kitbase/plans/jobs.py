@@ -86,9 +86,11 @@ class Catalog:
     def premium(self) -> DataFrame:
         return metrics.secondary_market_premium(self.current_prices())
 
+    def feature_base(self) -> DataFrame:
+        return risk.feature_base(self.profile(), self.trans())
+
     def features(self, as_of_year: int) -> DataFrame:
-        bins = explore.age_bins(self.t.brick_sets, as_of_year)
-        return risk.feature_table(self.profile(), self.trans(), bins)
+        return risk.with_age_bin(self.feature_base(), as_of_year)
 
     def with_root(self, keyed_by_set: DataFrame) -> DataFrame:
         """Attach each set's root theme; sets of unmapped themes drop out."""
@@ -380,7 +382,8 @@ class RiskRun:
         self.out = new_work_dir(spark, "retirement_risk")
         t = self.c.t
         labels = risk.retirement_labels(t.brick_sets, t.set_retirements, LABEL_CUTOFF, LABEL_HORIZON_MONTHS)
-        self.features = self._save(self.c.features(AS_OF_YEAR), "set_retirement_features")
+        self.base = self._save(self.c.feature_base(), "feature_base")
+        self.features = self._save(risk.with_age_bin(self.base, AS_OF_YEAR), "set_retirement_features")
         self.labels = self._save(labels, "retirement_labels")
         self.split = self._save(risk.stratified_split(self.features, self.labels), "split")
         self._model = None
@@ -416,8 +419,7 @@ class RiskRun:
 
     def scored_live(self) -> DataFrame:
         """Every live set at the score date, with features binned at that year, scored and written."""
-        t = self.c.t
-        live = risk.live_sets(self.c.features(SCORE_DATE.year), t.brick_sets, t.set_retirements, SCORE_DATE)
+        live = risk.live_sets(self.base, self.c.t.set_retirements, SCORE_DATE)
         scored = risk.score(self.model(), live).select("set_num", risk.FLAG_FEATURE, "risk")
         return self._save(scored, "scored")
 
@@ -477,7 +479,7 @@ def licensed_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retirement_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = RiskRun(spark, tables_dir)
-    report = risk.risk_report(run.scored_live(), run.c.segments())
+    report = risk.risk_report(run.scored_live(), explore.segment_flags(run.base))
     report.write.mode("overwrite").parquet(f"{run.out}/risk_report")
     return spark.read.parquet(f"{run.out}/risk_report")
 
@@ -592,18 +594,31 @@ def catalog_silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write silver tables and rejects; return per-table bronze, silver and rejected row counts."""
     t = Tables(spark, tables_dir)
     out = new_work_dir(spark, "catalog_silver")
-    tables, rejects = silver.bronze_to_silver({n: t.get(n) for n in CATALOG_TABLES})
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    frames = []
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        frames.append(spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("silver_rows"))
-                      .select(F.lit(name).alias("table_name"), "silver_rows"))
-    silver_counts = frames[0]
-    for f in frames[1:]:
-        silver_counts = silver_counts.unionByName(f)
-    bronze = quality.repeated_rows_audit({n: t.get(n) for n in CATALOG_TABLES}).select(
-        "table_name", F.col("n_rows").alias("bronze_rows"))
+    staged: list[DataFrame] = []
+
+    def stage(df: DataFrame) -> DataFrame:
+        staged.append(df.persist())
+        return staged[-1]
+
+    try:
+        tables, rejects = silver.bronze_to_silver({n: t.get(n) for n in CATALOG_TABLES}, stage)
+        rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{out}/{name}")
+    finally:
+        for df in staged:
+            df.unpersist()
+
+    def counts(name: str, path: str, column: str) -> DataFrame:
+        return spark.read.parquet(path).agg(F.count(F.lit(1)).alias(column)).select(
+            F.lit(name).alias("table_name"), column)
+
+    report = None
+    for name in CATALOG_TABLES:
+        bronze = t.get(name).agg(F.count(F.lit(1)).alias("bronze_rows")).select(
+            F.lit(name).alias("table_name"), "bronze_rows")
+        row = bronze.join(counts(name, f"{out}/{name}", "silver_rows"), "table_name")
+        report = row if report is None else report.unionByName(row)
     rejected = spark.read.parquet(f"{out}/rejects").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rejected_rows"))
-    return bronze.join(silver_counts, "table_name").join(rejected, "table_name", "left").fillna(0, ["rejected_rows"])
+    return report.join(rejected, "table_name", "left").fillna(0, ["rejected_rows"])

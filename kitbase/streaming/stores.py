@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from kitbase.operators import feed, prices
 
-DEFAULT_BUCKETS = 64
+# Buckets of a store; size it so that one bucket of the stored truth is a few hundred MB.
+DEFAULT_BUCKETS = 16
 
 
 def bucket_of(key: str, buckets: int) -> F.Column:
@@ -68,7 +69,12 @@ class _BucketedStore:
         return [r[0] for r in rows.select("bucket").distinct().collect()]
 
     def _write_partitions(self, df: DataFrame, path: str, mode: str) -> None:
-        (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        """Write partitioned by bucket.
+
+        The rebalance hint clusters rows by bucket so each bucket gets few files,
+        while adaptive execution still splits a bucket that holds a large share.
+        """
+        (df.hint("rebalance", "bucket").write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(path))
 
 
@@ -127,8 +133,8 @@ class FeedStore(_BucketedStore):
     def initialise(self, inventory_parts: DataFrame) -> None:
         """Copy the pre-feed lines into the bucketed base and current tables (once per store)."""
         lines = inventory_parts.select(*feed.LINE_COLUMNS).withColumn("bucket", bucket_of(self.key, self.buckets))
-        lines.write.mode("overwrite").partitionBy("bucket").parquet(self.base_path)
-        self.spark.read.parquet(self.base_path).write.mode("overwrite").partitionBy("bucket").parquet(self.current_path)
+        self._write_partitions(lines, self.base_path, "overwrite")
+        self._write_partitions(self.spark.read.parquet(self.base_path), self.current_path, "overwrite")
 
     def apply(self, increment: DataFrame, increment_id: int) -> None:
         raw = increment.select(*feed.FEED_COLUMNS).persist()
