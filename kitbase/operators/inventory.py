@@ -54,6 +54,25 @@ def non_spare_counts(latest: DataFrame, inventory_parts: DataFrame) -> DataFrame
     )
 
 
+def set_line_rollup(latest: DataFrame, inventory_parts: DataFrame, colors: DataFrame) -> DataFrame:
+    """One pass over the current non-spare lines: per set, lines, distinct colours and transparent lines.
+
+    Lines collapse to counts per (set, colour) map-side; the colour dimension
+    then meets one row per pair, and the per-set step reads those pairs only.
+    Every certified line metric derives from this one table.
+    """
+    per_colour = (
+        current_lines(latest, inventory_parts.select("inventory_id", "color_id", "is_spare"))
+        .groupBy("set_num", "color_id").agg(F.count(F.lit(1)).alias("n"))
+    )
+    trans = colors.where(F.col("is_trans") == F.lit(True)).select(F.col("id").alias("color_id")).distinct()
+    return per_colour.join(trans.withColumn("trans", F.lit(True)), "color_id", "left").groupBy("set_num").agg(
+        F.sum("n").alias("non_spare_parts"),
+        F.count("color_id").alias("unique_colors"),
+        F.coalesce(F.sum(F.when(F.col("trans"), F.col("n"))), F.lit(0)).alias("trans_lines"),
+    )
+
+
 def figure_counts(latest: DataFrame, inventory_minifigs: DataFrame) -> DataFrame:
     """Summed figure quantity per set over its latest inventories; 0 when it has none."""
     per_inventory = inventory_minifigs.groupBy("inventory_id").agg(F.sum("quantity").alias("q"))

@@ -34,12 +34,23 @@ class Catalog:
         self.t = Tables(spark, tables_dir)
         self.licensed_ids = tuple(licensed_ids)
         self._walk = None
+        self._rollup = None
 
     def latest(self) -> DataFrame:
         return inventory.latest_inventory(self.t.inventories)
 
+    def rollup(self) -> DataFrame:
+        """Per-set line rollup, computed in one pass over the lines and checkpointed once per catalog.
+
+        Plans that combine several line metrics (profile, segments, features)
+        then read one small table instead of rescanning the lines per metric.
+        """
+        if self._rollup is None:
+            self._rollup = inventory.set_line_rollup(self.latest(), self.t.inventory_parts, self.t.colors).checkpoint()
+        return self._rollup
+
     def counts(self) -> DataFrame:
-        return inventory.non_spare_counts(self.latest(), self.t.inventory_parts)
+        return self.rollup().select("set_num", "non_spare_parts", "unique_colors")
 
     def figures(self) -> DataFrame:
         return inventory.figure_counts(self.latest(), self.t.inventory_minifigs)
@@ -75,7 +86,9 @@ class Catalog:
         return metrics.set_profile(self.t.brick_sets, self.flags(), self.scores(), self.density())
 
     def trans(self) -> DataFrame:
-        return inventory.transparent_ratio(self.latest(), self.t.inventory_parts, self.t.colors)
+        return self.rollup().select(
+            "set_num", "non_spare_parts", "trans_lines",
+            (F.col("trans_lines") / F.col("non_spare_parts")).alias("transparent_ratio"))
 
     def segments(self) -> DataFrame:
         return explore.set_segments(self.profile(), self.trans())
