@@ -127,8 +127,23 @@ def theme_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.theme_average(c.counts(), c.t.brick_sets)
 
 
+def metric_view(spark: SparkSession, tables_dir: str, view: str, paths: dict[str, str] | None = None) -> DataFrame:
+    """Publish one certified metric as a documented view over the catalog tables and query it.
+
+    `paths` overrides where a table's data lives (the weekly refresh points
+    inventory_parts at the merged lines).
+    """
+    locations = {n: table_path(tables_dir, n) for n in CATALOG_TABLES}
+    locations.update(paths or {})
+    schema = new_schema(spark, view)
+    semantic_layer.attach_catalog(spark, schema, locations, LICENSED_ROOT_IDS)
+    semantic_layer.publish_metric(spark, schema, view, semantic_layer.METRIC_VIEWS[view],
+                                  documentation.VIEW_COMMENTS[view])
+    return spark.table(f"`{schema}`.`{view}`")
+
+
 def set_complexity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Catalog(spark, tables_dir).scores()
+    return metric_view(spark, tables_dir, "set_complexity_score")
 
 
 def figure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +151,7 @@ def figure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def figure_density(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Catalog(spark, tables_dir).density()
+    return metric_view(spark, tables_dir, "figure_density")
 
 
 def licensed_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,11 +164,14 @@ def licensed_root_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ip_dependency_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Catalog(spark, tables_dir).flags()
+    return metric_view(spark, tables_dir, "ip_dependency_flag")
 
 
 def set_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Catalog(spark, tables_dir).profile()
+    """The canonical profile, written as a table under the shared folder and read back."""
+    out = new_work_dir(spark, "set_profile")
+    Catalog(spark, tables_dir).profile().write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def top_complex_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,25 +330,29 @@ def feed_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_batch_report(Tables(spark, tables_dir).inventory_feed)
 
 
-def _merged_lines(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+def _merged_lines(spark: SparkSession, tables_dir: str, out: str) -> str:
+    """Validate and quarantine the feed, merge it, write the merged lines; returns their folder."""
     t = Tables(spark, tables_dir)
     feed.write_validated(feed.validate_feed(t.inventory_feed), f"{out}/feed")
     merged = feed.merge_feed(t.inventory_parts, feed.valid_feed_lines(t.inventory_feed))
     merged.write.mode("overwrite").parquet(f"{out}/inventory_parts")
-    return spark.read.parquet(f"{out}/inventory_parts")
+    return f"{out}/inventory_parts"
 
 
 def feed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """inventory_parts after the feed merge, written under the shared folder and read back."""
-    return _merged_lines(spark, tables_dir, new_work_dir(spark, "feed_merge"))
+    return spark.read.parquet(_merged_lines(spark, tables_dir, new_work_dir(spark, "feed_merge")))
 
 
 def weekly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feed, then recompute the complexity score over the merged lines."""
+    """Merge the feed, republish the three certified views over the merged lines, and return the score view."""
     merged = _merged_lines(spark, tables_dir, new_work_dir(spark, "weekly_refresh"))
-    t = Tables(spark, tables_dir)
-    counts = inventory.non_spare_counts(inventory.latest_inventory(t.inventories), merged)
-    return metrics.set_complexity_score(counts, t.brick_sets)
+    locations = {n: table_path(tables_dir, n) for n in CATALOG_TABLES}
+    locations["inventory_parts"] = merged
+    schema = new_schema(spark, "weekly_refresh")
+    semantic_layer.attach_catalog(spark, schema, locations, LICENSED_ROOT_IDS)
+    semantic_layer.publish_metric_views(spark, schema)
+    return spark.table(f"`{schema}`.`set_complexity_score`")
 
 
 # Recorded sessions
@@ -578,10 +600,14 @@ def new_schema(spark: SparkSession, job: str) -> str:
 
 
 def catalog_load_from(spark: SparkSession, typed: dict[str, DataFrame], licensed_ids=LICENSED_ROOT_IDS,
-                      schema: str | None = None) -> DataFrame:
-    """Overwrite the eight tables of `schema` (fresh when None) and report each table's row count."""
+                      schema: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Overwrite the eight tables of `schema` (fresh when None) and report each table's row count.
+
+    gzip landing files cannot be split (one task per file); `partitions`
+    spreads the typed rows before they are written.
+    """
     schema = schema or new_schema(spark, "catalog_load")
-    semantic_layer.load_catalog(spark, schema, typed, licensed_ids)
+    semantic_layer.load_catalog(spark, schema, typed, licensed_ids, partitions)
     return semantic_layer.row_counts(spark, schema)
 
 

@@ -99,6 +99,36 @@ def overwrite_table(spark: SparkSession, df: DataFrame, qualified: str, table_co
         spark.sql(f"COMMENT ON TABLE {qualified} IS :c", args={"c": table_comment})
 
 
+def attach_table(spark: SparkSession, schema: str, name: str, path: str, table_comment: str | None,
+                 column_comments: Mapping[str, str]) -> None:
+    """Register existing Parquet data as a documented external table (metadata only, no copy)."""
+    qualified = f"`{schema}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION :p", args={"p": path})
+    if table_comment is not None:
+        spark.sql(f"COMMENT ON TABLE {qualified} IS :c", args={"c": table_comment})
+    present = set(spark.table(qualified).columns)
+    for column, text in column_comments.items():
+        if column in present:
+            spark.sql(f"ALTER TABLE {qualified} ALTER COLUMN `{column}` COMMENT :c", args={"c": text})
+
+
+def attach_catalog(spark: SparkSession, schema: str, paths: Mapping[str, str], licensed_ids: Iterable[int]) -> None:
+    """Documented tables for the metric views: stored tables attached in place, themes flagged and written.
+
+    Only the theme dimension is rewritten (it gains `is_licensed_root`); fact
+    tables stay where they are.
+    """
+    for name in CATALOG_TABLES:
+        if name == "themes":
+            flagged = licensed_root_flag(spark.read.parquet(paths[name]), licensed_ids)
+            overwrite_table(spark, flagged, f"`{schema}`.`themes`", documentation.TABLE_COMMENTS[name],
+                            documentation.COLUMN_COMMENTS[name])
+        else:
+            attach_table(spark, schema, name, paths[name], documentation.TABLE_COMMENTS[name],
+                         documentation.COLUMN_COMMENTS[name])
+
+
 def publish_metric(spark: SparkSession, schema: str, name: str, sql: str, comment: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` COMMENT :c AS {sql.format(s=f'`{schema}`')}",
               args={"c": comment})

@@ -32,6 +32,7 @@ def read_landed_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     return (
         spark.read.option("header", True).option("inferSchema", False)
         .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST").csv(path)
     )
 
