@@ -14,7 +14,7 @@ import calendar
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -117,13 +117,24 @@ def design_columns(with_flag: bool = True) -> list[tuple[str, str, str]]:
     return cols
 
 
-def risk_pipeline(with_flag: bool = True, reg_param: float = 0.001) -> Pipeline:
-    """Feature encoding and logistic regression as one MLlib pipeline, saved and loaded as a unit."""
+def risk_pipeline(with_flag: bool = True, reg_param: float = 0.001, algorithm: str = "logistic",
+                  seed: int = SPLIT_SEED) -> Pipeline:
+    """Feature encoding and a classifier as one MLlib pipeline, saved and loaded as a unit.
+
+    algorithm='logistic' (default) fits a logistic regression whose interaction
+    terms give licensed and original sets their own slopes; 'random_forest'
+    fits a seeded random forest on the same inputs.
+    """
     cols = design_columns(with_flag)
     select = ", ".join(f"{expr} AS {name}" for name, expr, _ in cols)
     encode = SQLTransformer(statement=f"SELECT *, {select} FROM __THIS__")
     assemble = VectorAssembler(inputCols=[c for c, _, _ in cols], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
+    if algorithm == "logistic":
+        model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
+    elif algorithm == "random_forest":
+        model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, maxDepth=6, seed=seed)
+    else:
+        raise ValueError("algorithm must be 'logistic' or 'random_forest'")
     return Pipeline(stages=[encode, assemble, model])
 
 
@@ -190,10 +201,20 @@ def feature_importance(model: PipelineModel, train: DataFrame, with_flag: bool =
     the feature's encodings and the interaction terms it takes part in; rank 1 is the largest.
     """
     cols = design_columns(with_flag)
-    coefs = model.stages[-1].coefficients.toArray().tolist()
+    fitted = model.stages[-1]
+    spark = train.sparkSession
+    if hasattr(fitted, "featureImportances"):
+        # Tree ensembles report their own non-negative per-column importances.
+        weights = spark.createDataFrame(
+            [(src, float(w)) for (_, _, src), w in zip(cols, fitted.featureImportances.toArray().tolist())],
+            "source string, importance double")
+        per_feature = weights.withColumn("feature", F.explode(F.split("source", r"\*"))).groupBy("feature").agg(
+            F.sum("importance").alias("importance"))
+        w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
+        return per_feature.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
+    coefs = fitted.coefficients.toArray().tolist()
     encoded = model.stages[0].transform(train)
     stds = encoded.agg(*[F.stddev_samp(c).alias(c) for c, _, _ in cols])
-    spark = train.sparkSession
     weights = spark.createDataFrame(
         [(c, float(abs(w)), src) for (c, _, src), w in zip(cols, coefs)], "slot string, weight double, source string"
     )

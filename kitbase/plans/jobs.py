@@ -410,10 +410,11 @@ class RiskRun:
     the training rows) rereads small tables instead of recomputing metrics.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, with_flag: bool = True):
+    def __init__(self, spark: SparkSession, tables_dir: str, with_flag: bool = True, algorithm: str = "logistic"):
         self.spark = spark
         self.c = Catalog(spark, tables_dir)
         self.with_flag = with_flag
+        self.algorithm = algorithm
         self.out = new_work_dir(spark, "retirement_risk")
         t = self.c.t
         labels = risk.retirement_labels(t.brick_sets, t.set_retirements, LABEL_CUTOFF, LABEL_HORIZON_MONTHS)
@@ -438,10 +439,10 @@ class RiskRun:
         if self._model is None:
             from pyspark.ml import PipelineModel
 
-            fitted = risk.risk_pipeline(self.with_flag).fit(self.train_rows())
+            fitted = risk.risk_pipeline(self.with_flag, algorithm=self.algorithm).fit(self.train_rows())
             fitted.write().overwrite().save(f"{self.out}/model")
             params = self.spark.createDataFrame(
-                [("with_flag", str(self.with_flag)), ("label_cutoff", str(LABEL_CUTOFF)),
+                [("algorithm", self.algorithm), ("with_flag", str(self.with_flag)), ("label_cutoff", str(LABEL_CUTOFF)),
                  ("horizon_months", str(LABEL_HORIZON_MONTHS)), ("split_seed", str(risk.SPLIT_SEED))],
                 "param string, value string",
             )
@@ -495,7 +496,7 @@ def retirement_risk_evaluation(spark: SparkSession, tables_dir: str) -> DataFram
 
 def risk_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = RiskRun(spark, tables_dir)
-    return risk.feature_importance(run.model(), run.train_rows())
+    return risk.feature_importance(run.model(), run.train_rows(), run.with_flag)
 
 
 def retirement_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:

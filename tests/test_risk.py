@@ -113,3 +113,12 @@ def test_model_laws_on_the_larger_tables(spark, data_root):
     assert set(ranks) == set(risk.FEATURES)
     assert ranks["ip_dependent"] <= 3
     assert not math.isnan(metrics_[("licensed", "auc")])
+
+
+def test_random_forest_option(spark, data_root):
+    forest = jobs.RiskRun(spark, f"{data_root}/sf0.01", algorithm="random_forest")
+    ranks = {r.feature: (r.importance, r.rank) for r in risk.feature_importance(forest.model(), forest.train_rows()).collect()}
+    assert set(ranks) == set(risk.FEATURES)
+    assert all(v >= 0 for v, _ in ranks.values())
+    scored = forest.scored_live()
+    assert scored.where((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
