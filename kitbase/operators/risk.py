@@ -168,9 +168,10 @@ def auc_by_stratum(scored: DataFrame, bins: int = 1_000_000) -> DataFrame:
     ).agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
     w = Window.partitionBy("stratum").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per_bin.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    # Undefined (NULL) for a stratum without positives or without negatives.
     return ranked.groupBy("stratum").agg(
-        (F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg"))
-         / (F.sum("pos") * F.sum("neg"))).alias("auc")
+        F.try_divide(F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg")),
+                     F.sum("pos") * F.sum("neg")).alias("auc")
     )
 
 
