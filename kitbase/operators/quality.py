@@ -104,7 +104,7 @@ def column_profile(df: DataFrame, table: str, comments: Mapping[str, str] | None
     counts = df.agg(*[F.count(F.col(c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
     counts = counts.unpivot([], [f"c{i}" for i in range(len(df.columns))], "slot", "non_null_count")
     meta = [
-        (f"c{i}", f.name, f.dataType.simpleString(), i + 1, f.metadata.get("comment", comments.get(f.name)))
+        (f"c{i}", f.name, f.dataType.simpleString(), i + 1, comments.get(f.name) or f.metadata.get("comment"))
         for i, f in enumerate(df.schema.fields)
     ]
     spark = df.sparkSession

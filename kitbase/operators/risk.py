@@ -130,7 +130,8 @@ def risk_pipeline(with_flag: bool = True, reg_param: float = 0.001, algorithm: s
     encode = SQLTransformer(statement=f"SELECT *, {select} FROM __THIS__")
     assemble = VectorAssembler(inputCols=[c for c, _, _ in cols], outputCol="features")
     if algorithm == "logistic":
-        model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
+        model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100,
+                                   tol=1e-5)
     elif algorithm == "random_forest":
         model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, maxDepth=6, seed=seed)
     else:

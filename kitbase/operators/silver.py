@@ -36,8 +36,13 @@ def lenient_typing(raw: DataFrame, name: str) -> DataFrame:
     flags = FLAG_COLUMNS.get(name, ())
     present = {c.lower(): c for c in raw.columns}
     typed, failed = [], []
+    types = {f.name: f.dataType for f in raw.schema.fields}
     for field in schema.fields:
         src = present.get(field.name.lower())
+        if src is not None and types[src] == field.dataType:
+            # Already typed (a Parquet source): nothing to parse.
+            typed.append(F.col(f"`{src}`").alias(field.name))
+            continue
         text = F.col(f"`{src}`").cast("string") if src else F.lit(None).cast("string")
         if field.name in flags:
             token = F.lower(F.trim(text))
@@ -59,8 +64,9 @@ def bronze_to_silver(raw: Mapping[str, DataFrame], stage: Callable[[DataFrame],
                      ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Silver tables and the rejects `(table_name, reason, row)` of all eight catalog tables.
 
-    `stage` is applied to each table's distinct rows with their multiplicity, the
-    step every later output reads; a caller writing several outputs can persist it.
+    `stage` is applied to each table's typed rows and to its distinct rows with
+    their multiplicity, the steps later outputs read more than once; a caller
+    writing several outputs can persist them.
     """
     silver: dict[str, DataFrame] = {}
     rejects: list[DataFrame] = []
@@ -71,7 +77,7 @@ def bronze_to_silver(raw: Mapping[str, DataFrame], stage: Callable[[DataFrame],
 
     typed = {}
     for name, df in raw.items():
-        t = lenient_typing(df, name)
+        t = stage(lenient_typing(df, name))
         rejects.append(reject(t.where(F.col("_bad") != ""), name, F.concat(F.lit("bad_value:"), F.col("_bad"))))
         typed[name] = t.where(F.col("_bad") == "").drop("_bad")
 

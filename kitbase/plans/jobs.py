@@ -159,8 +159,11 @@ def licensed_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def licensed_root_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Themes with the licensed-root flag, written as a table and read back."""
     c = Catalog(spark, tables_dir)
-    return hierarchy.licensed_root_flag(c.t.themes, c.licensed_ids)
+    out = new_work_dir(spark, "themes_flagged")
+    hierarchy.licensed_root_flag(c.t.themes, c.licensed_ids).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def ip_dependency_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,8 +314,19 @@ def repeated_rows_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return quality.data_dictionary({n: t.get(n) for n in CATALOG_TABLES}, documentation.COLUMN_COMMENTS)
+    """One row per catalog column, with the comment as stored in the catalog.
+
+    The tables are attached in place as documented external tables of a fresh
+    schema (metadata only), then profiled; comments are read back from the catalog.
+    """
+    schema = new_schema(spark, "data_dictionary")
+    tables, stored = {}, {}
+    for name in CATALOG_TABLES:
+        semantic_layer.attach_table(spark, schema, name, table_path(tables_dir, name),
+                                    documentation.TABLE_COMMENTS[name], documentation.COLUMN_COMMENTS[name])
+        tables[name] = spark.table(f"`{schema}`.`{name}`")
+        stored[name] = {f.name: f.metadata.get("comment") for f in tables[name].schema.fields}
+    return quality.data_dictionary(tables, stored)
 
 
 # Supplier feed
@@ -439,7 +453,13 @@ class RiskRun:
         if self._model is None:
             from pyspark.ml import PipelineModel
 
-            fitted = risk.risk_pipeline(self.with_flag, algorithm=self.algorithm).fit(self.train_rows())
+            # The optimiser passes over the training rows once per iteration; keep them in memory
+            # for the fit only.
+            train = self.train_rows().persist()
+            try:
+                fitted = risk.risk_pipeline(self.with_flag, algorithm=self.algorithm).fit(train)
+            finally:
+                train.unpersist()
             fitted.write().overwrite().save(f"{self.out}/model")
             params = self.spark.createDataFrame(
                 [("algorithm", self.algorithm), ("with_flag", str(self.with_flag)), ("label_cutoff", str(LABEL_CUTOFF)),

@@ -14,10 +14,11 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kitbase import documentation
 from kitbase.operators.hierarchy import licensed_root_flag
-from kitbase.schemas import CATALOG_TABLES
+from kitbase.schemas import CATALOG_TABLES, SCHEMAS
 
 # Certified metric views, in Spark SQL over the tables of schema {s}.
 IP_DEPENDENCY_FLAG_VIEW = """
@@ -101,16 +102,18 @@ def overwrite_table(spark: SparkSession, df: DataFrame, qualified: str, table_co
 
 def attach_table(spark: SparkSession, schema: str, name: str, path: str, table_comment: str | None,
                  column_comments: Mapping[str, str]) -> None:
-    """Register existing Parquet data as a documented external table (metadata only, no copy)."""
-    qualified = f"`{schema}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION :p", args={"p": path})
-    if table_comment is not None:
-        spark.sql(f"COMMENT ON TABLE {qualified} IS :c", args={"c": table_comment})
-    present = set(spark.table(qualified).columns)
-    for column, text in column_comments.items():
-        if column in present:
-            spark.sql(f"ALTER TABLE {qualified} ALTER COLUMN `{column}` COMMENT :c", args={"c": text})
+    """Register existing Parquet data as a documented external table (metadata only, no copy).
+
+    The table is created in one catalog call with its schema carrying the
+    column comments, and the table comment as its description.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{name}`")
+    data_schema = T.StructType([
+        T.StructField(f.name, f.dataType, True, {"comment": column_comments[f.name]} if f.name in column_comments else {})
+        for f in SCHEMAS[name].fields
+    ])
+    spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet", schema=data_schema,
+                              description=table_comment)
 
 
 def attach_catalog(spark: SparkSession, schema: str, paths: Mapping[str, str], licensed_ids: Iterable[int]) -> None:
