@@ -169,3 +169,25 @@ def premium_summary(premium: DataFrame, *keys: str) -> DataFrame:
         F.avg("secondary_market_premium").alias("mean_premium"),
         F.avg(F.when(F.col("secondary_market_premium") < 0, 1.0).otherwise(0.0)).alias("underperformer_share"),
     )
+
+
+def theme_complexity_drift(profile_with_root: DataFrame) -> DataFrame:
+    """Per root theme and release year: profiled sets and their mean certified score and density."""
+    return profile_with_root.groupBy("root_id", "year").agg(
+        F.count(F.lit(1)).alias("n_sets"),
+        F.avg("set_complexity_score").alias("mean_score"),
+        F.avg("figure_density").alias("mean_density"),
+    )
+
+
+def part_color_popularity(lines: DataFrame) -> DataFrame:
+    """Per (part, colour) of current non-spare lines: line count and number of distinct sets using it.
+
+    Lines are first counted per (part, colour, set), a partial aggregate, so a
+    part used by a large share of all lines is combined map-side; the second
+    step sees at most one row per set for each pair.
+    """
+    per_set = lines.groupBy("part_num", "color_id", "set_num").agg(F.count(F.lit(1)).alias("n"))
+    return per_set.groupBy("part_num", "color_id").agg(
+        F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_sets")
+    )

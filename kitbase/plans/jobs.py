@@ -276,6 +276,20 @@ def complexity_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.complexity_trend_by_year(Catalog(spark, tables_dir).profile())
 
 
+def theme_complexity_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether themes grow more complex: mean certified score per root theme and release year."""
+    c = Catalog(spark, tables_dir)
+    return explore.theme_complexity_drift(c.with_root(c.profile()))
+
+
+def part_color_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which part and colour pairs the current bills of materials use most, in lines and in sets."""
+    c = Catalog(spark, tables_dir)
+    lines = inventory.current_lines(
+        c.latest(), c.t.inventory_parts.select("inventory_id", "part_num", "color_id", "is_spare"))
+    return explore.part_color_popularity(lines)
+
+
 # Prices
 
 

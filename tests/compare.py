@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(v)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -36,12 +36,33 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    """Order rows by their values with floats coarsened, so float noise does not reorder them."""
+    def k(x):
+        if isinstance(x, float):
+            return (False, f"{x:.6g}")
+        if isinstance(x, int) and not isinstance(x, bool):
+            return (False, f"{float(x):.6g}")
+        return (x is None, str(x))
+    return tuple(k(x) for x in row) + tuple((x is None, repr(x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    """Equal values; numbers within a relative 1e-9 (summation order differs between engines)."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) \
+            and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
 def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].astype(object).itertuples(index=False):
         out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x)) else x)
                          for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
 
 
 def assert_same_rows(spark_df, duck_df: pd.DataFrame) -> None:
@@ -50,5 +71,5 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame) -> None:
     got = rows(spark_df.toPandas(), columns)
     want = rows(duck_df, columns)
     assert len(got) == len(want), (len(got), len(want))
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
     assert not diff, diff[:5]
