@@ -57,9 +57,18 @@ def lenient_typing(raw: DataFrame, name: str) -> DataFrame:
             bad = text.isNotNull() & (F.trim(text) != "") & value.isNull()
         typed.append(value.cast(field.dataType).alias(field.name))
         failed.append(F.when(bad, F.lit(field.name)))
+    if not failed:
+        # Nothing had to be parsed, so no value can fail.
+        return raw.select(*typed, F.lit("").alias("_bad"))
     return raw.select(*typed, F.concat_ws(",", *failed).alias("_bad"))
 
 
+def needs_parsing(raw: DataFrame, name: str) -> bool:
+    """True when some schema column arrives in another type (text) and must be parsed."""
+    types = {f.name.lower(): f.dataType for f in raw.schema.fields}
+    return any(types.get(f.name.lower()) != f.dataType for f in SCHEMAS[name].fields)
+
+
 def bronze_to_silver(raw: Mapping[str, DataFrame], stage: Callable[[DataFrame], DataFrame] = lambda df: df
                      ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Silver tables and the rejects `(table_name, reason, row)` of all eight catalog tables.
@@ -77,8 +86,10 @@ def bronze_to_silver(raw: Mapping[str, DataFrame], stage: Callable[[DataFrame],
 
     typed = {}
     for name, df in raw.items():
-        t = stage(lenient_typing(df, name))
-        rejects.append(reject(t.where(F.col("_bad") != ""), name, F.concat(F.lit("bad_value:"), F.col("_bad"))))
+        t = lenient_typing(df, name)
+        if needs_parsing(df, name):
+            t = stage(t)
+            rejects.append(reject(t.where(F.col("_bad") != ""), name, F.concat(F.lit("bad_value:"), F.col("_bad"))))
         typed[name] = t.where(F.col("_bad") == "").drop("_bad")
 
     for name, df in typed.items():

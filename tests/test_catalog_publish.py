@@ -151,3 +151,19 @@ def test_licensed_root_flag_is_never_null(spark, data_root):
     flagged = hierarchy.licensed_root_flag(read_table(spark, f"{data_root}/odd", "themes"), jobs.LICENSED_ROOT_IDS)
     assert flagged.where("is_licensed_root IS NULL").count() == 0
     assert {r.id for r in flagged.where("is_licensed_root").collect()} <= set(jobs.LICENSED_ROOT_IDS)
+
+
+def test_silver_layer_types_text_and_rejects_bad_values(spark):
+    from kitbase.operators import silver
+
+    text = "set_num string, name string, year string, theme_id string, num_parts string"
+    raw = {n: spark.createDataFrame([], SCHEMAS[n]) for n in CATALOG_TABLES}
+    raw["brick_sets"] = spark.createDataFrame(
+        [("1-1", "a", " 2020 ", "3", "10"), ("2-1", "b", "x", "3", "1.5"), ("3-1", "c", "2021", "", None),
+         ("1-1", "a", " 2020 ", "3", "10"), ("4-1", "d", "2019", "3", "5"), ("4-1", "e", "2019", "3", "5")], text)
+    tables, rejects = silver.bronze_to_silver(raw)
+    got = sorted(tuple(r) for r in tables["brick_sets"].collect())
+    assert got == [("1-1", "a", 2020, 3, 10), ("3-1", "c", 2021, None, None), ("4-1", "e", 2019, 3, 5)]
+    reasons = sorted((r.table_name, r.reason) for r in rejects.collect())
+    assert reasons == [("brick_sets", "bad_value:year,num_parts"), ("brick_sets", "duplicate_key"),
+                       ("brick_sets", "repeated_row:1")]
