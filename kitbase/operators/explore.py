@@ -18,10 +18,10 @@ def sets_per_year(brick_sets: DataFrame) -> DataFrame:
 
 def licensed_vs_original(flags: DataFrame) -> DataFrame:
     """Set count and share of all flagged sets, per licence status."""
-    total = flags.agg(F.count(F.lit(1))).scalar()
-    return flags.groupBy("ip_dependent").agg(F.count(F.lit(1)).alias("n_sets")).withColumn(
-        "share", F.col("n_sets") / total
-    )
+    per_status = flags.groupBy("ip_dependent").agg(F.count(F.lit(1)).alias("n_sets"))
+    # The total comes from the grouped rows, so the subquery shares the aggregate's exchange.
+    total = per_status.agg(F.sum("n_sets")).scalar()
+    return per_status.withColumn("share", F.col("n_sets") / total)
 
 
 def complexity_histogram(scores: DataFrame, lo: float = 0.0, hi: float = 5.0, bins: int = 10) -> DataFrame:
@@ -119,8 +119,9 @@ def frequent_parts(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     Counting per part is a partial aggregate (a hot part is one map-side
     counter per task), and the total is a scalar subquery.
     """
-    total = lines.agg(F.count(F.lit(1))).scalar()
     per_part = lines.groupBy("part_num").agg(F.count(F.lit(1)).cast("double").alias("est_lines"))
+    # The total comes from the per-part counts, so the subquery shares their exchange.
+    total = per_part.agg(F.sum("est_lines")).scalar()
     return per_part.where(F.col("est_lines") >= F.lit(min_share) * total).select(
         "part_num", "est_lines", (F.col("est_lines") / total).alias("share")
     )
