@@ -25,9 +25,12 @@ WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNKNOWN_PENALTY = 10.0
-# Words whose pieces a task remembers, and the longest that it does.
-REMEMBERED_WORDS = 300_000
+# Words and neighbours whose pieces a task remembers, and the longest such word.
+REMEMBERED_WORDS = 150_000
+REMEMBERED_NEIGHBOURS = 500_000
 LONGEST_REMEMBERED = 48
+# Texts whose results are held at a time.
+TEXTS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -179,6 +182,8 @@ class Encoder:
             pair = before << 32 | i
             fits = neighbours.get(pair)
             if fits is None:
+                if len(neighbours) >= REMEMBERED_NEIGHBOURS:
+                    neighbours.clear()
                 fits = neighbours[pair] = self._stay_apart(self.names[before], self.names[i])
             if fits:
                 last[end] = i
@@ -225,12 +230,18 @@ class Encoder:
                 j += 1
 
 
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for low in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(low, TEXTS_AT_ONCE)
+
+
 def encoded(text: Column, model: PieceModel) -> Column:
     """The ids of a text's pieces; a null text has none."""
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model)
-        for texts in batches:
+        for texts in _parts(batches):
             ids = [np.array(encoder.encode(t.as_py() or ""), np.int32) for t in texts]
             ends = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32)))
@@ -247,7 +258,7 @@ def decoded(ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
+        for lists in _parts(batches):
             values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
             texts = []
             for a, b in zip(ends[:-1], ends[1:]):
