@@ -15,13 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitbase.llm.work import utf8
 
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 4
 BLOCK_WORDS = 1 << 20
 HASH_BYTES = 6
 NO_ID = (1 << 63) - 1
@@ -51,7 +52,8 @@ def _rows(anchors: np.ndarray, ids: np.ndarray, at: np.ndarray, hashes: np.ndarr
         data = np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
         blobs = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
     return pa.RecordBatch.from_arrays(
-        [pa.array(anchors.view(np.int64)), pa.array(ids), pa.array(at), blobs, pa.array(lengths.astype(np.int32))],
+        [pa.array(anchors.view(np.int64)), pa.array(ids), pa.array(at), blobs,
+         pa.array((lengths if hashes is None else np.zeros_like(lengths)).astype(np.int32))],
         ["anchor", "id", "at", "hashes", "length"])
 
 
@@ -119,8 +121,9 @@ class _Block:
     def __init__(self, table: pa.Table):
         table = table.combine_chunks()
         self.ids, self.at = (table.column(c).to_numpy() for c in ("id", "at"))
-        self.lengths = table.column("length").to_numpy().astype(np.int64)
         self.anchors, self.hashes = table.column("anchor").to_numpy(), table.column("hashes")
+        # Rows with hashes have one for each window.
+        self.lengths = table.column("length").to_numpy() + pc.fill_null(pc.binary_length(self.hashes), 0).to_numpy() // HASH_BYTES
 
     def factors(self) -> Iterator[pa.RecordBatch]:
         known = self.hashes.is_null().to_numpy()
