@@ -100,6 +100,19 @@ class ClusterTree:
                 nearest = priority
             yield node, reach
 
+    def packs(self, rows_of: dict[int, int]) -> dict[int, int]:
+        """Neighbouring leaves that together have up to BLOCK_ROWS rows, which a query then reads as one."""
+        packs, size, stack = {}, 0, [0]
+        while stack:
+            node = stack.pop()
+            stack.extend(self.children[node])
+            if node in rows_of:
+                if not packs or size + rows_of[node] > BLOCK_ROWS:
+                    pack, size = node, 0
+                packs[node] = pack
+                size += rows_of[node]
+        return packs
+
     def widen(self, vectors: np.ndarray, k: int, recall: float) -> None:
         """Sets the least width at which sample queries find `recall` of their true neighbours within the sample."""
         leaves, widths = self.leaves_of(vectors), []
@@ -135,22 +148,23 @@ def _assign(tree: ClusterTree):
     return run
 
 
-def _visit(tree: ClusterTree, rows_of: dict[int, int], k: int):
-    """A row for each query and leaf that it visits: within the width, and on until k others can be found."""
+def _visit(tree: ClusterTree, rows_of: dict[int, int], packs: dict[int, int], k: int):
+    """A row for each query and pack of leaves that it visits: within the width, and on until k others can be found."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, leaves = [], []
+            rows, visited = [], []
             for i, query in enumerate(_matrix(batch.column(1)) if batch.num_rows else ()):
-                seen = 0
+                seen, own = 0, set()
                 for leaf, reach in tree.visits(query):
                     if reach > tree.width and seen > k:
                         break
                     if leaf in rows_of:
                         seen += rows_of[leaf]
-                        rows.append(i)
-                        leaves.append(leaf)
+                        own.add(packs[leaf])
+                rows.extend([i] * len(own))
+                visited.extend(sorted(own))
             taken = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(leaves, pa.int64()), *taken.columns], ["leaf", "id", "vector"])
+            yield pa.RecordBatch.from_arrays([pa.array(visited, pa.int64()), *taken.columns], ["pack", "id", "vector"])
     return run
 
 
@@ -175,14 +189,20 @@ def _compare(k: int):
     return run
 
 
+def _chosen(values: dict[int, int], key: str, otherwise: Column) -> Column:
+    """The value of a small table for a column's number."""
+    return F.coalesce(F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col(key)], otherwise) if values else otherwise
+
+
 def _in_blocks(rows: DataFrame, own: dict[int, int], others: dict[int, int], own_column: str, other_column: str) -> DataFrame:
-    """`rows` dealt to the blocks of their leaf, once for each block of the other side."""
-    def count(blocks: dict[int, int]) -> Column:
-        many = {leaf: n for leaf, n in blocks.items() if n > 1}
-        return F.coalesce(F.create_map(*[F.lit(x) for pair in many.items() for x in pair])[F.col("leaf")], F.lit(1)) if many else F.lit(1)
+    """`rows` dealt to the blocks of their pack, once for each block of the other side."""
+    own_blocks, other_blocks = (_chosen({p: n for p, n in x.items() if n > 1}, "pack", F.lit(1)) for x in (own, others))
+    return rows.withColumn(own_column, F.pmod(F.xxhash64("id"), own_blocks).cast("int")).withColumn(
+        other_column, F.explode(F.sequence(F.lit(0), (other_blocks - 1).cast("int"))))
 
-    return rows.withColumn(own_column, F.pmod(F.xxhash64("id"), count(own)).cast("int")).withColumn(
-        other_column, F.explode(F.sequence(F.lit(0), (count(others) - 1).cast("int"))))
+
+def _blocks_of(rows: DataFrame, most: int) -> dict[int, int]:
+    return {r["pack"]: -(-r["count"] // most) for r in rows.groupBy("pack").count().collect()}
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id",
@@ -208,18 +228,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     tree = ClusterTree.fit(sample, math.sqrt(usual["square"]))
     tree.widen(sample, k, recall)
 
-    placed = "leaf long, id long, vector array<double>"
     same = Window.partitionBy("vector").orderBy("id")
     fewest = rows.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= k + 1)
-    leaves = written(fewest.select("id", "vector").mapInArrow(_assign(tree), placed), "neighbours")
+    leaves = written(fewest.select("id", "vector").mapInArrow(_assign(tree), "leaf long, id long, vector array<double>"), "neighbours")
+    # There are no more leaves than sampled rows, so these tables are small.
     rows_of = {r["leaf"]: r["count"] for r in leaves.groupBy("leaf").count().collect()}
-    visits = written(rows.where("is_query").select("id", "vector").mapInArrow(_visit(tree, rows_of, k), placed), "neighbours")
-    queries_of = {r["leaf"]: r["count"] for r in visits.groupBy("leaf").count().collect()}
-
-    row_blocks = {leaf: -(-n // BLOCK_ROWS) for leaf, n in rows_of.items()}
-    query_blocks = {leaf: -(-n // BLOCK_QUERIES) for leaf, n in queries_of.items()}
-    key = ("leaf", "row_block", "query_block")
-    compared = _in_blocks(leaves, row_blocks, query_blocks, "row_block", "query_block").groupBy(*key).cogroup(
+    packs = tree.packs(rows_of)
+    packed = leaves.select(_chosen(packs, "leaf", F.col("leaf")).alias("pack"), "id", "vector")
+    visits = written(rows.where("is_query").select("id", "vector").mapInArrow(
+        _visit(tree, rows_of, packs, k), "pack long, id long, vector array<double>"), "neighbours")
+
+    row_blocks, query_blocks = _blocks_of(packed, BLOCK_ROWS), _blocks_of(visits, BLOCK_QUERIES)
+    key = ("pack", "row_block", "query_block")
+    compared = _in_blocks(packed, row_blocks, query_blocks, "row_block", "query_block").groupBy(*key).cogroup(
         _in_blocks(visits, query_blocks, row_blocks, "query_block", "row_block").groupBy(*key)).applyInArrow(_compare(k), result)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return compared.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
