@@ -171,9 +171,9 @@ def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_colu
     and of wholly repeated rows any one.
     """
     groups = near_duplicate_groups(docs, id_column, text_column, words_per_shingle, max_distance)
-    kept = groups.groupBy("root").agg(F.min("row").alias("kept")).select("kept")
+    kept = groups.groupBy("root").agg(F.min("row").alias("__kept")).select("__kept")
     keyed = docs.withColumn("__row", row_key(id_column, text_column))
     parts = ("no_id", "id", "text_hash")
-    chosen = keyed.join(kept, [F.col(f"__row.{p}") == F.col(f"kept.{p}") for p in parts], "left_semi")
+    chosen = keyed.join(kept, [F.col(f"__row.{p}") == F.col(f"__kept.{p}") for p in parts], "left_semi")
     same_row = Window.partitionBy(*[F.col(f"__row.{p}") for p in parts]).orderBy(F.lit(0))
     return chosen.withColumn("__copy", F.row_number().over(same_row)).where("__copy = 1").drop("__row", "__copy")

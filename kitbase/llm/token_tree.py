@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 import regex
@@ -20,7 +21,8 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # The end of a pre-token depends on no more than these characters behind it.
 LOOKAHEAD = 3
 LEAF_PRE_TOKENS = 64
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+TEXTS_AT_ONCE = 512
 TREE = "struct<chars: array<int>, tokens: array<int>>"
 
 
@@ -125,9 +127,10 @@ def with_token_tree(docs: DataFrame, ranks: dict[bytes, int], text_column: str =
     @F.pandas_udf(TREE)
     def build(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         counter = Counter(ranks)
-        for texts in batches:
-            trees = [CountTree.of(t, counter) for t in texts]
-            yield pd.DataFrame({"chars": [t.chars for t in trees], "tokens": [t.tokens for t in trees]})
+        for batch in batches:
+            for low in range(0, len(batch), TEXTS_AT_ONCE):
+                trees = [CountTree.of(t, counter) for t in batch[low:low + TEXTS_AT_ONCE]]
+                yield pd.DataFrame({"chars": [t.chars for t in trees], "tokens": [t.tokens for t in trees]})
 
     return docs.withColumn(tree_column, build(F.coalesce(F.col(text_column), F.lit(""))))
 
@@ -152,9 +155,10 @@ def edited(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text",
     def apply(batches: Iterator[tuple[pd.Series, pd.DataFrame, pd.Series]]) -> Iterator[pd.DataFrame]:
         counter = Counter(ranks)
         for texts, trees, edits in batches:
-            yield pd.DataFrame([_apply(text, chars, tokens, () if own is None else own, counter)
-                                for text, chars, tokens, own in zip(texts, trees["chars"], trees["tokens"], edits)],
-                               columns=["text", "tree", "encoded_chars"])
+            rows = zip(texts, trees["chars"], trees["tokens"], edits)
+            while part := list(islice(rows, TEXTS_AT_ONCE)):
+                yield pd.DataFrame([_apply(text, chars, tokens, () if own is None else own, counter)
+                                    for text, chars, tokens, own in part], columns=["text", "tree", "encoded_chars"])
 
     new = docs.withColumn("__new", apply(F.coalesce(F.col(text_column), F.lit("")), F.col(tree_column), F.col(edits_column)))
     return new.withColumns({text_column: F.col("__new.text"), tree_column: F.col("__new.tree"),
