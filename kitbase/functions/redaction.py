@@ -28,8 +28,9 @@ CARD_PATTERN = r"[0-9](?<![0-9][0-9])(?:[0-9]{15}|[0-9]{3}[ -][0-9]{4}[ -][0-9]{
 GUARDS = {EMAIL_PATTERN: "@", TOKEN_PATTERN: "tok_"}
 # Password inputs are recognised by this attribute pair in the payload ...
 PASSWORD_MARKER = '"attr":"password"'
-# ... and their typed characters sit in the JSON string value of "text".
-PASSWORD_TEXT_PATTERN = r'("text"\s*:\s*")(?:[^"\\]|\\.)*(")'
+# ... and their typed characters sit in the JSON string value of "text". The
+# loop never gives characters back, so a long value needs no deep stack.
+PASSWORD_TEXT_PATTERN = r'("text"\s*:\s*")(?:[^"\\]|\\.)*+(")'
 
 
 def redact_payload(payload: Column) -> Column:

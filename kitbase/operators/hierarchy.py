@@ -1,15 +1,15 @@
 """Theme hierarchy: licensed flags, root lineage and faulty branches.
 
 Themes form an adjacency list `(id, parent_id)` where a NULL parent marks a
-root. One recursive walk answers every hierarchy question: from each theme it
+root. One upward walk answers every hierarchy question: from each theme it
 follows `parent_id` upwards, remembering the themes passed, and stops at a NULL
 parent, at a parent that is no theme, or at a theme already passed. The walk
 of a theme therefore always ends, even in cycles, and its chain of visited ids
 tells whether it reaches a root (and through which path), whether any ancestor
 is licensed, and otherwise why it reaches no root.
 
-Spark runs the recursive CTE level by level (one iteration per hierarchy
-level), with a partial aggregate picking each theme's final step.
+Every round joins the walk to itself and doubles its reach, so neither depth
+nor the number of themes meets a recursion limit.
 """
 
 from __future__ import annotations
@@ -19,18 +19,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_UPWARD_WALK_SQL = """
-WITH RECURSIVE walk(id, steps, chain, last_parent) AS (
-  SELECT id, 0, array(id), parent_id FROM {edges}
-  UNION ALL
-  SELECT w.id, w.steps + 1, concat(w.chain, array(e.id)), e.parent_id
-  FROM walk w JOIN {edges} e ON e.id = w.last_parent
-  WHERE NOT array_contains(w.chain, e.id)
-)
-SELECT id, max_by(struct(chain, last_parent), steps) AS fin FROM walk GROUP BY id
-"""
-
-
 def _edges(themes: DataFrame) -> DataFrame:
     return themes.select("id", "parent_id").where(F.col("id").isNotNull()).dropDuplicates(["id", "parent_id"])
 
@@ -42,15 +30,27 @@ def theme_walk(themes: DataFrame) -> DataFrame:
     ends at a root; otherwise an id already in the chain (a cycle) or an id
     that is no theme (a dangling parent).
     """
-    # The recursion rescans its input at every level; starting it from a
-    # checkpointed copy of the de-duplicated edges keeps each level a small
-    # join instead of a re-run of the de-duplication.
     edges = _edges(themes).checkpoint()
-    spark = themes.sparkSession
-    walked = spark.sql(_UPWARD_WALK_SQL, edges=edges).select(
-        "id", F.col("fin.chain").cast("array<bigint>").alias("chain"), F.col("fin.last_parent").alias("last_parent")
-    )
-    return walked.join(edges, "id").select("id", "parent_id", "chain", "last_parent")
+    walk = edges.select("id", F.array("id").alias("chain"), F.col("parent_id").alias("last_parent"), F.lit(True).alias("open"))
+    # Each round appends the chain of the last parent, so chains double until
+    # they end; a hierarchy of depth d takes about log2(d) rounds.
+    while walk.where("open").limit(1).count():
+        further = walk.select(F.col("id").alias("next_id"), F.col("chain").alias("next_chain"), F.col("last_parent").alias("next_parent"))
+        on = walk["open"] & (walk["last_parent"] == further["next_id"])
+        joined = walk.join(further, on, "left")
+        chain = F.when(F.col("next_id").isNull(), F.col("chain")).otherwise(F.concat("chain", "next_chain"))
+        parent = F.when(F.col("next_id").isNull(), F.col("last_parent")).otherwise(F.col("next_parent"))
+        walk = joined.select("id", chain.alias("chain"), parent.alias("last_parent"),
+                             (F.col("open") & F.col("next_id").isNotNull()).alias("open"))
+        # A chain that came back to a theme ends before it; so does one whose next theme is in it.
+        passed = F.size(F.array_distinct("chain"))
+        walk = walk.select(
+            "id", F.slice("chain", F.lit(1), passed).alias("chain"),
+            F.when(passed < F.size("chain"), F.get("chain", passed)).otherwise(F.col("last_parent")).alias("last_parent"), "open",
+        ).withColumn("open", F.col("open") & F.col("last_parent").isNotNull() & ~F.coalesce(
+            F.array_contains("chain", F.col("last_parent")), F.lit(False))).checkpoint()
+    longest = walk.groupBy("id").agg(F.max_by(F.struct("chain", "last_parent"), F.size("chain")).alias("fin"))
+    return longest.join(edges, "id").select("id", "parent_id", "fin.chain", "fin.last_parent")
 
 
 def licensed_root_flag(themes: DataFrame, licensed_ids: Iterable[int]) -> DataFrame:

@@ -618,10 +618,16 @@ def typed_tables_from_folder(spark: SparkSession, tables_dir: str) -> dict[str,
     return {n: landing.typed_projection(t.get(n), landing.SCHEMAS[n]) for n in CATALOG_TABLES}
 
 
-def typed_tables_from_csv(spark: SparkSession, landing_dir: str, compressed: bool = False) -> dict[str, DataFrame]:
-    """The eight catalog tables from landed CSV files (`<name>.csv` or `<name>.csv.gz`)."""
+def typed_tables_from_csv(spark: SparkSession, landing_dir: str, compressed: bool = False,
+                          multi_line: bool = True) -> dict[str, DataFrame]:
+    """The eight catalog tables from landed CSV files (`<name>.csv` or `<name>.csv.gz`).
+
+    Turn `multi_line` off for large plain files known to hold no line breaks
+    within values; Spark can then split them among tasks.
+    """
     return {
-        n: landing.load_catalog_table(landing.read_landed_csv(spark, landing.landed_file(landing_dir, n, compressed)), n)
+        n: landing.load_catalog_table(
+            landing.read_landed_csv(spark, landing.landed_file(landing_dir, n, compressed), multi_line), n)
         for n in CATALOG_TABLES
     }
 

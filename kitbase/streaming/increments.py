@@ -78,10 +78,12 @@ def feed_stream_merge(spark: SparkSession, source: str, inventory_parts: DataFra
     """Apply every increment of the supplier feed to inventory_parts, in arrival order."""
     store = FeedStore(spark, store_root)
     try:
-        spark.read.parquet(store.base_path).limit(0).collect()
+        ready = spark.read.schema("id long").parquet(store.ready_path).count() > 0
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
+        ready = False
+    if not ready:
         store.initialise(inventory_parts)
     stream = read_increments(spark, source, "inventory_feed", max_files_per_trigger)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)

@@ -126,6 +126,11 @@ class FeedStore(_BucketedStore):
     def base_path(self) -> str:
         return f"{self.root}/base"
 
+    @property
+    def ready_path(self) -> str:
+        """Written once both copies are whole; without it, a store was stopped while it was made."""
+        return f"{self.root}/ready"
+
     @property
     def rejected_path(self) -> str:
         return f"{self.root}/rejected"
@@ -134,7 +139,8 @@ class FeedStore(_BucketedStore):
         """Copy the pre-feed lines into the bucketed base and current tables (once per store)."""
         lines = inventory_parts.select(*feed.LINE_COLUMNS).withColumn("bucket", bucket_of(self.key, self.buckets))
         self._write_partitions(lines, self.base_path, "overwrite")
-        self._write_partitions(self.spark.read.parquet(self.base_path), self.current_path, "overwrite")
+        self._write_partitions(self._read(self.base_path, self.LINES_SCHEMA), self.current_path, "overwrite")
+        self.spark.range(1).write.mode("overwrite").parquet(self.ready_path)
 
     def apply(self, increment: DataFrame, increment_id: int) -> None:
         raw = increment.select(*feed.FEED_COLUMNS).persist()

@@ -34,10 +34,11 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        folder = tempfile.mkdtemp(prefix="kitbase-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # A running session refuses this setting, so it is made again with it.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kitbase-tests-")).getOrCreate()
+        session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
