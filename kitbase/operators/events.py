@@ -86,10 +86,12 @@ def event_bookmarks(events: DataFrame) -> DataFrame:
         .when(kinds == META, BOOKMARK_KINDS[META])
         .when(kinds == CUSTOM, BOOKMARK_KINDS[CUSTOM])
     )
-    marks = distinct_events(events.where(kinds.isin(list(BOOKMARK_KINDS))))
+    # Only the short tag of a payload is shuffled.
+    tag = F.when(kinds == CUSTOM, F.get_json_object("payload", "$.tag"))
+    marks = distinct_events(events.where(kinds.isin(list(BOOKMARK_KINDS))).select(
+        "session_id", "event_id", "ts", kind.alias("kind"), tag.alias("tag")))
     return marks.join(session_starts(events), "session_id").select(
-        "session_id", "event_id", "ts", kind.alias("kind"),
-        F.when(kinds == CUSTOM, F.get_json_object("payload", "$.tag")).alias("tag"),
+        "session_id", "event_id", "ts", "kind", "tag",
         F.timestamp_diff("MILLISECOND", F.col("session_start"), F.col("ts")).alias("offset_ms"),
     )
 

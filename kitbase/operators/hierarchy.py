@@ -92,11 +92,8 @@ def hierarchy_faults(walk: DataFrame) -> DataFrame:
 
 def theme_breakdown(brick_sets: DataFrame, themes: DataFrame, lineage: DataFrame) -> DataFrame:
     """Sets under each root theme, counting the whole subtree."""
-    per_root = (
-        brick_sets.select(F.col("theme_id").alias("id"))
-        .join(lineage.select("id", "root_id"), "id")
-        .groupBy("root_id").agg(F.count(F.lit(1)).alias("n_sets"))
-    )
+    per_theme = brick_sets.groupBy(F.col("theme_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    per_root = per_theme.join(lineage.select("id", "root_id"), "id").groupBy("root_id").agg(F.sum("n").alias("n_sets"))
     roots = themes.where(F.col("parent_id").isNull()).select(F.col("id").alias("root_id"), F.col("name").alias("root_name"))
     return per_root.join(roots, "root_id").select("root_id", "root_name", "n_sets")
 

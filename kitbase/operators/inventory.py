@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitbase.operators import definitions
+
 
 def latest_inventory(inventories: DataFrame) -> DataFrame:
     """`(set_num, inventory_id)` for every inventory at its set's highest version, ties kept.
@@ -20,15 +22,7 @@ def latest_inventory(inventories: DataFrame) -> DataFrame:
     aggregate, and the join back is an equi-join on `set_num` that adaptive
     execution can split when one set is hot.
     """
-    inv = inventories.where(F.col("set_num").isNotNull() & F.col("version").isNotNull()).select(
-        "set_num", "version", F.col("id").alias("inventory_id")
-    )
-    top = inv.groupBy("set_num").agg(F.max("version").alias("top_version"))
-    return (
-        inv.join(top, "set_num")
-        .where(F.col("version") == F.col("top_version"))
-        .select("set_num", "inventory_id")
-    )
+    return definitions.run(definitions.LATEST_INVENTORY, inventories=inventories)
 
 
 def current_lines(latest: DataFrame, inventory_parts: DataFrame, *, spares: str = "exclude") -> DataFrame:
@@ -45,42 +39,23 @@ def current_lines(latest: DataFrame, inventory_parts: DataFrame, *, spares: str
     return lines.join(latest, "inventory_id")
 
 
-def non_spare_counts(latest: DataFrame, inventory_parts: DataFrame) -> DataFrame:
-    """Non-spare lines and distinct non-null colours per set."""
-    return (
-        current_lines(latest, inventory_parts.select("inventory_id", "color_id", "is_spare"))
-        .groupBy("set_num")
-        .agg(F.count(F.lit(1)).alias("non_spare_parts"), F.countDistinct("color_id").alias("unique_colors"))
-    )
+def colour_lines(latest: DataFrame, inventory_parts: DataFrame) -> DataFrame:
+    """`(set_num, color_id, n)`: the current non-spare lines, counted per set and colour.
 
+    Every certified line metric derives from these counts, which are far fewer
+    than the lines.
+    """
+    return definitions.run(definitions.COLOUR_LINES, latest=latest, inventory_parts=inventory_parts)
 
-def set_line_rollup(latest: DataFrame, inventory_parts: DataFrame, colors: DataFrame) -> DataFrame:
-    """One pass over the current non-spare lines: per set, lines, distinct colours and transparent lines.
 
-    Lines collapse to counts per (set, colour) map-side; the colour dimension
-    then meets one row per pair, and the per-set step reads those pairs only.
-    Every certified line metric derives from this one table.
-    """
-    per_colour = (
-        current_lines(latest, inventory_parts.select("inventory_id", "color_id", "is_spare"))
-        .groupBy("set_num", "color_id").agg(F.count(F.lit(1)).alias("n"))
-    )
-    trans = colors.where(F.col("is_trans") == F.lit(True)).select(F.col("id").alias("color_id")).distinct()
-    return per_colour.join(trans.withColumn("trans", F.lit(True)), "color_id", "left").groupBy("set_num").agg(
-        F.sum("n").alias("non_spare_parts"),
-        F.count("color_id").alias("unique_colors"),
-        F.coalesce(F.sum(F.when(F.col("trans"), F.col("n"))), F.lit(0)).alias("trans_lines"),
-    )
+def non_spare_counts(per_colour: DataFrame) -> DataFrame:
+    """Non-spare lines and distinct non-null colours per set."""
+    return definitions.run(definitions.NON_SPARE_COUNTS, colour_lines=per_colour)
 
 
 def figure_counts(latest: DataFrame, inventory_minifigs: DataFrame) -> DataFrame:
     """Summed figure quantity per set over its latest inventories; 0 when it has none."""
-    per_inventory = inventory_minifigs.groupBy("inventory_id").agg(F.sum("quantity").alias("q"))
-    return (
-        latest.join(per_inventory, "inventory_id", "left")
-        .groupBy("set_num")
-        .agg(F.coalesce(F.sum("q"), F.lit(0)).cast("bigint").alias("total_figures"))
-    )
+    return definitions.run(definitions.FIGURE_COUNTS, latest=latest, inventory_minifigs=inventory_minifigs)
 
 
 def part_totals(latest: DataFrame, inventory_parts: DataFrame) -> DataFrame:
@@ -98,19 +73,10 @@ def part_totals(latest: DataFrame, inventory_parts: DataFrame) -> DataFrame:
     )
 
 
-def transparent_ratio(latest: DataFrame, inventory_parts: DataFrame, colors: DataFrame) -> DataFrame:
-    """Share of a set's non-spare lines whose colour is transparent.
-
-    Lines are first reduced to counts per (set, colour), so the join to the
-    colour dimension sees at most one row per pair.
-    """
-    per_colour = (
-        current_lines(latest, inventory_parts.select("inventory_id", "color_id", "is_spare"))
-        .groupBy("set_num", "color_id").agg(F.count(F.lit(1)).alias("n"))
-    )
+def transparent_ratio(per_colour: DataFrame, colors: DataFrame) -> DataFrame:
+    """Share of a set's non-spare lines whose colour is transparent."""
     trans = colors.where(F.col("is_trans") == F.lit(True)).select(F.col("id").alias("color_id")).distinct()
-    trans = trans.withColumn("trans", F.lit(True))
-    out = per_colour.join(trans, "color_id", "left").groupBy("set_num").agg(
+    out = per_colour.join(trans.withColumn("trans", F.lit(True)), "color_id", "left").groupBy("set_num").agg(
         F.sum("n").alias("non_spare_parts"),
         F.coalesce(F.sum(F.when(F.col("trans"), F.col("n"))), F.lit(0)).alias("trans_lines"),
     )

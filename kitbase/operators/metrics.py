@@ -12,50 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kitbase.operators import definitions
+
 
 def ip_dependency_flag(brick_sets: DataFrame, licensed: DataFrame) -> DataFrame:
     """`(set_num, theme_id, ip_dependent)` for sets whose theme exists; `licensed` is `(id, is_licensed)`."""
-    return brick_sets.select("set_num", "theme_id").join(
-        licensed.select(F.col("id").alias("theme_id"), F.col("is_licensed").alias("ip_dependent")), "theme_id"
-    ).select("set_num", "theme_id", "ip_dependent")
-
-
-def _themed_counts(counts: DataFrame, brick_sets: DataFrame) -> DataFrame:
-    themed = brick_sets.where(F.col("theme_id").isNotNull()).select("set_num", "theme_id")
-    return counts.join(themed, "set_num")
+    return definitions.run(definitions.IP_DEPENDENCY_FLAG, brick_sets=brick_sets, licensed=licensed)
 
 
 def theme_average(counts: DataFrame, brick_sets: DataFrame) -> DataFrame:
     """Mean non-spare line count per direct theme, over sets that have lines."""
-    return _themed_counts(counts, brick_sets).groupBy("theme_id").agg(
+    themed = brick_sets.where(F.col("theme_id").isNotNull()).select("set_num", "theme_id")
+    return counts.join(themed, "set_num").groupBy("theme_id").agg(
         F.count(F.lit(1)).alias("n_sets"), F.avg("non_spare_parts").alias("avg_non_spare_parts")
     )
 
 
 def set_complexity_score(counts: DataFrame, brick_sets: DataFrame) -> DataFrame:
-    """Theme-normalised complexity: lines / theme mean x (1 + ln(1 + colours)), 4 places.
-
-    The theme mean is a grouped aggregate joined back on `theme_id` rather than
-    a window, so a theme holding a large share of all sets is pre-aggregated
-    map-side instead of sorted in one task.
-    """
-    themed = _themed_counts(counts, brick_sets)
-    means = themed.groupBy("theme_id").agg(F.avg("non_spare_parts").alias("m"))
-    return themed.join(means, "theme_id").select(
-        "set_num", "theme_id", "non_spare_parts", "unique_colors",
-        F.round("m", 2).alias("avg_non_spare_parts_by_theme"),
-        F.round(
-            F.col("non_spare_parts") / F.col("m") * (F.lit(1.0) + F.log(F.lit(1.0) + F.col("unique_colors"))), 4
-        ).alias("set_complexity_score"),
-    )
+    """Theme-normalised complexity: lines / theme mean x (1 + ln(1 + colours)), 4 places."""
+    return definitions.run(definitions.SET_COMPLEXITY_SCORE, counts=counts, brick_sets=brick_sets)
 
 
 def figure_density(counts: DataFrame, figures: DataFrame) -> DataFrame:
     """Figures per non-spare line, 6 places; sets without non-spare lines are absent."""
-    return counts.join(figures, "set_num").select(
-        "set_num", "total_figures", "non_spare_parts",
-        F.round(F.col("total_figures") / F.col("non_spare_parts"), 6).alias("figure_density"),
-    )
+    return definitions.run(definitions.FIGURE_DENSITY, counts=counts, figures=figures)
 
 
 def set_profile(brick_sets: DataFrame, flags: DataFrame, scores: DataFrame, density: DataFrame) -> DataFrame:

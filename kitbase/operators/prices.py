@@ -44,35 +44,3 @@ def summarize_observations(distinct_obs: DataFrame) -> DataFrame:
 def price_index(observations: DataFrame) -> DataFrame:
     """Current-price table computed from scratch over all observations."""
     return summarize_observations(distinct_observations(observations))
-
-
-def unseen_observations(increment: DataFrame, seen: DataFrame) -> DataFrame:
-    """Distinct rows of `increment` not already in `seen`, NULLs compared as equal."""
-    inc = distinct_observations(increment)
-    cond = [inc[c].eqNullSafe(seen[c]) for c in OBSERVATION_COLUMNS]
-    return inc.join(seen.select(*OBSERVATION_COLUMNS), cond, "left_anti")
-
-
-def merge_prices(current: DataFrame, delta: DataFrame) -> DataFrame:
-    """Merge two current-price tables keyed by set_num (summaries of disjoint observations)."""
-    a = current.select(*[F.col(c).alias(f"a_{c}") for c in PRICE_COLUMNS])
-    b = delta.select(*[F.col(c).alias(f"b_{c}") for c in PRICE_COLUMNS])
-    j = a.join(b, F.col("a_set_num") == F.col("b_set_num"), "full")
-    ad, bd = F.col("a_observed_on"), F.col("b_observed_on")
-    a_wins = bd.isNull() | (ad > bd)
-    b_wins = ad.isNull() | (bd > ad)
-
-    def pick(c: str) -> F.Column:
-        return (
-            F.when(a_wins, F.col(f"a_{c}"))
-            .when(b_wins, F.col(f"b_{c}"))
-            .otherwise(F.greatest(F.col(f"a_{c}"), F.col(f"b_{c}")))
-        )
-
-    return j.select(
-        F.coalesce("a_set_num", "b_set_num").alias("set_num"),
-        F.greatest(ad, bd).alias("observed_on"),
-        pick("original_rrp").alias("original_rrp"),
-        pick("secondary_price").alias("secondary_price"),
-        (F.coalesce("a_n_observations", F.lit(0)) + F.coalesce("b_n_observations", F.lit(0))).alias("n_observations"),
-    )

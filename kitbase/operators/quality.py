@@ -79,11 +79,19 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def repeated_rows(df: DataFrame, table: str) -> DataFrame:
-    """Row count, distinct-row count (NULL equal to NULL) and their difference for one table."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return per_row.agg(
+    """Row count, distinct-row count (NULL equal to NULL) and their difference for one table.
+
+    Rows are counted by a hash. Only those whose hash occurs again are compared
+    in full, so that long rows without copies aren't shuffled.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    per_hash = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n"))
+    again = hashed.join(per_hash.where(F.col("n") > 1), "_hash", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    parts = per_hash.select("n", F.when(F.col("n") == 1, 1).otherwise(0).alias("distinct")).unionByName(
+        again.select(F.lit(0).alias("n"), F.lit(1).alias("distinct")))
+    return parts.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_distinct_rows"),
+        F.coalesce(F.sum("distinct"), F.lit(0)).cast("bigint").alias("n_distinct_rows"),
     ).select(
         F.lit(table).alias("table_name"), "n_rows", "n_distinct_rows",
         (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_repeated"),

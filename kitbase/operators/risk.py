@@ -3,19 +3,18 @@
 Features come from the certified metrics and never include the raw part
 count, theme names or the unbinned year. The classifier is a logistic
 regression over the features plus their interactions with the licence flag,
-so licensed and original sets get their own slopes in one model. Evaluation
-and survival estimates are grouped aggregates whose size is bounded by the
-number of score bins or months, never by the number of sets.
+so licensed and original sets get their own slopes in one model.
 """
 
 from __future__ import annotations
 
 import calendar
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -158,22 +157,30 @@ def _with_all_stratum(df: DataFrame) -> DataFrame:
     return df.withColumn("stratum", F.explode(F.array(F.lit("all"), _stratum())))
 
 
-def auc_by_stratum(scored: DataFrame, bins: int = 1_000_000) -> DataFrame:
-    """Area under the ROC curve per stratum (Mann-Whitney form, ties counted half).
+def auc(scored: DataFrame, *group: str, slices: int = 200) -> DataFrame:
+    """Area under the ROC curve per non-null group: the chance that a set with label 1 has the higher risk, ties half.
 
-    Scores are counted per (stratum, score bin), so the ordered pass runs over
-    at most `bins` rows per stratum whatever the number of sets.
+    Sets are counted per distinct risk. Risks are then cut at quantiles, so that
+    the ordered pass runs inside many slices at once and only one total per slice
+    is summed in order. Equal risks always share a slice, so cuts don't change the result.
     """
-    per_bin = _with_all_stratum(scored).groupBy(
-        "stratum", F.floor(F.col("risk") * bins).alias("bin")
-    ).agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
-    w = Window.partitionBy("stratum").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_bin.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    # Undefined (NULL) for a stratum without positives or without negatives.
-    return ranked.groupBy("stratum").agg(
-        F.try_divide(F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg")),
-                     F.sum("pos") * F.sum("neg")).alias("auc")
-    )
+    cuts = scored.approxQuantile("risk", [i / slices for i in range(1, slices)], 0.1 / slices)
+    splits = [-math.inf, *sorted({0.5, *cuts}), math.inf]
+    per_risk = scored.groupBy(*group, "risk").agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
+    sliced = Bucketizer(splits=splits, inputCol="risk", outputCol="slice").transform(per_risk)
+    earlier = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    lower = Window.partitionBy(*group, "slice").orderBy("risk").rowsBetween(Window.unboundedPreceding, -1)
+    before = sliced.groupBy(*group, "slice").agg(F.sum("neg").alias("n")).select(
+        *group, "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("neg_before"))
+    ranked = sliced.withColumn("neg_lower", F.coalesce(F.sum("neg").over(lower), F.lit(0))).join(before, [*group, "slice"])
+    won = F.col("pos") * (F.col("neg_before") + F.col("neg_lower") + 0.5 * F.col("neg"))
+    # Undefined (NULL) for a group without positives or without negatives.
+    return ranked.groupBy(*group).agg(
+        F.try_divide(F.sum(won), F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))
+
+
+def auc_by_stratum(scored: DataFrame) -> DataFrame:
+    return auc(_with_all_stratum(scored), "stratum")
 
 
 def confusion_by_stratum(scored: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -2,15 +2,14 @@
 
 Bronze is the raw landed text; silver types every column leniently
 (`try_cast`, so a malformed value becomes a reject instead of a failed job),
-drops exact repeated rows, keeps one row per primary key, and keeps fact rows
-only when their parent row exists. Every removed row is kept in the rejects
-with its reason.
+keeps one row per primary key, and keeps fact rows only when their parent row
+exists. Repeated lines stay, since the certified metrics count them. Every
+removed row is kept with its reason.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +26,13 @@ REQUIRED_PARENTS = {
     "inventory_parts": ("inventory_id", "inventories", "id"),
     "inventory_minifigs": ("inventory_id", "inventories", "id"),
 }
-FLAG_TOKENS = {"t": True, "f": False}
 
 
-def lenient_typing(raw: DataFrame, name: str) -> DataFrame:
-    """Columns by name, trimmed text, `try_cast` to the schema; `_bad` lists columns that failed."""
+def lenient_typing(raw: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Columns by name, trimmed text, `try_cast` to the schema; `_bad` lists columns that failed.
+
+    `keep` names further columns passed through unchanged.
+    """
     schema = SCHEMAS[name]
     flags = FLAG_COLUMNS.get(name, ())
     present = {c.lower(): c for c in raw.columns}
@@ -59,61 +60,76 @@ def lenient_typing(raw: DataFrame, name: str) -> DataFrame:
         failed.append(F.when(bad, F.lit(field.name)))
     if not failed:
         # Nothing had to be parsed, so no value can fail.
-        return raw.select(*typed, F.lit("").alias("_bad"))
-    return raw.select(*typed, F.concat_ws(",", *failed).alias("_bad"))
+        return raw.select(*typed, F.lit("").alias("_bad"), *keep)
+    return raw.select(*typed, F.concat_ws(",", *failed).alias("_bad"), *keep)
+
 
+def _with_repeats_judged(rows: DataFrame, key: str) -> DataFrame:
+    """One row per non-null key stays: the largest by all columns. The others get their reason."""
+    columns = rows.columns
+    others = F.struct(*[c for c in columns if c != key])
+    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    best = counted.groupBy(key).agg(F.max(others).alias("_best"))
 
-def needs_parsing(raw: DataFrame, name: str) -> bool:
-    """True when some schema column arrives in another type (text) and must be parsed."""
-    types = {f.name.lower(): f.dataType for f in raw.schema.fields}
-    return any(types.get(f.name.lower()) != f.dataType for f in SCHEMAS[name].fields)
+    def verdict(reason: str | None, copies: F.Column) -> F.Column:
+        return F.struct(F.lit(reason).cast("string").alias("reason"), copies.cast("bigint").alias("copies"))
 
+    stays, again = verdict(None, F.lit(1)), verdict("repeated_row", F.col("_n") - 1)
+    verdicts = (F.when(others != F.col("_best"), F.array(verdict("duplicate_key", F.col("_n"))))
+                .when(F.col("_n") > 1, F.array(stays, again)).otherwise(F.array(stays)))
+    return counted.join(best, key).select(*columns, F.inline(verdicts))
 
-def bronze_to_silver(raw: Mapping[str, DataFrame], stage: Callable[[DataFrame], DataFrame] = lambda df: df
-                     ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Silver tables and the rejects `(table_name, reason, row)` of all eight catalog tables.
 
-    `stage` is applied to each table's typed rows and to its distinct rows with
-    their multiplicity, the steps later outputs read more than once; a caller
-    writing several outputs can persist them.
+def judged_rows(raw: DataFrame, name: str, parents: DataFrame | None = None) -> DataFrame:
+    """The typed rows of one table with `reason`, `copies` and `raw`.
+
+    `reason` is NULL for rows that belong to the silver table, and otherwise the
+    one reason why a row was rejected. Equal rejected rows may share one row with
+    their number in `copies`, so `copies` adds up to the rows of the raw table.
+    `raw` keeps the original of a row with malformed values, as JSON.
+    """
+    key = PRIMARY_KEYS.get(name)
+    columns = [f.name for f in SCHEMAS[name].fields]
+    typed = lenient_typing(raw.withColumn("_raw", F.struct(*raw.columns)), name, keep=("_raw",))
+    bad = typed.where(F.col("_bad") != "").select(
+        *columns, F.concat(F.lit("bad_value:"), F.col("_bad")).alias("reason"), F.lit(1).cast("bigint").alias("copies"),
+        F.to_json("_raw").alias("raw"))
+    good = typed.where(F.col("_bad") == "").select(*columns)
+
+    def once(rows: DataFrame, reason: str | None) -> DataFrame:
+        return rows.select("*", F.lit(reason).cast("string").alias("reason"), F.lit(1).cast("bigint").alias("copies"))
+
+    if key:
+        kept = _with_repeats_judged(good.where(F.col(key).isNotNull()), key).unionByName(
+            once(good.where(F.col(key).isNull()), "null_key"))
+    else:
+        # Lines have no key, and equal lines are lines of their own.
+        kept = once(good, None)
+    if parents is not None:
+        column, _, parent_column = REQUIRED_PARENTS[name]
+        known = parents.select(F.col(parent_column).alias(column)).distinct().withColumn("_known", F.lit(True))
+        orphan = F.when(F.col("_known").isNull(), F.lit(f"orphan_{column}"))
+        kept = kept.join(known, column, "left").select(*columns, F.coalesce("reason", orphan).alias("reason"), "copies")
+    return kept.withColumn("raw", F.lit(None).cast("string")).unionByName(bad)
+
+
+def bronze_to_silver(raw: Mapping[str, DataFrame],
+                     store: Callable[[str, DataFrame], DataFrame] = lambda name, df: df) -> dict[str, DataFrame]:
+    """The judged rows of all catalog tables, parents before the rows that refer to them.
+
+    `store` may write each table and return it as read back, so that later steps
+    start from written rows.
     """
-    silver: dict[str, DataFrame] = {}
-    rejects: list[DataFrame] = []
-
-    def reject(df: DataFrame, table: str, reason: F.Column) -> DataFrame:
-        return df.select(F.lit(table).alias("table_name"), reason.alias("reason"),
-                         F.to_json(F.struct(*[c for c in df.columns if not c.startswith("_")])).alias("row"))
-
-    typed = {}
-    for name, df in raw.items():
-        t = lenient_typing(df, name)
-        if needs_parsing(df, name):
-            t = stage(t)
-            rejects.append(reject(t.where(F.col("_bad") != ""), name, F.concat(F.lit("bad_value:"), F.col("_bad"))))
-        typed[name] = t.where(F.col("_bad") == "").drop("_bad")
-
-    for name, df in typed.items():
-        key = PRIMARY_KEYS.get(name)
-        counted = stage(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")))
-        repeats = counted.where(F.col("_n") > 1)
-        rejects.append(reject(repeats, name, F.concat(F.lit("repeated_row:"), (F.col("_n") - 1).cast("string"))))
-        distinct_rows = counted.drop("_n")
-        if key:
-            rejects.append(reject(distinct_rows.where(F.col(key).isNull()), name, F.lit("null_key")))
-            keyed = distinct_rows.where(F.col(key).isNotNull())
-            # One row per key: the largest row by all columns, a deterministic pick.
-            others = [c for c in keyed.columns if c != key]
-            best = keyed.groupBy(key).agg(F.max(F.struct(*others)).alias("_best"), F.count(F.lit(1)).alias("_k"))
-            dup = keyed.join(best.where(F.col("_k") > 1).select(key, "_best"), key).where(
-                F.struct(*others) != F.col("_best")).drop("_best")
-            rejects.append(reject(dup, name, F.lit("duplicate_key")))
-            distinct_rows = best.select(key, "_best.*").select(*df.columns)
-        silver[name] = distinct_rows
-
-    for name, (col, parent, parent_col) in REQUIRED_PARENTS.items():
-        parents = silver[parent].select(F.col(parent_col).alias(col)).distinct()
-        df = silver[name]
-        rejects.append(reject(df.join(parents, col, "left_anti"), name, F.lit(f"orphan_{col}")))
-        silver[name] = df.join(parents, col, "left_semi")
-
-    return silver, reduce(lambda a, b: a.unionByName(b), rejects)
+    judged: dict[str, DataFrame] = {}
+    for name in sorted(raw, key=_generation):
+        parent = REQUIRED_PARENTS[name][1] if name in REQUIRED_PARENTS else None
+        judged[name] = store(name, judged_rows(raw[name], name, silver_rows(judged[parent]) if parent else None))
+    return judged
+
+
+def _generation(name: str) -> int:
+    return 1 + _generation(REQUIRED_PARENTS[name][1]) if name in REQUIRED_PARENTS else 0
+
+
+def silver_rows(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNull()).drop("reason", "copies", "raw")

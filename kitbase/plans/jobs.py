@@ -8,7 +8,9 @@ keyword arguments with the values used for the bundled catalog.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,23 +36,25 @@ class Catalog:
         self.t = Tables(spark, tables_dir)
         self.licensed_ids = tuple(licensed_ids)
         self._walk = None
-        self._rollup = None
+        self._colour_lines = None
+        self._lines_shared = False
 
     def latest(self) -> DataFrame:
         return inventory.latest_inventory(self.t.inventories)
 
-    def rollup(self) -> DataFrame:
-        """Per-set line rollup, computed in one pass over the lines and checkpointed once per catalog.
+    def colour_lines(self) -> DataFrame:
+        if self._colour_lines is None:
+            self._colour_lines = inventory.colour_lines(self.latest(), self.t.inventory_parts)
+        return self._colour_lines
 
-        Plans that combine several line metrics (profile, segments, features)
-        then read one small table instead of rescanning the lines per metric.
-        """
-        if self._rollup is None:
-            self._rollup = inventory.set_line_rollup(self.latest(), self.t.inventory_parts, self.t.colors).checkpoint()
-        return self._rollup
+    def share_lines(self) -> None:
+        """Checkpoint the line counts, for plans that combine several line metrics."""
+        if not self._lines_shared:
+            self._colour_lines = self.colour_lines().checkpoint()
+            self._lines_shared = True
 
     def counts(self) -> DataFrame:
-        return self.rollup().select("set_num", "non_spare_parts", "unique_colors")
+        return inventory.non_spare_counts(self.colour_lines())
 
     def figures(self) -> DataFrame:
         return inventory.figure_counts(self.latest(), self.t.inventory_minifigs)
@@ -83,12 +87,11 @@ class Catalog:
         return metrics.figure_density(self.counts(), self.figures())
 
     def profile(self) -> DataFrame:
+        self.share_lines()
         return metrics.set_profile(self.t.brick_sets, self.flags(), self.scores(), self.density())
 
     def trans(self) -> DataFrame:
-        return self.rollup().select(
-            "set_num", "non_spare_parts", "trans_lines",
-            (F.col("trans_lines") / F.col("non_spare_parts")).alias("transparent_ratio"))
+        return inventory.transparent_ratio(self.colour_lines(), self.t.colors)
 
     def segments(self) -> DataFrame:
         return explore.set_segments(self.profile(), self.trans())
@@ -127,31 +130,25 @@ def theme_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.theme_average(c.counts(), c.t.brick_sets)
 
 
-def metric_view(spark: SparkSession, tables_dir: str, view: str, paths: dict[str, str] | None = None) -> DataFrame:
-    """Publish one certified metric as a documented view over the catalog tables and query it.
-
-    `paths` overrides where a table's data lives (the weekly refresh points
-    inventory_parts at the merged lines).
-    """
-    locations = {n: table_path(tables_dir, n) for n in CATALOG_TABLES}
-    locations.update(paths or {})
-    schema = new_schema(spark, view)
+def metric_view(spark: SparkSession, tables_dir: str, view: str, schema: str | None = None) -> DataFrame:
+    """Publish one certified metric as a documented view over the tables it reads, and query it."""
+    schema = schema_for(spark, view, schema)
+    locations = {n: table_path(tables_dir, n) for n in semantic_layer.METRIC_TABLES[view]}
     semantic_layer.attach_catalog(spark, schema, locations, LICENSED_ROOT_IDS)
-    semantic_layer.publish_metric(spark, schema, view, semantic_layer.METRIC_VIEWS[view],
-                                  documentation.VIEW_COMMENTS[view])
+    semantic_layer.publish_metric(spark, schema, view)
     return spark.table(f"`{schema}`.`{view}`")
 
 
-def set_complexity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metric_view(spark, tables_dir, "set_complexity_score")
+def set_complexity_score(spark: SparkSession, tables_dir: str, schema: str | None = None) -> DataFrame:
+    return metric_view(spark, tables_dir, "set_complexity_score", schema)
 
 
 def figure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Catalog(spark, tables_dir).figures()
 
 
-def figure_density(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metric_view(spark, tables_dir, "figure_density")
+def figure_density(spark: SparkSession, tables_dir: str, schema: str | None = None) -> DataFrame:
+    return metric_view(spark, tables_dir, "figure_density", schema)
 
 
 def licensed_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,8 +163,8 @@ def licensed_root_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def ip_dependency_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metric_view(spark, tables_dir, "ip_dependency_flag")
+def ip_dependency_flag(spark: SparkSession, tables_dir: str, schema: str | None = None) -> DataFrame:
+    return metric_view(spark, tables_dir, "ip_dependency_flag", schema)
 
 
 def set_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,8 +245,10 @@ def retirement_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_parts_by_root(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Catalog(spark, tables_dir)
-    lines = inventory.current_lines(c.latest(), c.t.inventory_parts.select("inventory_id", "part_num", "is_spare"))
-    return explore.approx_distinct_parts_by_root(c.with_root(lines))
+    # Inventories get their root before they meet the lines, which are then shuffled only once.
+    roots = c.with_root(c.latest()).select("inventory_id", "root_id")
+    lines = inventory.current_lines(roots, c.t.inventory_parts.select("inventory_id", "part_num", "is_spare"))
+    return explore.approx_distinct_parts_by_root(lines)
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,13 +326,13 @@ def repeated_rows_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_rows_audit({n: t.get(n) for n in CATALOG_TABLES + SIDE_TABLES + RAW_TABLES})
 
 
-def data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def data_dictionary(spark: SparkSession, tables_dir: str, schema: str | None = None) -> DataFrame:
     """One row per catalog column, with the comment as stored in the catalog.
 
-    The tables are attached in place as documented external tables of a fresh
+    The tables are attached in place as documented external tables of a
     schema (metadata only), then profiled; comments are read back from the catalog.
     """
-    schema = new_schema(spark, "data_dictionary")
+    schema = schema_for(spark, "data_dictionary", schema)
     tables, stored = {}, {}
     for name in CATALOG_TABLES:
         semantic_layer.attach_table(spark, schema, name, table_path(tables_dir, name),
@@ -372,12 +371,12 @@ def feed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(_merged_lines(spark, tables_dir, new_work_dir(spark, "feed_merge")))
 
 
-def weekly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_refresh(spark: SparkSession, tables_dir: str, schema: str | None = None) -> DataFrame:
     """Merge the feed, republish the three certified views over the merged lines, and return the score view."""
     merged = _merged_lines(spark, tables_dir, new_work_dir(spark, "weekly_refresh"))
-    locations = {n: table_path(tables_dir, n) for n in CATALOG_TABLES}
-    locations["inventory_parts"] = merged
-    schema = new_schema(spark, "weekly_refresh")
+    needed = {n for tables in semantic_layer.METRIC_TABLES.values() for n in tables}
+    locations = {n: table_path(tables_dir, n) for n in sorted(needed)} | {"inventory_parts": merged}
+    schema = schema_for(spark, "weekly_refresh", schema)
     semantic_layer.attach_catalog(spark, schema, locations, LICENSED_ROOT_IDS)
     semantic_layer.publish_metric_views(spark, schema)
     return spark.table(f"`{schema}`.`set_complexity_score`")
@@ -431,31 +430,45 @@ UPLIFT_FACTOR = 1.3
 
 
 class RiskRun:
-    """One training run: feature, label and split tables written under a fresh folder, a fitted
-    pipeline saved beside them, and the scored live sets.
+    """Retirement-risk tables under a fresh folder, a fitted pipeline saved beside them, and scored live sets.
 
-    Writing the inputs once cuts their lineage, so fitting (many passes over
-    the training rows) rereads small tables instead of recomputing metrics.
+    Each table is written when first needed, which cuts its lineage: fitting
+    (many passes over the training rows) rereads small tables instead of
+    recomputing metrics. With `model_path`, a saved pipeline scores and none is fitted.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, with_flag: bool = True, algorithm: str = "logistic"):
+    def __init__(self, spark: SparkSession, tables_dir: str, with_flag: bool = True, algorithm: str = "logistic",
+                 model_path: str | None = None):
         self.spark = spark
         self.c = Catalog(spark, tables_dir)
         self.with_flag = with_flag
         self.algorithm = algorithm
+        self.model_path = model_path
         self.out = new_work_dir(spark, "retirement_risk")
-        t = self.c.t
-        labels = risk.retirement_labels(t.brick_sets, t.set_retirements, LABEL_CUTOFF, LABEL_HORIZON_MONTHS)
-        self.base = self._save(self.c.feature_base(), "feature_base")
-        self.features = self._save(risk.with_age_bin(self.base, AS_OF_YEAR), "set_retirement_features")
-        self.labels = self._save(labels, "retirement_labels")
-        self.split = self._save(risk.stratified_split(self.features, self.labels), "split")
         self._model = None
 
     def _save(self, df: DataFrame, name: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{self.out}/{name}")
         return self.spark.read.parquet(f"{self.out}/{name}")
 
+    @cached_property
+    def base(self) -> DataFrame:
+        return self._save(self.c.feature_base(), "feature_base")
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return self._save(risk.with_age_bin(self.base, AS_OF_YEAR), "set_retirement_features")
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        t = self.c.t
+        labels = risk.retirement_labels(t.brick_sets, t.set_retirements, LABEL_CUTOFF, LABEL_HORIZON_MONTHS)
+        return self._save(labels, "retirement_labels")
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return self._save(risk.stratified_split(self.features, self.labels), "split")
+
     def train_rows(self) -> DataFrame:
         return risk.training_frame(self.features, self.split).where(F.col("split") == "train")
 
@@ -463,10 +476,10 @@ class RiskRun:
         return risk.training_frame(self.features, self.split).where(F.col("split") == "test")
 
     def model(self):
-        """Fit on the train split only, save the pipeline, and load it back for use."""
+        """The saved pipeline, fitted on the train split only unless one was given."""
+        if self._model is None and self.model_path:
+            self._model = PipelineModel.load(self.model_path)
         if self._model is None:
-            from pyspark.ml import PipelineModel
-
             # The optimiser passes over the training rows once per iteration; keep them in memory
             # for the fit only.
             train = self.train_rows().persist()
@@ -533,22 +546,22 @@ def risk_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.feature_importance(run.model(), run.train_rows(), run.with_flag)
 
 
-def retirement_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RiskRun(spark, tables_dir).scored_live()
+def retirement_risk_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    return RiskRun(spark, tables_dir, model_path=model_path).scored_live()
 
 
-def top_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return risk.top_at_risk(RiskRun(spark, tables_dir).scored_live(), 20)
+def top_at_risk(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    return risk.top_at_risk(RiskRun(spark, tables_dir, model_path=model_path).scored_live(), 20)
 
 
-def licensed_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+def licensed_uplift(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Uplift applied to a model trained without the licence flag."""
-    run = RiskRun(spark, tables_dir, with_flag=False)
+    run = RiskRun(spark, tables_dir, with_flag=False, model_path=model_path)
     return risk.licensed_uplift(run.scored_live(), UPLIFT_FACTOR)
 
 
-def retirement_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = RiskRun(spark, tables_dir)
+def retirement_risk_report(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    run = RiskRun(spark, tables_dir, model_path=model_path)
     report = risk.risk_report(run.scored_live(), explore.segment_flags(run.base))
     report.write.mode("overwrite").parquet(f"{run.out}/risk_report")
     return spark.read.parquet(f"{run.out}/risk_report")
@@ -582,8 +595,9 @@ def survival_by_set_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_index_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert all observations into a fresh current-price table and read it back."""
-    store = PriceStore(spark, new_work_dir(spark, "price_index"))
-    store.apply(Tables(spark, tables_dir).set_prices)
+    observations = Tables(spark, tables_dir).set_prices
+    store = PriceStore(spark, new_work_dir(spark, "price_index"), expected=observations)
+    store.apply(observations)
     return store.current()
 
 
@@ -632,10 +646,14 @@ def typed_tables_from_csv(spark: SparkSession, landing_dir: str, compressed: boo
     }
 
 
-def new_schema(spark: SparkSession, job: str) -> str:
-    """A fresh schema for one run, located under the shared folder."""
+def schema_for(spark: SparkSession, job: str, schema: str | None = None) -> str:
+    """The named schema, created if absent; without a name, a fresh one for this run.
+
+    A job that publishes into the same schema again replaces its objects. New
+    schemas are located under the shared folder.
+    """
     root = new_work_dir(spark, job)
-    name = "kitbase_" + root.rsplit("/", 1)[-1][:16]
+    name = schema or "kitbase_" + root.rsplit("/", 1)[-1][:16]
     semantic_layer.create_schema(spark, name, f"{root}/{name}.db")
     return name
 
@@ -647,58 +665,47 @@ def catalog_load_from(spark: SparkSession, typed: dict[str, DataFrame], licensed
     gzip landing files cannot be split (one task per file); `partitions`
     spreads the typed rows before they are written.
     """
-    schema = schema or new_schema(spark, "catalog_load")
+    schema = schema_for(spark, "catalog_load", schema)
     semantic_layer.load_catalog(spark, schema, typed, licensed_ids, partitions)
     return semantic_layer.row_counts(spark, schema)
 
 
-def catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_load_from(spark, typed_tables_from_folder(spark, tables_dir))
+def catalog_load(spark: SparkSession, tables_dir: str, schema: str | None = None) -> DataFrame:
+    return catalog_load_from(spark, typed_tables_from_folder(spark, tables_dir), schema=schema)
 
 
 def publish_semantic_layer(spark: SparkSession, typed: dict[str, DataFrame], licensed_ids=LICENSED_ROOT_IDS,
                            schema: str | None = None) -> str:
     """Load, flag and document the catalog, publish the certified views, and return the schema name."""
-    schema = schema or new_schema(spark, "semantic_layer")
+    schema = schema_for(spark, "semantic_layer", schema)
     semantic_layer.load_catalog(spark, schema, typed, licensed_ids)
     semantic_layer.publish_metric_views(spark, schema)
     return schema
 
 
-def semantic_layer_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    schema = publish_semantic_layer(spark, typed_tables_from_folder(spark, tables_dir))
+def semantic_layer_publish(spark: SparkSession, tables_dir: str, schema: str | None = None) -> DataFrame:
+    schema = publish_semantic_layer(spark, typed_tables_from_folder(spark, tables_dir), schema=schema)
     return semantic_layer.list_objects(spark, schema)
 
 
 def catalog_silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write silver tables and rejects; return per-table bronze, silver and rejected row counts."""
+    """Write the silver tables with their rejects; return per-table bronze, silver and rejected row counts.
+
+    Each table is written once, its rejects in a partition of their own.
+    """
     t = Tables(spark, tables_dir)
     out = new_work_dir(spark, "catalog_silver")
-    staged: list[DataFrame] = []
-
-    def stage(df: DataFrame) -> DataFrame:
-        staged.append(df.persist())
-        return staged[-1]
-
-    try:
-        tables, rejects = silver.bronze_to_silver({n: t.get(n) for n in CATALOG_TABLES}, stage)
-        rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{out}/{name}")
-    finally:
-        for df in staged:
-            df.unpersist()
-
-    def counts(name: str, path: str, column: str) -> DataFrame:
-        return spark.read.parquet(path).agg(F.count(F.lit(1)).alias(column)).select(
-            F.lit(name).alias("table_name"), column)
-
-    report = None
-    for name in CATALOG_TABLES:
-        bronze = t.get(name).agg(F.count(F.lit(1)).alias("bronze_rows")).select(
-            F.lit(name).alias("table_name"), "bronze_rows")
-        row = bronze.join(counts(name, f"{out}/{name}", "silver_rows"), "table_name")
-        report = row if report is None else report.unionByName(row)
-    rejected = spark.read.parquet(f"{out}/rejects").groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rejected_rows"))
-    return report.join(rejected, "table_name", "left").fillna(0, ["rejected_rows"])
+
+    def store(name: str, judged: DataFrame) -> DataFrame:
+        path = f"{out}/{name}"
+        judged.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(path)
+        return spark.read.schema(judged.schema).parquet(path)
+
+    judged = silver.bronze_to_silver({n: t.get(n) for n in CATALOG_TABLES}, store)
+    copies, kept = F.col("copies"), F.col("reason").isNull()
+    counts = [t.get(n).select(F.lit(n).alias("table_name"), F.lit(1).alias("bronze"), F.lit(0).alias("silver"),
+                              F.lit(0).alias("rejected")) for n in CATALOG_TABLES]
+    counts += [df.select(F.lit(n).alias("table_name"), F.lit(0).alias("bronze"), F.when(kept, copies).otherwise(0).alias("silver"),
+                         F.when(kept, 0).otherwise(copies).alias("rejected")) for n, df in judged.items()]
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
+        F.sum("bronze").alias("bronze_rows"), F.sum("silver").alias("silver_rows"), F.sum("rejected").alias("rejected_rows"))

@@ -17,67 +17,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kitbase import documentation
-from kitbase.operators.hierarchy import licensed_root_flag
+from kitbase.operators import definitions
+from kitbase.operators.hierarchy import licensed_root_flag, licensed_themes, theme_walk
 from kitbase.schemas import CATALOG_TABLES, SCHEMAS
 
-# Certified metric views, in Spark SQL over the tables of schema {s}.
-IP_DEPENDENCY_FLAG_VIEW = """
-WITH RECURSIVE edges AS (
-  SELECT DISTINCT id, parent_id, coalesce(is_licensed_root, false) AS flagged FROM {s}.themes WHERE id IS NOT NULL
-),
-walk(id, chain, last_parent, licensed) AS (
-  SELECT id, array(id), parent_id, flagged FROM edges
-  UNION ALL
-  SELECT w.id, concat(w.chain, array(e.id)), e.parent_id, w.licensed OR e.flagged
-  FROM walk w JOIN edges e ON e.id = w.last_parent
-  WHERE NOT array_contains(w.chain, e.id)
-),
-licensed AS (SELECT id, bool_or(licensed) AS is_licensed FROM walk GROUP BY id)
-SELECT b.set_num, b.theme_id, l.is_licensed AS ip_dependent
-FROM {s}.brick_sets b JOIN licensed l ON b.theme_id = l.id
-"""
-
-_LATEST_AND_COUNTS = """
-inv AS (SELECT id, version, set_num FROM {s}.inventories WHERE set_num IS NOT NULL AND version IS NOT NULL),
-top AS (SELECT set_num, max(version) AS top_version FROM inv GROUP BY set_num),
-latest AS (
-  SELECT i.set_num, i.id AS inventory_id FROM inv i
-  JOIN top t ON i.set_num = t.set_num AND i.version = t.top_version
-),
-counts AS (
-  SELECT l.set_num, count(*) AS non_spare_parts, count(DISTINCT p.color_id) AS unique_colors
-  FROM latest l JOIN {s}.inventory_parts p ON p.inventory_id = l.inventory_id AND p.is_spare = false
-  GROUP BY l.set_num
-)"""
-
-SET_COMPLEXITY_SCORE_VIEW = "WITH" + _LATEST_AND_COUNTS + """,
-themed AS (
-  SELECT c.set_num, b.theme_id, c.non_spare_parts, c.unique_colors
-  FROM counts c JOIN {s}.brick_sets b ON b.set_num = c.set_num WHERE b.theme_id IS NOT NULL
-),
-means AS (SELECT theme_id, avg(non_spare_parts) AS m FROM themed GROUP BY theme_id)
-SELECT t.set_num, t.theme_id, t.non_spare_parts, t.unique_colors,
-       round(m.m, 2) AS avg_non_spare_parts_by_theme,
-       round(t.non_spare_parts / m.m * (1 + ln(1 + t.unique_colors)), 4) AS set_complexity_score
-FROM themed t JOIN means m ON t.theme_id = m.theme_id
-"""
+# The catalog tables that each certified view reads.
+METRIC_TABLES = {
+    "ip_dependency_flag": ("brick_sets", "themes"),
+    "set_complexity_score": ("brick_sets", "inventories", "inventory_parts"),
+    "figure_density": ("inventories", "inventory_parts", "inventory_minifigs"),
+}
 
-FIGURE_DENSITY_VIEW = "WITH" + _LATEST_AND_COUNTS + """,
-per_inventory AS (SELECT inventory_id, sum(quantity) AS q FROM {s}.inventory_minifigs GROUP BY inventory_id),
-figures AS (
-  SELECT l.set_num, CAST(coalesce(sum(f.q), 0) AS BIGINT) AS total_figures
-  FROM latest l LEFT JOIN per_inventory f ON f.inventory_id = l.inventory_id GROUP BY l.set_num
-)
-SELECT c.set_num, f.total_figures, c.non_spare_parts,
-       round(f.total_figures / c.non_spare_parts, 6) AS figure_density
-FROM counts c JOIN figures f ON c.set_num = f.set_num
-"""
 
-METRIC_VIEWS = {
-    "ip_dependency_flag": IP_DEPENDENCY_FLAG_VIEW,
-    "set_complexity_score": SET_COMPLEXITY_SCORE_VIEW,
-    "figure_density": FIGURE_DENSITY_VIEW,
-}
+def metric_sql(schema: str, view: str) -> str:
+    """A certified metric over the tables of `schema`."""
+    t = {name: f"`{schema}`.`{name}`" for name in CATALOG_TABLES}
+    if view == "ip_dependency_flag":
+        return definitions.IP_DEPENDENCY_FLAG.format(brick_sets=t["brick_sets"], licensed=licensed_table(schema))
+    latest = definitions.inline(definitions.LATEST_INVENTORY, inventories=t["inventories"])
+    per_colour = definitions.inline(definitions.COLOUR_LINES, latest=latest, inventory_parts=t["inventory_parts"])
+    counts = definitions.inline(definitions.NON_SPARE_COUNTS, colour_lines=per_colour)
+    if view == "set_complexity_score":
+        return definitions.SET_COMPLEXITY_SCORE.format(counts=counts, brick_sets=t["brick_sets"])
+    figures = definitions.inline(definitions.FIGURE_COUNTS, latest=latest, inventory_minifigs=t["inventory_minifigs"])
+    return definitions.FIGURE_DENSITY.format(counts=counts, figures=figures)
 
 
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
@@ -116,43 +79,59 @@ def attach_table(spark: SparkSession, schema: str, name: str, path: str, table_c
                               description=table_comment)
 
 
+def licensed_table(schema: str) -> str:
+    """The resolved licence flags of a schema's themes, kept in a schema beside it.
+
+    A view can't walk a hierarchy of any depth, so the walk runs whenever themes
+    are loaded, and the view reads its result.
+    """
+    return f"`{schema}_resolved`.`licensed_themes`"
+
+
+def write_themes(spark: SparkSession, schema: str, themes: DataFrame, licensed_ids: Iterable[int]) -> None:
+    """Write the flagged themes, and the licence that each theme inherits."""
+    licensed_ids = tuple(licensed_ids)
+    overwrite_table(spark, licensed_root_flag(themes, licensed_ids), f"`{schema}`.`themes`",
+                    documentation.TABLE_COMMENTS["themes"], documentation.COLUMN_COMMENTS["themes"])
+    create_schema(spark, f"{schema}_resolved", spark.catalog.getDatabase(schema).locationUri + "_resolved")
+    resolved = licensed_themes(theme_walk(spark.table(f"`{schema}`.`themes`")), licensed_ids)
+    overwrite_table(spark, resolved, licensed_table(schema), None, {})
+
+
 def attach_catalog(spark: SparkSession, schema: str, paths: Mapping[str, str], licensed_ids: Iterable[int]) -> None:
-    """Documented tables for the metric views: stored tables attached in place, themes flagged and written.
+    """Documented tables for the metric views: the tables of `paths` attached in place, themes flagged and written.
 
     Only the theme dimension is rewritten (it gains `is_licensed_root`); fact
     tables stay where they are.
     """
-    for name in CATALOG_TABLES:
+    for name, path in paths.items():
         if name == "themes":
-            flagged = licensed_root_flag(spark.read.parquet(paths[name]), licensed_ids)
-            overwrite_table(spark, flagged, f"`{schema}`.`themes`", documentation.TABLE_COMMENTS[name],
-                            documentation.COLUMN_COMMENTS[name])
+            write_themes(spark, schema, spark.read.parquet(path), licensed_ids)
         else:
-            attach_table(spark, schema, name, paths[name], documentation.TABLE_COMMENTS[name],
+            attach_table(spark, schema, name, path, documentation.TABLE_COMMENTS[name],
                          documentation.COLUMN_COMMENTS[name])
 
 
-def publish_metric(spark: SparkSession, schema: str, name: str, sql: str, comment: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` COMMENT :c AS {sql.format(s=f'`{schema}`')}",
-              args={"c": comment})
+def publish_metric(spark: SparkSession, schema: str, view: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{view}` COMMENT :c AS {metric_sql(schema, view)}",
+              args={"c": documentation.VIEW_COMMENTS[view]})
 
 
 def load_catalog(spark: SparkSession, schema: str, typed: Mapping[str, DataFrame], licensed_ids: Iterable[int],
                  partitions: int | None = None) -> None:
     """Overwrite the eight catalog tables from typed DataFrames; themes gain `is_licensed_root` first."""
     for name in CATALOG_TABLES:
-        df = typed[name]
+        df = typed[name].repartition(partitions) if partitions else typed[name]
         if name == "themes":
-            df = licensed_root_flag(df, licensed_ids)
-        if partitions:
-            df = df.repartition(partitions)
-        overwrite_table(spark, df, f"`{schema}`.`{name}`", documentation.TABLE_COMMENTS[name],
-                        documentation.COLUMN_COMMENTS[name])
+            write_themes(spark, schema, df, licensed_ids)
+        else:
+            overwrite_table(spark, df, f"`{schema}`.`{name}`", documentation.TABLE_COMMENTS[name],
+                            documentation.COLUMN_COMMENTS[name])
 
 
 def publish_metric_views(spark: SparkSession, schema: str) -> None:
-    for name, sql in METRIC_VIEWS.items():
-        publish_metric(spark, schema, name, sql, documentation.VIEW_COMMENTS[name])
+    for view in METRIC_TABLES:
+        publish_metric(spark, schema, view)
 
 
 def row_counts(spark: SparkSession, schema: str, tables: Iterable[str] = CATALOG_TABLES) -> DataFrame:

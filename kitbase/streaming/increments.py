@@ -1,7 +1,7 @@
 """Structured Streaming runners: read landed files as increments and keep tables current.
 
-Sources are Parquet folders (or single files) read with a fixed schema and
-`maxFilesPerTrigger`, so each micro-batch is a bounded increment. Progress is
+Sources are Parquet folders (or single files) read with a fixed schema. Each
+micro-batch is bounded by the size of its files, so many small files go together. Progress is
 checkpointed under the given checkpoint folder; a stopped job restarted with
 the same checkpoint resumes at the first uncommitted increment, and a replayed
 increment is absorbed by the idempotent stores.
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +34,14 @@ def source_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_increments(spark: SparkSession, path: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_glob(path))
-    )
+# Files of about this size in all make a micro-batch.
+BATCH_BYTES = 16 << 30
+
+
+def read_increments(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
+    """New files as micro-batches of `BATCH_BYTES`, or of `max_files` files when given."""
+    bound = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(SCHEMAS[table]).option(*bound).parquet(source_glob(path))
 
 
 def _run(writer, available_now: bool, max_batches: int | None):
@@ -63,10 +64,10 @@ def _run(writer, available_now: bool, max_batches: int | None):
 
 
 def price_stream_upsert(spark: SparkSession, source: str, store_root: str, checkpoint: str,
-                        max_files_per_trigger: int = 1, max_batches: int | None = None) -> PriceStore:
+                        max_files: int | None = None, max_batches: int | None = None) -> PriceStore:
     """Upsert every increment of price observations into the current-price table."""
-    store = PriceStore(spark, store_root)
-    stream = read_increments(spark, source, "set_prices", max_files_per_trigger)
+    store = PriceStore(spark, store_root, expected=spark.read.schema(SCHEMAS["set_prices"]).parquet(source_glob(source)))
+    stream = read_increments(spark, source, "set_prices", max_files)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, _batch_id: store.apply(batch)))
     _run(writer, max_batches is None, max_batches)
@@ -74,18 +75,12 @@ def price_stream_upsert(spark: SparkSession, source: str, store_root: str, check
 
 
 def feed_stream_merge(spark: SparkSession, source: str, inventory_parts: DataFrame, store_root: str,
-                      checkpoint: str, max_files_per_trigger: int = 1, max_batches: int | None = None) -> FeedStore:
+                      checkpoint: str, max_files: int | None = None, max_batches: int | None = None) -> FeedStore:
     """Apply every increment of the supplier feed to inventory_parts, in arrival order."""
-    store = FeedStore(spark, store_root)
-    try:
-        ready = spark.read.schema("id long").parquet(store.ready_path).count() > 0
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        ready = False
-    if not ready:
+    store = FeedStore(spark, store_root, expected=inventory_parts)
+    if not store.is_ready():
         store.initialise(inventory_parts)
-    stream = read_increments(spark, source, "inventory_feed", max_files_per_trigger)
+    stream = read_increments(spark, source, "inventory_feed", max_files)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, batch_id: store.apply(batch, batch_id)))
     _run(writer, max_batches is None, max_batches)
@@ -93,7 +88,7 @@ def feed_stream_merge(spark: SparkSession, source: str, inventory_parts: DataFra
 
 
 def recording_stream_redact(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                            max_files_per_trigger: int = 1, max_batches: int | None = None) -> str:
+                            max_files: int | None = None, max_batches: int | None = None) -> str:
     """Append redacted events, each event_id once, to a Parquet table at `out_path`.
 
     De-duplication keeps every event_id seen in the streaming state (no
@@ -101,7 +96,7 @@ def recording_stream_redact(spark: SparkSession, source: str, out_path: str, che
     micro-batch through its own log, so readers of `out_path` see every event
     once even after a restart.
     """
-    stream = read_increments(spark, source, "recording_events", max_files_per_trigger)
+    stream = read_increments(spark, source, "recording_events", max_files)
     redacted = stream.dropDuplicates(["event_id"]).select(
         *[redact_payload(F.col(c)).alias(c) if c == "payload" else c for c in EVENT_COLUMNS]
     )

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from kitbase.operators import feed, prices
 
-# Buckets of a store; size it so that one bucket of the stored truth is a few hundred MB.
-DEFAULT_BUCKETS = 16
+# A new store gets a bucket for this many expected rows (some tens of MB), and at least the minimum.
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 16
 
 
 def bucket_of(key: str, buckets: int) -> F.Column:
@@ -42,10 +43,20 @@ class _BucketedStore:
     key: str
     truth_columns: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, expected: DataFrame | None = None,
+                 rows_per_bucket: int = ROWS_PER_BUCKET):
+        """Opens the store at `root`, or creates it for about as many rows as `expected` has.
+
+        The number of buckets is settled at creation and kept in the store.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        layout = self._read(f"{self.root}/layout", "buckets int").first()
+        if layout is None:
+            rows = expected.count() if expected is not None else 0
+            layout = (max(MIN_BUCKETS, -(-rows // rows_per_bucket)),)
+            spark.createDataFrame([layout], "buckets int").write.mode("overwrite").parquet(f"{self.root}/layout")
+        self.buckets = layout[0]
 
     @property
     def truth_path(self) -> str:
@@ -88,21 +99,15 @@ class PriceStore(_BucketedStore):
                       "n_observations bigint, bucket int")
 
     def apply(self, increment: DataFrame) -> None:
+        touched = self._touched(increment.select(bucket_of(self.key, self.buckets).alias("bucket")))
+        if not touched:
+            return
         inc = prices.distinct_observations(increment).withColumn("bucket", bucket_of(self.key, self.buckets))
-        inc = inc.persist()
-        try:
-            touched = self._touched(inc)
-            if not touched:
-                return
-            seen = self._read(self.truth_path, self.TRUTH_SCHEMA).where(F.col("bucket").isin(touched))
-            fresh = _null_safe_anti(inc, seen, self.truth_columns)
-            self._write_partitions(fresh, self.truth_path, "append")
-            stored = self._read(self.truth_path, self.TRUTH_SCHEMA).where(F.col("bucket").isin(touched))
-            current = prices.summarize_observations(stored.drop("bucket")).withColumn(
-                "bucket", bucket_of(self.key, self.buckets))
-            self._write_partitions(current, self.current_path, "overwrite")
-        finally:
-            inc.unpersist()
+        seen = self._read(self.truth_path, self.TRUTH_SCHEMA).where(F.col("bucket").isin(touched))
+        self._write_partitions(_null_safe_anti(inc, seen, self.truth_columns), self.truth_path, "append")
+        stored = self._read(self.truth_path, self.TRUTH_SCHEMA).where(F.col("bucket").isin(touched))
+        current = prices.price_index(stored).withColumn("bucket", bucket_of(self.key, self.buckets))
+        self._write_partitions(current, self.current_path, "overwrite")
 
     def current(self) -> DataFrame:
         return self._read(self.current_path, self.CURRENT_SCHEMA).select(*prices.PRICE_COLUMNS)
@@ -135,6 +140,9 @@ class FeedStore(_BucketedStore):
     def rejected_path(self) -> str:
         return f"{self.root}/rejected"
 
+    def is_ready(self) -> bool:
+        return self._read(self.ready_path, "id long").first() is not None
+
     def initialise(self, inventory_parts: DataFrame) -> None:
         """Copy the pre-feed lines into the bucketed base and current tables (once per store)."""
         lines = inventory_parts.select(*feed.LINE_COLUMNS).withColumn("bucket", bucket_of(self.key, self.buckets))
@@ -143,27 +151,22 @@ class FeedStore(_BucketedStore):
         self.spark.range(1).write.mode("overwrite").parquet(self.ready_path)
 
     def apply(self, increment: DataFrame, increment_id: int) -> None:
-        raw = increment.select(*feed.FEED_COLUMNS).persist()
-        try:
-            validated = feed.validate_feed(raw, keep=())
-            # Quarantine: rejects of this increment replace any earlier attempt at the same increment.
-            (validated.where(F.col("reject_reason").isNotNull()).withColumn("increment", F.lit(increment_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("increment").parquet(self.rejected_path))
-            valid_raw = self._valid_raw(raw)
-            touched = self._touched(valid_raw)
-            if not touched:
-                return
-            seen = self._read(self.truth_path, self.TRUTH_SCHEMA).where(F.col("bucket").isin(touched))
-            fresh = _null_safe_anti(valid_raw, seen, self.truth_columns)
-            self._write_partitions(fresh, self.truth_path, "append")
-            stored = self._read(self.truth_path, self.TRUTH_SCHEMA).where(F.col("bucket").isin(touched))
-            base = self._read(self.base_path, self.LINES_SCHEMA).where(F.col("bucket").isin(touched))
-            merged = feed.merge_feed(base.drop("bucket"), feed.valid_feed_lines(stored.drop("bucket")))
-            self._write_partitions(
-                merged.withColumn("bucket", bucket_of(self.key, self.buckets)), self.current_path, "overwrite")
-        finally:
-            raw.unpersist()
+        raw = increment.select(*feed.FEED_COLUMNS)
+        # Quarantine: rejects of this increment replace any earlier attempt at the same increment.
+        (feed.validate_feed(raw).where(F.col("reject_reason").isNotNull()).withColumn("increment", F.lit(increment_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("increment").parquet(self.rejected_path))
+        valid_raw = self._valid_raw(raw)
+        touched = self._touched(valid_raw)
+        if not touched:
+            return
+        seen = self._read(self.truth_path, self.TRUTH_SCHEMA).where(F.col("bucket").isin(touched))
+        self._write_partitions(_null_safe_anti(valid_raw, seen, self.truth_columns), self.truth_path, "append")
+        stored = self._read(self.truth_path, self.TRUTH_SCHEMA).where(F.col("bucket").isin(touched))
+        base = self._read(self.base_path, self.LINES_SCHEMA).where(F.col("bucket").isin(touched))
+        merged = feed.merge_feed(base.drop("bucket"), feed.valid_feed_lines(stored.drop("bucket")))
+        self._write_partitions(
+            merged.withColumn("bucket", bucket_of(self.key, self.buckets)), self.current_path, "overwrite")
 
     def _valid_raw(self, raw: DataFrame) -> DataFrame:
         """Distinct raw rows that pass validation, bucketed by their typed inventory id.

@@ -11,7 +11,7 @@ import pytest
 from kitbase import documentation
 from pyspark.sql import functions as F
 
-from kitbase.operators import hierarchy, quality
+from kitbase.operators import hierarchy, quality, silver
 from kitbase.plans import jobs, semantic_layer
 from kitbase.schemas import CATALOG_TABLES, SCHEMAS
 from kitbase.sources import landing
@@ -137,16 +137,38 @@ def test_data_dictionary_lists_every_column(spark, data_root):
     assert out.where("comment IS NULL").count() == 0
 
 
-def test_silver_layer_rejects_are_explained(spark, data_root):
+def test_silver_layer_adds_up(spark, data_root):
     out = {r.table_name: r for r in jobs.catalog_silver_clean(spark, f"{data_root}/odd").collect()}
     assert set(out) == set(CATALOG_TABLES)
-    for r in out.values():
-        assert r.silver_rows <= r.bronze_rows
-        if r.silver_rows < r.bronze_rows:
-            assert r.rejected_rows > 0
+    assert all(r.bronze_rows == r.silver_rows + r.rejected_rows for r in out.values())
     assert out["inventory_parts"].rejected_rows > 0
 
 
+def test_silver_keeps_repeated_lines_and_gives_one_reason_per_row(spark):
+    raw = {n: spark.createDataFrame([], SCHEMAS[n]) for n in CATALOG_TABLES}
+    raw["brick_sets"] = spark.createDataFrame([("A", "a", 2020, 1, 1)] * 3, SCHEMAS["brick_sets"])
+    raw["inventories"] = spark.createDataFrame([(1, 1, "A"), (2, 1, "B"), (2, 1, "B"), (None, 1, "B")], SCHEMAS["inventories"])
+    raw["inventory_parts"] = spark.createDataFrame([(1, "p", 1, 1, False)] * 2 + [(2, "p", 1, 1, False)] * 3,
+                                                   SCHEMAS["inventory_parts"])
+    judged = silver.bronze_to_silver(raw)
+    got = {n: sorted((r.reason or "", r.copies) for r in judged[n].collect())
+           for n in ("brick_sets", "inventories", "inventory_parts")}
+    assert got == {
+        "brick_sets": [("", 1), ("repeated_row", 2)],
+        "inventories": [("", 1), ("null_key", 1), ("orphan_set_num", 1), ("repeated_row", 1)],
+        "inventory_parts": [("", 1), ("", 1)] + [("orphan_inventory_id", 1)] * 3,
+    }
+
+
+def test_publishing_again_replaces_the_schema(spark, data_root):
+    typed = jobs.typed_tables_from_folder(spark, f"{data_root}/sf0.001")
+    # Without themes no set can be flagged, so nothing of the first load may be left.
+    for themes, flagged in ((typed["themes"], True), (typed["themes"].limit(0), False)):
+        assert jobs.publish_semantic_layer(spark, typed | {"themes": themes}, schema="kitbase_named") == "kitbase_named"
+        assert semantic_layer.list_objects(spark, "kitbase_named").count() == 11
+        assert (spark.table("kitbase_named.ip_dependency_flag").count() > 0) == flagged
+
+
 def test_licensed_root_flag_is_never_null(spark, data_root):
     flagged = hierarchy.licensed_root_flag(read_table(spark, f"{data_root}/odd", "themes"), jobs.LICENSED_ROOT_IDS)
     assert flagged.where("is_licensed_root IS NULL").count() == 0
@@ -154,16 +176,14 @@ def test_licensed_root_flag_is_never_null(spark, data_root):
 
 
 def test_silver_layer_types_text_and_rejects_bad_values(spark):
-    from kitbase.operators import silver
-
     text = "set_num string, name string, year string, theme_id string, num_parts string"
     raw = {n: spark.createDataFrame([], SCHEMAS[n]) for n in CATALOG_TABLES}
     raw["brick_sets"] = spark.createDataFrame(
         [("1-1", "a", " 2020 ", "3", "10"), ("2-1", "b", "x", "3", "1.5"), ("3-1", "c", "2021", "", None),
          ("1-1", "a", " 2020 ", "3", "10"), ("4-1", "d", "2019", "3", "5"), ("4-1", "e", "2019", "3", "5")], text)
-    tables, rejects = silver.bronze_to_silver(raw)
-    got = sorted(tuple(r) for r in tables["brick_sets"].collect())
+    judged = silver.bronze_to_silver(raw)["brick_sets"]
+    got = sorted(tuple(r) for r in silver.silver_rows(judged).collect())
     assert got == [("1-1", "a", 2020, 3, 10), ("3-1", "c", 2021, None, None), ("4-1", "e", 2019, 3, 5)]
-    reasons = sorted((r.table_name, r.reason) for r in rejects.collect())
-    assert reasons == [("brick_sets", "bad_value:year,num_parts"), ("brick_sets", "duplicate_key"),
-                       ("brick_sets", "repeated_row:1")]
+    rejects = {r.reason: r for r in judged.where("reason IS NOT NULL").collect()}
+    assert set(rejects) == {"bad_value:year,num_parts", "duplicate_key", "repeated_row"}
+    assert '"num_parts":"1.5"' in rejects["bad_value:year,num_parts"].raw

@@ -5,19 +5,31 @@ from __future__ import annotations
 import pytest
 
 from kitbase.operators import hierarchy, inventory, metrics
+from kitbase.plans import jobs
 from tests import fixtures
 
 
+# The tables that each job needs; it must run with only these present.
+JOB_TABLES = {
+    "latest_inventory": ("inventories",),
+    "non_spare_counts": ("inventories", "inventory_parts"),
+    "ip_dependency_flag": ("brick_sets", "themes"),
+    "set_complexity_score": ("brick_sets", "inventories", "inventory_parts"),
+    "figure_density": ("inventories", "inventory_parts", "inventory_minifigs"),
+    "set_profile": ("brick_sets", "themes", "inventories", "inventory_parts", "inventory_minifigs"),
+}
+
+
 @pytest.fixture(scope="module")
-def cat(spark):
-    f = fixtures.frames(spark)
-    latest = inventory.latest_inventory(f["inventories"])
-    counts = inventory.non_spare_counts(latest, f["inventory_parts"])
-    walk = hierarchy.theme_walk(f["themes"])
-    flags = metrics.ip_dependency_flag(f["brick_sets"], hierarchy.licensed_themes(walk, fixtures.LICENSED))
-    scores = metrics.set_complexity_score(counts, f["brick_sets"])
-    density = metrics.figure_density(counts, inventory.figure_counts(latest, f["inventory_minifigs"]))
-    return dict(f, latest=latest, counts=counts, flags=flags, scores=scores, density=density, walk=walk)
+def cat(spark, tmp_path_factory):
+    frames = fixtures.frames(spark)
+    out = {}
+    for job, tables in JOB_TABLES.items():
+        folder = str(tmp_path_factory.mktemp(job))
+        for name in tables:
+            frames[name].write.parquet(f"{folder}/{name}.parquet")
+        out[job] = getattr(jobs, job)(spark, folder)
+    return out
 
 
 def as_dict(df, key, *cols):
@@ -25,22 +37,22 @@ def as_dict(df, key, *cols):
 
 
 def test_latest_inventory_keeps_ties_and_drops_old_versions(cat):
-    got = sorted((r.set_num, r.inventory_id) for r in cat["latest"].collect())
+    got = sorted((r.set_num, r.inventory_id) for r in cat["latest_inventory"].collect())
     assert got == [("A", 11), ("B", 20), ("C", 30), ("C", 31), ("D", 40), ("F", 60), ("G", 70), ("Z", 80)]
 
 
 def test_non_spare_counts_count_lines_not_quantities(cat):
-    got = as_dict(cat["counts"], "set_num", "non_spare_parts", "unique_colors")
+    got = as_dict(cat["non_spare_counts"], "set_num", "non_spare_parts", "unique_colors")
     assert got == {"A": (3, 2), "B": (1, 1), "C": (2, 1), "F": (1, 0), "G": (1, 1), "Z": (1, 1)}
 
 
 def test_ip_dependency_flag(cat):
-    got = as_dict(cat["flags"], "set_num", "ip_dependent")
+    got = as_dict(cat["ip_dependency_flag"], "set_num", "ip_dependent")
     assert got == {"A": (True,), "B": (True,), "C": (False,), "D": (True,), "E": (False,)}
 
 
 def test_set_complexity_score(cat):
-    got = as_dict(cat["scores"], "set_num", "non_spare_parts", "unique_colors", "avg_non_spare_parts_by_theme",
+    got = as_dict(cat["set_complexity_score"], "set_num", "non_spare_parts", "unique_colors", "avg_non_spare_parts_by_theme",
                   "set_complexity_score")
     assert got == {
         "A": (3, 2, 2.0, 3.1479),
@@ -51,13 +63,12 @@ def test_set_complexity_score(cat):
 
 
 def test_figure_density_includes_orphan_inventories(cat):
-    got = as_dict(cat["density"], "set_num", "total_figures", "figure_density")
+    got = as_dict(cat["figure_density"], "set_num", "total_figures", "figure_density")
     assert got == {"A": (2, 0.666667), "B": (0, 0.0), "C": (0, 0.0), "F": (0, 0.0), "G": (0, 0.0), "Z": (1, 1.0)}
 
 
 def test_set_profile_holds_sets_with_all_three_metrics(cat):
-    profile = metrics.set_profile(cat["brick_sets"], cat["flags"], cat["scores"], cat["density"])
-    assert sorted(r.set_num for r in profile.collect()) == ["A", "B", "C"]
+    assert sorted(r.set_num for r in cat["set_profile"].collect()) == ["A", "B", "C"]
 
 
 def test_adding_spares_and_superseded_inventories_changes_nothing(spark, cat):
@@ -66,15 +77,16 @@ def test_adding_spares_and_superseded_inventories_changes_nothing(spark, cat):
     extra_inv = spark.createDataFrame([(12, 1, "A"), (13, 0, "B")], SCHEMAS["inventories"])
     extra_lines = spark.createDataFrame(
         [(12, "p9", 9, 1, False), (11, "p8", 8, 1, True), (13, "p7", 7, 2, False)], SCHEMAS["inventory_parts"])
-    latest = inventory.latest_inventory(cat["inventories"].unionByName(extra_inv))
-    counts = inventory.non_spare_counts(latest, cat["inventory_parts"].unionByName(extra_lines))
-    assert sorted(counts.collect()) == sorted(cat["counts"].collect())
+    f = fixtures.frames(spark)
+    latest = inventory.latest_inventory(f["inventories"].unionByName(extra_inv))
+    counts = inventory.non_spare_counts(inventory.colour_lines(latest, f["inventory_parts"].unionByName(extra_lines)))
+    assert sorted(counts.collect()) == sorted(cat["non_spare_counts"].collect())
 
 
 def test_ratio_to_theme_mean_averages_one_within_a_theme(cat):
     from pyspark.sql import functions as F
 
-    scores = cat["scores"]
+    scores = cat["set_complexity_score"]
     ratios = scores.groupBy("theme_id").agg(F.avg(F.col("non_spare_parts") / F.col("avg_non_spare_parts_by_theme")))
     for row in ratios.collect():
         assert row[1] == pytest.approx(1.0)

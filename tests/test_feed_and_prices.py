@@ -70,7 +70,7 @@ def test_price_merge_is_order_free_and_ignores_repeats(spark, data_root, scratch
     obs = read_table(spark, f"{data_root}/sf0.001", "set_prices")
     full = sorted(tuple(r) for r in prices.price_index(obs).collect())
     parts = obs.withColumn("k", F.pmod(F.xxhash64("set_num", "observed_on", "original_rrp"), F.lit(3)))
-    store = PriceStore(spark, f"{scratch}/store", buckets=4)
+    store = PriceStore(spark, f"{scratch}/store")
     for k in (2, 0, 1, 0):
         store.apply(parts.where(F.col("k") == k).drop("k"))
     assert sorted(tuple(r) for r in store.current().collect()) == full
@@ -81,6 +81,4 @@ def test_older_observation_never_replaces_newer(spark):
     schema = SCHEMAS["set_prices"]
     newer = spark.createDataFrame([("S", d(2024, 5, 1), 10.0, 20.0), ("S", d(2024, 5, 1), None, 25.0)], schema)
     older = spark.createDataFrame([("S", d(2023, 1, 1), 99.0, 99.0)], schema)
-    a = prices.merge_prices(prices.price_index(newer), prices.price_index(older)).collect()[0]
-    b = prices.price_index(newer.unionByName(older)).collect()[0]
-    assert tuple(a) == tuple(b) == ("S", d(2024, 5, 1), 10.0, 25.0, 3)
+    assert tuple(prices.price_index(newer.unionByName(older)).first()) == ("S", d(2024, 5, 1), 10.0, 25.0, 3)

@@ -22,7 +22,7 @@ def tables(spark, data_root):
 
 def test_score_plan_pushes_the_spare_filter_and_prunes_columns(tables):
     latest = inventory.latest_inventory(tables.inventories)
-    counts = inventory.non_spare_counts(latest, tables.inventory_parts)
+    counts = inventory.non_spare_counts(inventory.colour_lines(latest, tables.inventory_parts))
     plan = plan_text(metrics.set_complexity_score(counts, tables.brick_sets))
     assert "EqualTo(is_spare,true)" in plan or "EqualTo(is_spare,false)" in plan
     assert "ReadSchema: struct<inventory_id:bigint,color_id:bigint,is_spare:boolean>" in plan
@@ -31,13 +31,6 @@ def test_score_plan_pushes_the_spare_filter_and_prunes_columns(tables):
         assert op not in plan
 
 
-def test_line_rollup_scans_the_lines_once(tables):
-    rollup = inventory.set_line_rollup(inventory.latest_inventory(tables.inventories), tables.inventory_parts,
-                                       tables.colors)
-    plan = plan_text(rollup)
-    assert plan.count("inventory_parts.parquet") == 1
-
-
 @pytest.mark.parametrize("job", ["set_segments", "collector_share_by_root", "frequent_parts", "key_violations",
                                  "recording_session_summary", "event_bookmarks", "feed_batch_report",
                                  "licensed_vs_original", "redact_events"])

@@ -58,6 +58,8 @@ def test_evaluation_counts_add_up(run):
 
 def test_auc_matches_pairwise_definition(spark):
     rows = [(0.1, 0, True), (0.4, 1, True), (0.35, 0, False), (0.8, 1, False), (0.4, 0, True), (0.9, 1, True)]
+    # Risks much closer than any fixed step still differ.
+    rows += [(0.3 + i * 1e-12, i % 3 % 2, True) for i in range(400)]
     df = spark.createDataFrame(rows, "risk double, label int, ip_dependent boolean")
     got = {r.stratum: r.auc for r in risk.auc_by_stratum(df).collect()}
     pos = [s for s, lab, _ in rows if lab == 1]
@@ -80,6 +82,13 @@ def test_scoring_uplift_top_and_report(spark, run):
     assert levels[3].n_sets == scored.join(run.c.segments().select("set_num"), "set_num").count()
 
 
+def test_a_saved_model_scores_without_a_fit(spark, data_root, run, monkeypatch):
+    run.model()
+    monkeypatch.setattr(risk, "risk_pipeline", None)
+    again = jobs.retirement_risk_scoring(spark, f"{data_root}/sf0.01", model_path=f"{run.out}/model")
+    assert sorted(again.collect()) == sorted(run.scored_live().collect())
+
+
 def test_kaplan_meier_matches_hand_computation(spark):
     times = spark.createDataFrame(
         [("a", 3, True), ("a", 3, True), ("a", 5, False), ("a", 7, True), ("a", 9, False), ("b", 1, True)],

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from kitbase.operators import events, feed, prices
+from kitbase.schemas import SCHEMAS
 from kitbase.sources.tables import read_table, table_path
 from kitbase.streaming import increments
+from kitbase.streaming.stores import FeedStore, PriceStore
 
 
 def land_in_increments(tables_dir: str, table: str, folder: str, pieces: int) -> str:
@@ -36,7 +39,7 @@ def tables_dir(data_root):
 def test_price_stream_survives_restart(spark, tables_dir, scratch):
     src = land_in_increments(tables_dir, "set_prices", f"{scratch}/landing", 5)
     ck, store_root = f"{scratch}/ck", f"{scratch}/store"
-    increments.price_stream_upsert(spark, src, store_root, ck, max_batches=2)
+    increments.price_stream_upsert(spark, src, store_root, ck, max_files=1, max_batches=2)
     store = increments.price_stream_upsert(spark, src, store_root, ck)
     want = prices.price_index(read_table(spark, tables_dir, "set_prices"))
     assert multiset(store.current()) == multiset(want)
@@ -46,7 +49,7 @@ def test_feed_stream_survives_restart_and_equals_batch_merge(spark, tables_dir,
     src = land_in_increments(tables_dir, "inventory_feed", f"{scratch}/landing", 6)
     base = read_table(spark, tables_dir, "inventory_parts")
     ck, store_root = f"{scratch}/ck", f"{scratch}/store"
-    increments.feed_stream_merge(spark, src, base, store_root, ck, max_batches=3)
+    increments.feed_stream_merge(spark, src, base, store_root, ck, max_files=1, max_batches=3)
     store = increments.feed_stream_merge(spark, src, base, store_root, ck)
     raw = read_table(spark, tables_dir, "inventory_feed")
     want = feed.merge_feed(base, feed.valid_feed_lines(raw))
@@ -54,10 +57,54 @@ def test_feed_stream_survives_restart_and_equals_batch_merge(spark, tables_dir,
     assert store.rejected().count() == feed.validate_feed(raw).where("reject_reason IS NOT NULL").count()
 
 
+@pytest.mark.parametrize("stopped_at", range(4))
+def test_feed_stream_stopped_at_any_write(spark, tables_dir, scratch, monkeypatch, stopped_at):
+    """Writes in order: base, current, stored feed rows, rebuilt lines. The stop comes before one of them is done."""
+    # Made-up feed that touches a few inventories only.
+    ids = [r[0] for r in read_table(spark, tables_dir, "inventory_parts").select("inventory_id").distinct().limit(3).collect()]
+    rows = [(1, None, n, str(i), "3001", "1", "2", "f") for n, i in enumerate(ids)]
+    spark.createDataFrame(rows, SCHEMAS["inventory_feed"]).write.parquet(f"{scratch}/landing")
+    base = read_table(spark, tables_dir, "inventory_parts")
+    write, done = FeedStore._write_partitions, []
+
+    def stop_in_between(self, df, path, mode):
+        if len(done) == stopped_at:
+            if stopped_at < 2:
+                os.makedirs(f"{path}/_temporary")
+            raise RuntimeError("stopped")
+        write(self, df, path, mode)
+        done.append(path)
+
+    args = (spark, f"{scratch}/landing", base, f"{scratch}/store", f"{scratch}/ck")
+    monkeypatch.setattr(FeedStore, "_write_partitions", stop_in_between)
+    with pytest.raises(Exception, match="stopped"):
+        increments.feed_stream_merge(*args)
+    monkeypatch.undo()
+    store = increments.feed_stream_merge(*args)
+    want = feed.merge_feed(base, feed.valid_feed_lines(spark.read.parquet(f"{scratch}/landing")))
+    assert multiset(store.current()) == multiset(want)
+
+
+def test_small_files_share_a_batch_and_small_increments_touch_few_buckets(spark, tables_dir, scratch):
+    src = land_in_increments(tables_dir, "set_prices", f"{scratch}/landing", 100)
+    store = increments.price_stream_upsert(spark, src, f"{scratch}/store", f"{scratch}/ck")
+    assert len([f for f in os.listdir(f"{scratch}/ck/commits") if f.isdigit()]) <= 2
+
+    observations = read_table(spark, tables_dir, "set_prices")
+    fine = PriceStore(spark, f"{scratch}/fine", expected=observations, rows_per_bucket=5)
+    assert fine.buckets > 50 and PriceStore(spark, f"{scratch}/fine").buckets == fine.buckets
+    fine.apply(observations)
+    files = {str(p): p.stat().st_mtime_ns for p in Path(fine.current_path).rglob("*.parquet")}
+    fine.apply(observations.limit(2))
+    later = {str(p): p.stat().st_mtime_ns for p in Path(fine.current_path).rglob("*.parquet")}
+    assert len(set(files.items()) - set(later.items())) <= 4
+    assert multiset(fine.current()) == multiset(store.current())
+
+
 def test_recording_stream_writes_each_event_once(spark, tables_dir, scratch):
     src = land_in_increments(tables_dir, "recording_events", f"{scratch}/landing", 4)
     ck, out = f"{scratch}/ck", f"{scratch}/out"
-    increments.recording_stream_redact(spark, src, out, ck, max_batches=1)
+    increments.recording_stream_redact(spark, src, out, ck, max_files=1, max_batches=1)
     increments.recording_stream_redact(spark, src, out, ck)
     got = spark.read.parquet(out)
     want = events.redact_events(read_table(spark, tables_dir, "recording_events")).dropDuplicates()
