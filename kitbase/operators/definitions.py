@@ -18,9 +18,9 @@ JOIN (
 ) t ON i.set_num = t.set_num AND i.version = t.top_version
 """
 
-# Non-spare lines per set and colour. A NULL spare flag isn't false, so such lines don't count.
+# Non-spare lines and their pieces per set and colour. A NULL spare flag isn't false, so such lines don't count.
 COLOUR_LINES = """
-SELECT l.set_num, p.color_id, count(*) AS n
+SELECT l.set_num, p.color_id, count(*) AS n, sum(p.quantity) AS pieces
 FROM {inventory_parts} p JOIN {latest} l ON p.inventory_id = l.inventory_id
 WHERE p.is_spare = false GROUP BY l.set_num, p.color_id
 """

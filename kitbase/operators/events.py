@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitbase.functions.redaction import redact_payload
@@ -111,3 +111,31 @@ def recording_session_summary(events: DataFrame) -> DataFrame:
         F.timestamp_diff("MILLISECOND", F.col("first_ts"), F.col("last_ts")).alias("duration_ms"),
         "n_inputs", "n_snapshots",
     )
+
+
+def speed_up_waits(events: DataFrame, wait_seconds: int = 10, speed: int = 10) -> DataFrame:
+    """Divide every gap of more than `wait_seconds` between a session's events by `speed`.
+
+    Gaps are summed within each hour of a session first, then over its hours, so
+    that the events of a long session are spread among tasks. Events without a
+    time keep none.
+    """
+    epoch = ntz(dt.datetime(1970, 1, 1))
+    gap = F.col("us") - F.col("previous")
+    played = F.coalesce(F.when(gap > wait_seconds * 1_000_000, F.floor(gap / speed)).otherwise(gap), F.lit(0))
+    times = events.where(F.col("ts").isNotNull()).select("session_id", "ts").distinct()
+    times = times.withColumn("us", F.timestamp_diff("MICROSECOND", epoch, F.col("ts"))).withColumn(
+        "hour", F.floor(F.col("us") / 3_600_000_000))
+    in_hour = Window.partitionBy("session_id", "hour").orderBy("us")
+    inside = times.withColumn("previous", F.lag("us").over(in_hour)).withColumn("played", F.sum(played).over(in_hour))
+
+    by_hour = Window.partitionBy("session_id").orderBy("hour")
+    hours = inside.groupBy("session_id", "hour").agg(
+        F.min("us").alias("us"), F.max("us").alias("last"), F.max("played").alias("length"))
+    hours = hours.withColumn("previous", F.lag("last").over(by_hour)).select(
+        F.col("session_id").alias("s"), F.col("hour").alias("h"),
+        (F.first("us").over(by_hour) + F.sum(played + F.col("length")).over(by_hour) - F.col("length")).alias("start"))
+    moved = inside.join(hours, F.col("session_id").eqNullSafe(F.col("s")) & (F.col("hour") == F.col("h"))).select(
+        "s", F.col("ts").alias("old_ts"), F.timestamp_add("MICROSECOND", F.col("start") + F.col("played"), epoch).alias("new_ts"))
+    return events.join(moved, F.col("session_id").eqNullSafe(F.col("s")) & (F.col("ts") == F.col("old_ts")), "left").select(
+        *[F.col("new_ts").alias("ts") if c == "ts" else c for c in EVENT_COLUMNS])

@@ -40,7 +40,7 @@ def current_lines(latest: DataFrame, inventory_parts: DataFrame, *, spares: str
 
 
 def colour_lines(latest: DataFrame, inventory_parts: DataFrame) -> DataFrame:
-    """`(set_num, color_id, n)`: the current non-spare lines, counted per set and colour.
+    """`(set_num, color_id, n, pieces)`: the current non-spare lines and their quantities per set and colour.
 
     Every certified line metric derives from these counts, which are far fewer
     than the lines.
@@ -118,3 +118,18 @@ def premium_figures(latest: DataFrame, inventory_minifigs: DataFrame, minifigs:
         F.coalesce(F.sum("q"), F.lit(0)).cast("bigint").alias("total_figures"),
         F.coalesce(F.sum(F.when(F.col("detailed"), F.col("q"))), F.lit(0)).cast("bigint").alias("premium_figures"),
     )
+
+
+def exclusive_elements(lines: DataFrame) -> DataFrame:
+    """Per set: its distinct elements (part and colour), and those that no other set has.
+
+    An element of one set is counted for that set straight from its group, so
+    nothing is joined back to the elements.
+    """
+    elements = lines.select("set_num", "part_num", "color_id").distinct()
+    owners = elements.groupBy("part_num", "color_id").agg(F.count(F.lit(1)).alias("n"), F.min("set_num").alias("set_num"))
+    exclusive = owners.where(F.col("n") == 1).groupBy("set_num").agg(F.count(F.lit(1)).alias("own"))
+    n_elements = elements.groupBy("set_num").agg(F.count(F.lit(1)).alias("n_elements"))
+    own = F.coalesce(F.col("own"), F.lit(0))
+    return n_elements.join(exclusive, "set_num", "left").select(
+        "set_num", "n_elements", own.alias("exclusive_elements"), (own / F.col("n_elements")).alias("exclusive_share"))

@@ -75,3 +75,18 @@ def secondary_market_premium(current_prices: DataFrame) -> DataFrame:
         "set_num", "observed_on", "original_rrp", "secondary_price",
         ((F.col("secondary_price") - F.col("original_rrp")) / F.col("original_rrp")).alias("secondary_market_premium"),
     )
+
+
+def complexity_by_quantity(per_colour: DataFrame, scores: DataFrame, cutoff: float) -> DataFrame:
+    """The certified score beside the same formula on pieces instead of lines.
+
+    `standing_changed` marks sets that only one of the two scores calls unusually complex.
+    """
+    pieces = per_colour.groupBy("set_num").agg(F.coalesce(F.sum("pieces"), F.lit(0)).alias("non_spare_quantity"))
+    both = scores.select("set_num", "theme_id", "unique_colors", "set_complexity_score").join(pieces, "set_num")
+    means = both.groupBy("theme_id").agg(F.avg("non_spare_quantity").alias("m"))
+    score = F.round(F.try_divide(F.col("non_spare_quantity"), F.col("m")) * (1 + F.log(1 + F.col("unique_colors"))), 4)
+    high = F.coalesce(F.col("quantity_score") > cutoff, F.lit(False))
+    return both.join(means, "theme_id").withColumn("quantity_score", score).select(
+        "set_num", "theme_id", "set_complexity_score", "non_spare_quantity", "quantity_score",
+        ((F.col("set_complexity_score") > cutoff) != high).alias("standing_changed"))

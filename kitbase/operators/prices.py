@@ -10,7 +10,9 @@ late never displaces a newer one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OBSERVATION_COLUMNS = ("set_num", "observed_on", "original_rrp", "secondary_price")
@@ -44,3 +46,74 @@ def summarize_observations(distinct_obs: DataFrame) -> DataFrame:
 def price_index(observations: DataFrame) -> DataFrame:
     """Current-price table computed from scratch over all observations."""
     return summarize_observations(distinct_observations(observations))
+
+
+def set_price_history(observations: DataFrame) -> DataFrame:
+    """Per set and month: the prices on the month's latest observation date, and the resale premium."""
+    month = F.trunc("observed_on", "month")
+    latest = observations.where(F.col("observed_on").isNotNull()).groupBy("set_num", month.alias("month")).agg(
+        F.max("observed_on").alias("observed_on"),
+        F.max(F.struct("observed_on", "original_rrp"))["original_rrp"].alias("original_rrp"),
+        F.max(F.struct("observed_on", "secondary_price"))["secondary_price"].alias("secondary_price"))
+    retail, resale = F.col("original_rrp"), F.col("secondary_price")
+    return latest.withColumn("secondary_market_premium", F.when(retail > 0, (resale - retail) / retail))
+
+
+def premium_around_retirement(history: DataFrame, flags: DataFrame, retired: DataFrame) -> DataFrame:
+    """Mean resale premium by whole years since retirement, licensed and original sets apart.
+
+    `retired` has one `retired_on` per set. The month of retirement starts year 0.
+    """
+    def months(c: str) -> F.Column:
+        return F.year(c) * 12 + F.month(c)
+
+    rows = history.where(F.col("secondary_market_premium").isNotNull()).join(flags, "set_num").join(retired, "set_num")
+    years = F.floor((months("month") - months("retired_on")) / 12).cast("int")
+    return rows.groupBy("ip_dependent", years.alias("years_since_retirement")).agg(
+        F.countDistinct("set_num").alias("n_sets"), F.count(F.lit(1)).alias("n_observations"),
+        F.avg("secondary_market_premium").alias("mean_premium"))
+
+
+def _index_of_years(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Least-squares price level of each year from the summed log ratios of its year pairs."""
+    years = sorted(set(pairs["year"]))
+    links = pairs[pairs["previous"].notna()]
+    level = dict.fromkeys(years, np.nan)
+    if len(links):
+        linked, grown = {int(links["previous"].min())}, True
+        while grown:
+            near = links[links["previous"].isin(linked) | links["year"].isin(linked)]
+            grown = not (found := {int(y) for y in (*near["previous"], *near["year"])}) <= linked
+            linked |= found
+        order = {y: i for i, y in enumerate(sorted(linked))}
+        system, target = np.zeros((len(order), len(order))), np.zeros(len(order))
+        for row in links[links["year"].isin(linked)].itertuples():
+            i, j = order[int(row.previous)], order[int(row.year)]
+            system[[i, j], [i, j]] += row.n
+            system[[i, j], [j, i]] -= row.n
+            target[j] += row.log_ratio
+            target[i] -= row.log_ratio
+        # The base year is the first and stays at zero.
+        solved = np.concatenate([[0.0], np.linalg.solve(system[1:, 1:], target[1:])])
+        level.update({y: 100 * np.exp(solved[i]) for y, i in order.items()})
+    out = pairs.groupby("year", as_index=False).agg(n_sets=("n_sets", "sum"), n_pairs=("n", "sum"))
+    out["ip_dependent"], out["price_index"] = pairs["ip_dependent"].iloc[0], out["year"].map(level).astype(float)
+    return out[["ip_dependent", "year", "n_sets", "n_pairs", "price_index"]]
+
+
+def resale_price_index(history: DataFrame, flags: DataFrame) -> DataFrame:
+    """Yearly resale price index from repeated prices of the same sets, 100 in the base year.
+
+    Spark reduces all sets to one row per pair of years; only those few rows
+    meet in the task that solves for the yearly levels.
+    """
+    priced = history.where(F.col("secondary_price") > 0).groupBy("set_num", F.year("month").alias("year")).agg(
+        F.max_by("secondary_price", "month").alias("price"))
+    by_year = Window.partitionBy("set_num").orderBy("year")
+    steps = priced.select("set_num", "year", F.lag("year").over(by_year).alias("previous"),
+                          (F.log("price") - F.log(F.lag("price").over(by_year))).alias("log_ratio"))
+    pairs = steps.join(flags.select("set_num", "ip_dependent"), "set_num").groupBy("ip_dependent", "year", "previous").agg(
+        F.count(F.lit(1)).alias("n_sets"), F.count("previous").alias("n"), F.sum("log_ratio").alias("log_ratio"))
+    solved = pairs.groupBy("ip_dependent").applyInPandas(
+        _index_of_years, "ip_dependent boolean, year int, n_sets long, n_pairs long, price_index double")
+    return solved.withColumn("price_index", F.when(~F.isnan("price_index"), F.col("price_index")))

@@ -306,3 +306,19 @@ def risk_report(scored: DataFrame, segments: DataFrame) -> DataFrame:
     return j.rollup(FLAG_FEATURE, "collector", "complex_set").agg(
         level.cast("int").alias("level"), F.count(F.lit(1)).alias("n_sets"), F.avg("risk").alias("mean_risk")
     )
+
+
+def labelled_live_sets(base: DataFrame, retirements: DataFrame, as_of: dt.date, horizon_months: int) -> DataFrame:
+    """The live sets at a date with their features, labelled 1 if they retire within the horizon."""
+    end = F.lit(horizon_end(as_of, horizon_months))
+    return live_sets(base, retirements, as_of).join(retirement_dates(retirements), "set_num", "left").withColumn(
+        "label", F.coalesce((F.col("retired_on") <= end).cast("int"), F.lit(0))).drop("retired_on")
+
+
+def backtest_summary(scored: DataFrame, scored_on: dt.date) -> DataFrame:
+    """Per stratum: sets, those that retired, mean risk and AUC; a stratum without sets has zero counts."""
+    strata = scored.sparkSession.createDataFrame([("all",), ("licensed",), ("original",)], "stratum string")
+    counts = _with_all_stratum(scored).groupBy("stratum").agg(
+        F.count(F.lit(1)).alias("n_sets"), F.sum("label").alias("n_retired"), F.avg("risk").alias("mean_risk"))
+    return strata.join(counts, "stratum", "left").join(auc_by_stratum(scored), "stratum", "left").fillna(
+        0, ["n_sets", "n_retired"]).select(F.lit(scored_on).alias("scored_on"), "stratum", "n_sets", "n_retired", "mean_risk", "auc")

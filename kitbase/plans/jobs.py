@@ -289,9 +289,38 @@ def part_color_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.part_color_popularity(lines)
 
 
+def complexity_by_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets whose standing depends on counting lines or pieces."""
+    c = Catalog(spark, tables_dir)
+    c.share_lines()
+    return metrics.complexity_by_quantity(c.colour_lines(), c.scores(), explore.COMPLEX_CUTOFF)
+
+
+def exclusive_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many elements of each set occur in no other set."""
+    c = Catalog(spark, tables_dir)
+    return inventory.exclusive_elements(inventory.current_lines(
+        c.latest(), c.t.inventory_parts.select("inventory_id", "part_num", "color_id", "is_spare")))
+
+
 # Prices
 
 
+def set_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.set_price_history(Tables(spark, tables_dir).set_prices)
+
+
+def premium_around_retirement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Catalog(spark, tables_dir)
+    return prices.premium_around_retirement(
+        prices.set_price_history(c.t.set_prices), c.flags(), risk.retirement_dates(c.t.set_retirements))
+
+
+def resale_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Catalog(spark, tables_dir)
+    return prices.resale_price_index(prices.set_price_history(c.t.set_prices), c.flags())
+
+
 def secondary_market_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Catalog(spark, tables_dir).premium()
 
@@ -357,6 +386,11 @@ def feed_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_batch_report(Tables(spark, tables_dir).inventory_feed)
 
 
+def feed_inventory_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return feed.inventory_changes(t.inventory_parts, feed.valid_feed_lines(t.inventory_feed))
+
+
 def _merged_lines(spark: SparkSession, tables_dir: str, out: str) -> str:
     """Validate and quarantine the feed, merge it, write the merged lines; returns their folder."""
     t = Tables(spark, tables_dir)
@@ -411,6 +445,10 @@ def retime_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.retime_events(Tables(spark, tables_dir).recording_events, RETIME_START, RETIME_END, 2)
 
 
+def speed_up_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.speed_up_waits(Tables(spark, tables_dir).recording_events)
+
+
 def event_bookmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.event_bookmarks(Tables(spark, tables_dir).recording_events)
 
@@ -567,6 +605,62 @@ def retirement_risk_report(spark: SparkSession, tables_dir: str, model_path: str
     return spark.read.parquet(f"{run.out}/risk_report")
 
 
+# The backtest fits at the first date and scores the later ones with the same model.
+BACKTEST_FIT = dt.date(2021, 12, 31)
+BACKTEST_DATES = (dt.date(2023, 6, 30), dt.date(2024, 12, 31))
+
+
+def retirement_risk_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a model fitted at an earlier date still tells which sets retire later."""
+    run = RiskRun(spark, tables_dir)
+    retirements = run.c.t.set_retirements
+    past = run._save(risk.labelled_live_sets(run.base, retirements, BACKTEST_FIT, LABEL_HORIZON_MONTHS), "backtest_rows")
+    risk.risk_pipeline().fit(past).write().save(f"{run.out}/backtest_model")
+    model = PipelineModel.load(f"{run.out}/backtest_model")
+    return reduce(DataFrame.unionByName, [
+        risk.backtest_summary(risk.score(model, risk.labelled_live_sets(run.base, retirements, day, LABEL_HORIZON_MONTHS)), day)
+        for day in BACKTEST_DATES])
+
+
+def retirement_risk_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A model for each segment of sets, compared with one model for all on the segment's test sets."""
+    run = RiskRun(spark, tables_dir)
+    segment = ["collector", "transparent_heavy"]
+    flags = explore.segment_flags(run.base).select("set_num", *segment)
+    rows = run._save(risk.training_frame(run.features, run.split).join(flags, "set_num"), "segment_rows")
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    own = []
+    # At most four segments; one with a single label in training has nothing to learn.
+    for s in train.groupBy(*segment).agg(F.countDistinct("label").alias("n")).where("n = 2").collect():
+        here = (F.col("collector") == s.collector) & (F.col("transparent_heavy") == s.transparent_heavy)
+        path = f"{run.out}/model_collector={s.collector}_transparent={s.transparent_heavy}"
+        risk.risk_pipeline().fit(train.where(here)).write().save(path)
+        own.append(risk.auc(risk.score(PipelineModel.load(path), test.where(here)), *segment))
+    pooled = risk.auc(risk.score(run.model(), test), *segment).withColumnRenamed("auc", "auc_pooled")
+    counts = rows.groupBy(*segment).agg(F.count(F.lit(1)).alias("n_sets"), F.sum("label").alias("n_retired"))
+    rated = reduce(DataFrame.unionByName, own, pooled.select(*segment, F.col("auc_pooled").alias("auc")).limit(0))
+    return counts.join(rated.withColumnRenamed("auc", "auc_own"), segment, "left").join(pooled, segment, "left")
+
+
+def risk_platform_build(spark: SparkSession, tables_dir: str, schema: str = "retirement_risk") -> DataFrame:
+    """Catalog, certified views, risk features, labels, scores and report in one named schema.
+
+    A further run into the same schema replaces every object. Returns the objects with their rows.
+    """
+    publish_semantic_layer(spark, typed_tables_from_folder(spark, tables_dir), schema=schema)
+    run = RiskRun(spark, tables_dir)
+    scores = run.scored_live()
+    risk.training_metrics(run.split, run.scored_test()).write.parquet(f"{run.out}/run_metrics")
+    results = {"set_retirement_features": run.features, "retirement_labels": run.labels, "retirement_scores": scores,
+               "retirement_report": risk.risk_report(scores, explore.segment_flags(run.base))}
+    for name, df in results.items():
+        semantic_layer.overwrite_table(spark, df, f"`{schema}`.`{name}`", None, {})
+    names = [*CATALOG_TABLES, *results, *semantic_layer.METRIC_TABLES]
+    kinds = semantic_layer.list_objects(spark, schema).select("object_name", "object_type")
+    rows = semantic_layer.row_counts(spark, schema, names).withColumnsRenamed({"table_name": "object_name", "row_count": "n_rows"})
+    return kinds.join(rows, "object_name")
+
+
 def lifetime_by_licence(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Catalog(spark, tables_dir)
     flags = c.flags().join(c.t.brick_sets.select("set_num", "year"), "set_num")
