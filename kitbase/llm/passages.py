@@ -80,12 +80,14 @@ def _factor_block(words: np.ndarray, doc: np.ndarray, ids: np.ndarray, tags: np.
     earliest[order] = owner[order][np.flatnonzero(first)[np.cumsum(first) - 1]]
     seen = owner > earliest
     at = (where - starts[doc]) | tags[doc] << 32
-    # A row holds consecutive windows of a document with one anchor, all seen in the block or all not.
-    cut = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1]) | (seen[1:] != seen[:-1])
-                                         | (where[1:] != where[:-1] + 1))))
+    # A row holds consecutive windows of a document: a whole factor seen in the block, or unseen windows with one anchor.
+    goes_on = (doc[1:] == doc[:-1]) & (where[1:] == where[:-1] + 1) & (seen[1:] == seen[:-1])
+    cut = np.flatnonzero(np.concatenate(([True], ~goes_on | (~seen[1:] & (least[1:] != least[:-1])))))
     lengths = np.diff(np.append(cut, len(where)))
     known = seen[cut]
-    yield _rows(least[cut][known], owner[cut][known], at[cut][known], None, lengths[known])
+    # Factors need no comparison, so they are dealt by document: a passage that very many share fills no single task.
+    document = _mixed((ids ^ tags << 32).view(np.uint64))
+    yield _rows(document[doc[cut][known]], owner[cut][known], at[cut][known], None, lengths[known])
     yield _rows(least[cut][~known], owner[cut][~known], at[cut][~known], hashes[~seen], lengths[~known])
 
 
@@ -227,7 +229,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 13, id_column: str
     """
     key, tag = _keys(id_column, text_column)
     runs = repeated_windows(docs, window, id_column, text_column).groupBy("id", "tag").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("length").alias("lengths"))
+        F.collect_set(F.struct("start", "length")).alias("runs"))
     rows = docs.select(key.alias("id"), tag.alias("tag"), utf8(F.col(text_column)).alias("text"), F.col(id_column).alias("own_id"))
-    return rows.join(runs, ["id", "tag"], "left").select("own_id", "text", "starts", "lengths").mapInArrow(
+    return rows.join(runs, ["id", "tag"], "left").select("own_id", "text", "runs.start", "runs.length").mapInArrow(
         _cut_out(window, digest_only), f"id {docs.schema[id_column].dataType.simpleString()}, n_words long, n_removed long, kept string")
