@@ -69,6 +69,8 @@ def _factor_block(words: np.ndarray, doc: np.ndarray, ids: np.ndarray, tags: np.
     least = anchors[:count].copy()
     for i in range(1, window - min(ANCHOR_WORDS, window) + 1):
         np.minimum(least, anchors[i:i + count], out=least)
+    # Shorter anchors make smaller rows; with the window's hash, 96 bits tell windows apart.
+    least &= np.uint64((1 << 48) - 1)
     where = np.flatnonzero(doc[:count] == doc[window - 1:])
     hashes, least, doc = hashes[where], least[where], doc[where]
     if not len(where):
