@@ -6,12 +6,15 @@ windows that start in earlier documents too. What stays unique in its block is t
 For that, windows travel in groups under an anchor, the smallest hash of a few words within the window, which equal
 windows share; so each window meets exactly those blocks that can have it, and a passage that very many documents
 share is sent once for each block. Windows that reach over the end of a factor are checked like all others.
+Windows that join a shared phrase to a document's own words can all get one anchor. Where they are very many, they are
+grouped by their own hashes instead, so that equal ones still meet, but no task has to hold them all.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,13 @@ from kitbase.llm.work import utf8
 ANCHOR_WORDS = 4
 BLOCK_WORDS = 1 << 20
 HASH_BYTES = 6
+ANCHOR_MASK = np.uint64((1 << 48) - 1)
+# An anchor is full from so many windows on. Blocks only report anchors with COUNTED_WINDOWS, so one that isn't found to
+# be full has less than FULL_ANCHOR + COUNTED_WINDOWS x blocks.
+FULL_ANCHOR = 1 << 14
+COUNTED_WINDOWS = 16
+# Rows of one anchor that are held before repeated ones among them are let go.
+HELD_ROWS = 1 << 16
 NO_ID = (1 << 63) - 1
 FACTORS = "anchor long, id long, at long, hashes binary, length int"
 
@@ -57,12 +67,20 @@ def _rows(anchors: np.ndarray, ids: np.ndarray, at: np.ndarray, hashes: np.ndarr
         ["anchor", "id", "at", "hashes", "length"])
 
 
-def _factor_block(words: np.ndarray, doc: np.ndarray, ids: np.ndarray, tags: np.ndarray, starts: np.ndarray,
-                  window: int) -> Iterator[pa.RecordBatch]:
-    """Factors a block: first runs of windows that an earlier document of the block has (no hashes), then the others
-    under their anchors. `doc` numbers each word's document; ids, tags and starts describe these documents."""
-    if len(words) < window:
-        return
+class _Windows(NamedTuple):
+    """The windows of a block in order: their first word's place in the block, the number of their document, its id, their
+    hash and anchor, and whether an earlier document of the block has them."""
+
+    where: np.ndarray
+    doc: np.ndarray
+    owner: np.ndarray
+    hashes: np.ndarray
+    anchors: np.ndarray
+    seen: np.ndarray
+
+
+def _windows(words: np.ndarray, doc: np.ndarray, ids: np.ndarray, window: int) -> _Windows:
+    """`doc` numbers each word's document, and ids has these documents' ids."""
     count = len(words) - window + 1
     hashes = _runs_hash(words, window)
     anchors = _runs_hash(words, min(ANCHOR_WORDS, window))
@@ -70,37 +88,52 @@ def _factor_block(words: np.ndarray, doc: np.ndarray, ids: np.ndarray, tags: np.
     for i in range(1, window - min(ANCHOR_WORDS, window) + 1):
         np.minimum(least, anchors[i:i + count], out=least)
     # Shorter anchors make smaller rows; with the window's hash, 96 bits tell windows apart.
-    least &= np.uint64((1 << 48) - 1)
+    least &= ANCHOR_MASK
     where = np.flatnonzero(doc[:count] == doc[window - 1:])
     hashes, least, doc = hashes[where], least[where], doc[where]
-    if not len(where):
-        return
     owner = ids[doc]
     order = np.lexsort((owner, hashes))
     first = np.concatenate(([True], hashes[order][1:] != hashes[order][:-1]))
     earliest = np.empty_like(owner)
     earliest[order] = owner[order][np.flatnonzero(first)[np.cumsum(first) - 1]]
-    seen = owner > earliest
-    at = (where - starts[doc]) | tags[doc] << 32
-    # A row holds consecutive windows of a document: a whole factor seen in the block, or unseen windows with one anchor.
-    goes_on = (doc[1:] == doc[:-1]) & (where[1:] == where[:-1] + 1) & (seen[1:] == seen[:-1])
-    cut = np.flatnonzero(np.concatenate(([True], ~goes_on | (~seen[1:] & (least[1:] != least[:-1])))))
-    lengths = np.diff(np.append(cut, len(where)))
-    known = seen[cut]
-    # Factors need no comparison, so they are dealt by document: a passage that very many share fills no single task.
-    document = _mixed((ids ^ tags << 32).view(np.uint64))
-    yield _rows(document[doc[cut][known]], owner[cut][known], at[cut][known], None, lengths[known])
-    yield _rows(least[cut][~known], owner[cut][~known], at[cut][~known], hashes[~seen], lengths[~known])
-
-
-def _factor_documents(window: int):
+    return _Windows(where, doc, owner, hashes, least, owner > earliest)
+
+
+def _anchor_counts(found: _Windows, tags: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The anchors that many windows of a block will be sent under."""
+    anchors, counts = np.unique(found.anchors[~found.seen], return_counts=True)
+    many = counts >= COUNTED_WINDOWS
+    yield pa.RecordBatch.from_arrays([pa.array(anchors[many].view(np.int64)), pa.array(counts[many])], ["anchor", "windows"])
+
+
+def _factors(full: np.ndarray):
+    """Factors a block: first runs of windows that an earlier document of the block has (no hashes), then the others
+    under their anchors, or under a hash of their own if the anchor is one of `full`."""
+    def run(found: _Windows, tags: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        where, doc, owner, hashes, anchors, seen = found
+        anchors = np.where(np.isin(anchors, full), _mixed(anchors + hashes) & ANCHOR_MASK, anchors)
+        at = (where - starts[doc]) | tags[doc] << 32
+        # A row holds consecutive windows of a document: a whole factor seen in the block, or unseen windows with one anchor.
+        goes_on = (doc[1:] == doc[:-1]) & (where[1:] == where[:-1] + 1) & (seen[1:] == seen[:-1])
+        cut = np.flatnonzero(np.concatenate(([True], ~goes_on | (~seen[1:] & (anchors[1:] != anchors[:-1])))))
+        lengths = np.diff(np.append(cut, len(where)))
+        known = seen[cut]
+        # Factors need no comparison, so they are dealt by document: a passage that very many share fills no single task.
+        document = _mixed((owner ^ tags[doc] << 32).view(np.uint64))
+        yield _rows(document[cut][known], owner[cut][known], at[cut][known], None, lengths[known])
+        yield _rows(anchors[cut][~known], owner[cut][~known], at[cut][~known], hashes[~seen], lengths[~known])
+    return run
+
+
+def _each_block(window: int, rows: Callable[[_Windows, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]):
+    """What `rows` makes of each block's windows and its documents' tags and first words' places."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, ids, tags, size, digest = [], [], [], 0, xxhash.xxh64_intdigest
 
         def block() -> Iterator[pa.RecordBatch]:
             lengths = np.array([len(h) for h in hashes], np.int64)
-            return _factor_block(np.concatenate(hashes), np.repeat(np.arange(len(ids)), lengths), np.array(ids, np.int64),
-                                 np.array(tags, np.int64), np.cumsum(lengths) - lengths, window)
+            found = _windows(np.concatenate(hashes), np.repeat(np.arange(len(ids)), lengths), np.array(ids, np.int64), window)
+            return rows(found, np.array(tags, np.int64), np.cumsum(lengths) - lengths)
 
         for batch in batches:
             for i, tag, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
@@ -156,9 +189,17 @@ def _found(ids: np.ndarray, at: np.ndarray, lengths: np.ndarray) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(at), pa.array(lengths.astype(np.int32))], ["id", "at", "length"])
 
 
+def _first_rows(table: pa.Table) -> pa.Table:
+    """Of an anchor's rows with the same windows, the first: later rows need no others to be compared with."""
+    table = table.filter(pc.is_valid(table["hashes"]))
+    same = table["hashes"].combine_chunks().dictionary_encode().indices.to_numpy()
+    return table.take(pa.array(np.sort(np.unique(same, return_index=True)[1])))
+
+
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by anchor; the last anchor of a batch may go on in the next."""
+    """Rows come sorted by anchor and id; the last anchor of a batch may go on in the next."""
     held: list[pa.RecordBatch] = []
+    most = HELD_ROWS
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -171,6 +212,11 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield from _Block(pa.Table.from_batches([*held, batch.slice(0, open_from)])).factors()
             held = []
         held.append(batch.slice(open_from))
+        if sum(b.num_rows for b in held) > most:
+            table = pa.Table.from_batches(held)
+            yield from _Block(table).factors()
+            table = _first_rows(table)
+            held, most = table.combine_chunks().to_batches(), max(HELD_ROWS, 2 * table.num_rows)
     if held:
         yield from _Block(pa.Table.from_batches(held)).factors()
 
@@ -181,12 +227,21 @@ def _keys(id_column: str, text_column: str) -> tuple[Column, Column]:
     return F.coalesce(F.col(id_column), F.lit(NO_ID)), tag
 
 
+def window_groups(docs: DataFrame, window: int = 13, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Rows of FACTORS. Equal windows of different blocks have the same `anchor`, and none has very many different ones.
+
+    Reads the documents once to find full anchors, and again for the rows.
+    """
+    key, tag = _keys(id_column, text_column)
+    texts = docs.select(key.alias("id"), tag.alias("tag"), utf8(F.col(text_column)).alias("text"))
+    counts = texts.mapInArrow(_each_block(window, _anchor_counts), "anchor long, windows long")
+    full = counts.groupBy("anchor").agg(F.sum("windows").alias("windows")).where(F.col("windows") >= FULL_ANCHOR).select("anchor")
+    return texts.mapInArrow(_each_block(window, _factors(np.array([r.anchor for r in full.collect()], np.uint64))), FACTORS)
+
+
 def repeated_windows(docs: DataFrame, window: int = 13, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, tag, start, length): runs of `length` windows from word `start` on that also start in an earlier document."""
-    key, tag = _keys(id_column, text_column)
-    factors = docs.select(key.alias("id"), tag.alias("tag"), utf8(F.col(text_column)).alias("text")).mapInArrow(
-        _factor_documents(window), FACTORS)
-    compared = factors.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    compared = window_groups(docs, window, id_column, text_column).repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(
         _compare_blocks, "id long, at long, length int")
     return compared.select("id", F.shiftright("at", 32).alias("tag"),
                            F.col("at").bitwiseAND(F.lit((1 << 32) - 1)).alias("start"), "length")

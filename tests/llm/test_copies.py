@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -117,6 +118,28 @@ def test_repeated_passages(spark, odd_docs):
     assert sorted((str(r.id), r.n_words, r.n_removed, r.kept) for r in got.collect()) == _brute_passages(docs, 6)
 
 
+def test_phrase_in_very_many_documents_fills_no_group(spark):
+    # Made-up texts: one phrase between words of their own, which a later document repeats for every tenth.
+    phrase = " ".join(f"shared{i}" for i in range(12))
+    docs = [(i, " ".join([*(f"a{i}x{n}" for n in range(12)), phrase, *(f"b{i}x{n}" for n in range(12))])) for i in range(4000)]
+    docs += [(i + 5000, text) for i, text in docs[::10]]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    windows = F.coalesce(F.octet_length("hashes") / passages.HASH_BYTES, F.lit(0))
+    groups = passages.window_groups(frame).groupBy("anchor").agg(F.sum(windows).alias("windows"))
+    assert groups.agg(F.max("windows")).first()[0] < passages.FULL_ANCHOR
+    got = passages.without_repeated_passages(frame).collect()
+    assert sorted((str(r.id), r.n_words, r.n_removed, r.kept) for r in got) == _brute_passages(docs, 13)
+
+
+def test_long_groups_are_compared_in_parts(monkeypatch):
+    monkeypatch.setattr(passages, "HELD_ROWS", 4)
+    rows = [{"anchor": 7, "id": i // 2, "at": i, "hashes": bytes([i % 3] * passages.HASH_BYTES), "length": 0} for i in range(40)]
+    schema = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("at", pa.int64()), ("hashes", pa.binary()), ("length", pa.int32())])
+    parts = [pa.RecordBatch.from_pylist(rows[i:i + 3], schema) for i in range(0, 40, 3)]
+    found = [at for batch in passages._compare_blocks(iter(parts)) for at in batch.column(1).to_pylist()]
+    assert sorted(found) == list(range(3, 40))
+
+
 def test_empty_tables(no_docs):
     assert exact.mark_copies(no_docs).count() == exact.drop_copies(no_docs).count() == 0
     assert simhash.keep_one_of_each_group(no_docs).count() == 0
