@@ -1,7 +1,8 @@
 """Web archives: a writer of WARC records and a reader that salvages what damaged archives still hold.
 
 Each record is a gzip member of its own. Where a member or record fails its checks, the reader goes on at the next
-gzip member or version line from which a valid record can be read, and logs the bytes in between as a gap.
+gzip member or version line from which a valid record can be read, and logs the bytes in between as a gap. What a damaged
+member held before the damage is searched too, so an archive compressed as a whole loses only what can't be inflated.
 """
 
 from __future__ import annotations
@@ -28,10 +29,14 @@ EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 SALVAGED = ("archive string, at long, length long, problem string, type string, record_id string, refers_to string, uri string, "
             "payload_digest string, payload_bytes long, payload binary")
 BATCH_BYTES = 8 << 20
+GAP, UNCHECKED = "no sound record", "from a damaged member, without a digest to check"
 
 
 class Piece(NamedTuple):
-    """A record of an archive, or a gap (`problem` says why) without further values."""
+    """A record of an archive, or a gap, whose `problem` is GAP, without further values.
+
+    A record's `problem` is UNCHECKED if neither its member's checksum nor a digest of its own shows that it is sound.
+    """
 
     at: int
     length: int
@@ -68,8 +73,8 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in pairs}
 
 
-def _parse(data: bytes, at: int) -> tuple[int, Piece] | None:
-    """The end of the record at `at` and what it holds, or None if it isn't whole and sound."""
+def _parse(data: bytes, at: int, damaged: bool = False) -> tuple[int, Piece] | None:
+    """The end of the record at `at` and what it holds, or None if it isn't whole and sound. `damaged`: the data may be."""
     head_end = data.find(BREAK, at) if data.startswith(VERSION, at) else -1
     if head_end < 0:
         return None
@@ -91,23 +96,71 @@ def _parse(data: bytes, at: int) -> tuple[int, Piece] | None:
         if kind == "revisit":
             payload, payload_bytes = None, int(length) if length.isdigit() else None
     digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
-    return end + len(BREAK), Piece(at, end + len(BREAK) - at, None, kind, fields.get("warc-record-id"), fields.get("warc-refers-to"),
+    problem = UNCHECKED if damaged and not said.startswith("sha256:") else None
+    return end + len(BREAK), Piece(at, end + len(BREAK) - at, problem, kind, fields.get("warc-record-id"), fields.get("warc-refers-to"),
                                    fields.get("warc-target-uri"), digest, payload_bytes, payload)
 
 
-def _inflate(data: memoryview, at: int) -> tuple[int, bytes] | None:
-    """The end of the gzip member at `at` and its content, or None if it is damaged or cut off."""
+def _inflate(data: memoryview, at: int) -> tuple[int, bytes, bool]:
+    """Where reading the gzip member at `at` ended, its content up to there, and whether it is whole and sound."""
     inflater, out, fed = zlib.decompressobj(31), [], at
     try:
         while not inflater.eof:
             if fed >= len(data):
-                return None
+                return fed, b"".join(out), False
             part = data[fed:fed + (1 << 16)]
             out.append(inflater.decompress(part))
             fed += len(part)
     except zlib.error:
+        return _inflate_damaged(data, at, fed)
+    return fed - len(inflater.unused_data), b"".join(out), True
+
+
+def _inflate_damaged(data: memoryview, at: int, good: int) -> tuple[int, bytes, bool]:
+    """Like `_inflate`, for a member with an error after `good`: single bytes give all that comes before the error."""
+    inflater, out = zlib.decompressobj(31), []
+    try:
+        for fed in range(at, good, 1 << 16):
+            out.append(inflater.decompress(data[fed:min(good, fed + (1 << 16))]))
+        for good in range(good, len(data)):
+            out.append(inflater.decompress(data[good:good + 1]))
+    except zlib.error:
+        pass
+    return good, b"".join(out), False
+
+
+def _records(content: bytes, damaged: bool) -> Iterator[Piece]:
+    """All sound records of uncompressed data, and the gaps between them."""
+    at = end = 0
+    while at < len(content):
+        parsed = _parse(content, at, damaged)
+        if parsed is None:
+            at = content.find(VERSION, at + 1)
+            if at < 0:
+                break
+            continue
+        if at > end:
+            yield Piece(end, at - end, GAP)
+        yield parsed[1]
+        at = end = parsed[0]
+    if end < len(content):
+        yield Piece(end, len(content) - end, GAP)
+
+
+def _member(view: memoryview, at: int) -> tuple[int, list[Piece]] | None:
+    """The end of the gzip member at `at` and what it holds, or None if that is no sound record. A damaged member ends with
+    its last sound record, so that the search goes on from there."""
+    end, content, whole = _inflate(view, at)
+    pieces = list(_records(content, not whole))
+    if all(p.problem == GAP for p in pieces) and (content or not whole):
         return None
-    return fed - len(inflater.unused_data), b"".join(out)
+    if not whole:
+        if pieces[-1].problem == GAP:
+            pieces.pop()
+        inflater = zlib.decompressobj(31)
+        inflater.decompress(view[at:end], pieces[-1].at + pieces[-1].length)
+        end -= len(inflater.unconsumed_tail)
+    return end, [p._replace(at=at, length=end - at) for p in pieces]
 
 
 def salvage(data: bytes) -> Iterator[Piece]:
@@ -117,30 +170,23 @@ def salvage(data: bytes) -> Iterator[Piece]:
     """
     view, at, lost = memoryview(data), 0, None
     while at < len(data):
-        found: tuple[int, list[Piece]] | None = None
         if data.startswith(MEMBER, at):
-            member = _inflate(view, at)
-            if member is not None:
-                end, content = member
-                inner = [content] if content.startswith(VERSION) or not content else None
-                if inner:
-                    found = end, [p._replace(at=at, length=end - at) for p in salvage(content)]
+            found = _member(view, at)
         else:
             parsed = _parse(data, at)
-            if parsed is not None:
-                found = parsed[0], [parsed[1]]
+            found = parsed and (parsed[0], [parsed[1]])
         if found is None:
             lost = at if lost is None else lost
             following = [i for i in (data.find(MEMBER, at + 1), data.find(VERSION, at + 1)) if i >= 0]
             at = min(following, default=len(data))
             continue
         if lost is not None:
-            yield Piece(lost, at - lost, "no sound record")
+            yield Piece(lost, at - lost, GAP)
             lost = None
         yield from found[1]
         at = found[0]
     if lost is not None:
-        yield Piece(lost, len(data) - lost, "no sound record")
+        yield Piece(lost, len(data) - lost, GAP)
 
 
 def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
@@ -170,7 +216,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every record and every gap (with a `problem`) of the archives in a folder; see SALVAGED for the columns.
+    """Every record and every gap of the archives in a folder; see SALVAGED for the columns and Piece for `problem`.
 
     A task holds one archive at a time, so archives should be some hundred megabytes at most.
     """

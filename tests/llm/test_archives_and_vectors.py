@@ -41,6 +41,28 @@ def test_salvage_of_other_compressions():
     assert list(warc.salvage(b"")) == []
 
 
+def test_salvage_of_a_damaged_archive_compressed_as_a_whole():
+    rng = np.random.default_rng(3)
+    pages = [rng.bytes(3000).hex().encode() for _ in range(60)]
+    plain = b"".join(gzip.decompress(warc.record(i, "u", p, "0", None, "2026-01-01T00:00:00Z") + b"\0") for i, p in enumerate(pages))
+    packed = gzip.compress(plain, mtime=0)
+    ids = lambda data: [int(p.record_id[10:-1]) for p in warc.salvage(data) if not p.problem]
+    # Deliberately corrupted: the end is missing, a wrong checksum, bytes overwritten in the middle, junk before the first record.
+    assert ids(packed[:-1]) == ids(packed[:-8] + bytes(8)) == list(range(60))
+    half = len(packed) // 2
+    for data in (packed[:half], packed[:half] + b"\xff" * 300 + packed[half + 300:]):
+        assert ids(data)[:28] == list(range(28)) and len(set(ids(data))) == len(ids(data))
+        assert list(warc.salvage(data))[-1].problem == warc.GAP
+    assert ids(gzip.compress(b"junk" + plain)) == list(range(60))
+    # Stored blocks have the records in plain sight; each counts once, and an archive that follows is read as well.
+    stored = gzip.compress(plain, 0)
+    assert ids(stored[:-8]) == list(range(60))
+    assert ids(packed[:half] + packed)[-60:] == list(range(60))
+    # Without digests nothing shows which record was hit.
+    bare = gzip.compress(plain.replace(b"WARC-Block-Digest", b"X-Other"))
+    assert [p.problem for p in warc.salvage(bare[:-8] + bytes(8))] == [warc.UNCHECKED] * 60 + [warc.GAP]
+
+
 def test_archives_round_trip(spark, tmp_path):
     copy = "x" * 200
     pages = [(5, "u", copy), (3, None, copy), (9, "u v", copy), (None, "u", copy), (1, "u", None), (2, "u", "short"), (4, "u", "short"), (3, None, copy)]
