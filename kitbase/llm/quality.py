@@ -102,14 +102,14 @@ def _examples(docs: DataFrame, labels: DataFrame, id_column: str, text_column: s
 
 
 def _dictionary_blocks(examples: DataFrame) -> dict[int, bytes]:
-    """For each label, up to MOST_BLOCKS blocks chosen by hash from its examples, as one dictionary."""
+    """For each label, up to MOST_BLOCKS different blocks chosen by hash from its examples, as one dictionary."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(label, xxhash.xxh32_intdigest(b), b) for label, text in zip(batch["label"], batch["text"]) for b in blocks(text)]
             yield pd.DataFrame(rows, columns=["label", "place", "block"]).astype({"label": "int32", "place": "int64"})
 
     parts = examples.select(F.col("label").cast("int"), utf8(F.col("text")).alias("text")).mapInPandas(
-        cut, "label int, place long, block binary")
+        cut, "label int, place long, block binary").distinct()
     order = Window.partitionBy("label").orderBy("place", "block")
     chosen = parts.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= MOST_BLOCKS)
     found: dict[int, list[bytes]] = {0: [], 1: []}

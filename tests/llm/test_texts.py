@@ -6,6 +6,7 @@ import os
 import random
 
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 
 from kitbase.llm import chat, jobs, mixture, pieces, quality, token_tree
@@ -30,6 +31,14 @@ def test_quality_of_odd_documents(odd_docs, no_docs, spark):
     assert quality.fit_quality(no_docs, labels).with_score(no_docs).count() == 0
 
 
+def test_copies_leave_room_for_other_blocks(spark):
+    # Made-up texts; the one whose hash comes first is repeated more often than a dictionary has blocks.
+    texts = sorted((f"example {i}; " for i in range(20)), key=xxhash.xxh32_intdigest)
+    rows = [(1, i, t) for i, t in enumerate(texts[:1] * (quality.MOST_BLOCKS + 10) + texts)]
+    found = quality._dictionary_blocks(spark.createDataFrame(rows, "label int, place int, text string"))
+    assert found == {0: b"", 1: "".join(texts).encode()}
+
+
 def test_mixture_shares_what_exceeds_a_limit(spark):
     # Sources a, b, c, null weigh 5, 2, 1, 5 and share 1.5 x 1000 words; a and null stop at twice their size.
     docs = [(i, "w " * 10, s) for s, n, o in (("a", 10, 0), ("b", 40, 100), ("c", 40, 200), (None, 10, 300)) for i in range(o, o + n)]
