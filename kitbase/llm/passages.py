@@ -1,8 +1,11 @@
 """Removal of passages that an earlier document already has, word for word.
 
-Relative Lempel-Ziv parsing over blocks of documents: every block of texts is a reference with an index of its
-windows of consecutive words. A document is factored against its own block first: a factor is a longest run of
-windows that start in earlier documents too. What stays unique in its block is then held against all other blocks.
+Hashes of all windows of consecutive words are matched. This isn't a relative Lempel-Ziv parse, which greedily takes the
+longest match with a reference and goes on behind it: a repeated window that reaches over the end of such a match would be
+missed, and each document would have to meet the index of every reference. Here each window is looked up by itself.
+
+Documents are compared within their own block first. A factor is a longest run of windows that start in earlier documents
+too. What stays unique in its block is then held against all other blocks.
 For that, windows travel in groups under an anchor, the smallest hash of a few words within the window, which equal
 windows share; so each window meets exactly those blocks that can have it, and a passage that very many documents
 share is sent once for each block. Windows that reach over the end of a factor are checked like all others.
@@ -153,7 +156,7 @@ def _each_block(window: int, rows: Callable[[_Windows, np.ndarray, np.ndarray],
 
 
 class _Block:
-    """The rows of whole anchors, to be compared with each other."""
+    """Rows of one or more anchors, to be compared with each other."""
 
     def __init__(self, table: pa.Table):
         table = table.combine_chunks()
