@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitbase.llm import chat, exact, mixture, neighbours, passages, pieces, quality, simhash, token_tree, warc
+from kitbase.llm import chat, exact, merkle, mixture, neighbours, passages, pieces, quality, simhash, token_tree, warc
 from kitbase.llm.work import id_of
 from kitbase.plans.workspace import new_work_dir
 from kitbase.sources.tables import read_table
@@ -106,6 +106,21 @@ def edited_token_counts(documents: DataFrame, ranks_path: str | None = None) ->
                                                     F.length("text").cast("long").alias("n_chars_edited"))
 
 
+def checked_manifest(documents: DataFrame) -> DataFrame:
+    """Every document's place in the Merkle manifest, and whether the length received with it, `received_n_chars`, fits.
+
+    The manifest covers id, source, language, length and text. A document that was changed on its way gives another root.
+    """
+    def leaf(n_chars: str) -> Column:
+        return merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", n_chars, "text")))
+
+    received = F.when(F.col("received_n_chars").eqNullSafe(F.col("n_chars")), F.lit(None)).otherwise(leaf("received_n_chars"))
+    rows = merkle.manifest(documents, leaf("n_chars"), carried={"changed_leaf": received})
+    folded = merkle.folded_root(F.coalesce("changed_leaf", "leaf"), F.col("proof"))
+    return rows.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+                       folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
     found = neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
