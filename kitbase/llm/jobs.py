@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitbase.llm import chat, exact, merkle, mixture, neighbours, passages, pieces, quality, simhash, token_tree, warc
+from kitbase.llm import chat, exact, merkle, mixture, neighbours, passages, personal, pieces, quality, runs, simhash, token_tree, warc
 from kitbase.llm.work import id_of
 from kitbase.plans.workspace import new_work_dir
 from kitbase.sources.tables import read_table
@@ -106,6 +106,32 @@ def edited_token_counts(documents: DataFrame, ranks_path: str | None = None) ->
                                                     F.length("text").cast("long").alias("n_chars_edited"))
 
 
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in every document: how much patterns find of each kind, and the places of that and all more."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = personal.fit_personal_data(documents)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    kinds = F.array(*map(F.lit, personal.KINDS))
+    by_place = lambda a, b: F.coalesce(F.nullif(a["start"] - b["start"], F.lit(0)), F.array_position(kinds, a["kind"]) - F.array_position(kinds, b["kind"])).cast("int")
+    count = lambda kind: F.size(F.filter("found.kind", lambda k: k == kind)).cast("long")
+    found = documents.select("doc_id", model.spans(F.col("text")).alias("spans")).select("doc_id", "spans.*")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in personal.KINDS],
+        F.sha2(listed(F.col("found")), 256).alias("base_sha256"), listed(F.array_sort(F.concat("found", "added"), by_place)).alias("spans"))
+
+
+def repetitions(documents: DataFrame) -> DataFrame:
+    """For every document, digests of all stretches that repeat their words and of what is left without the repeats, and
+    the stretch with the most repeats."""
+    rows = runs.without_repetitions(documents, digest_only=True).withColumn("best", runs.strongest_run(F.col("runs")))
+    line = lambda r: F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")])
+    return rows.select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(F.try_divide(1000 * F.col("best.length"), F.col("best.period"))).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.col("collapsed").alias("collapsed_sha256"))
+
+
 def checked_manifest(documents: DataFrame) -> DataFrame:
     """Every document's place in the Merkle manifest, and whether the length received with it, `received_n_chars`, fits.
 
