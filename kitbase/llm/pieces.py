@@ -3,16 +3,19 @@
 One pass over a text finds every piece that ends at each position, longest first over the automaton's output links,
 and keeps the best way to get there. In a unigram model the best has the highest sum of scores. In a BPE model it is
 the one that merging would give: a segmentation is what merges produce exactly if it is so for each two neighbours,
-which a small merge of just these two tells.
+which a small merge of just these two tells. Short words that are new to a task go through this pass together, position
+by position.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -26,8 +29,8 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNKNOWN_PENALTY = 10.0
 # Words and neighbours whose pieces a task remembers, and the longest such word.
-REMEMBERED_WORDS = 150_000
-REMEMBERED_NEIGHBOURS = 500_000
+REMEMBERED_WORDS = 300_000
+REMEMBERED_NEIGHBOURS = 1 << 20
 LONGEST_REMEMBERED = 48
 # Texts whose results are held at a time.
 TEXTS_AT_ONCE = 256
@@ -77,16 +80,23 @@ class Encoder:
         # Names by number: pieces by their id, then "" for the start of a text, then characters that are no piece.
         self.names = [*model.pieces, ""]
         self.start = len(model.pieces)
+        self.sizes = np.array([*map(len, model.pieces), 1])
         self.characters: dict[str, int] = {}
+        self.by_point = np.full(sys.maxunicode + 1, -1, np.int32)
         self.automaton = ahocorasick.Automaton()
+        # Merging leaves a single character wherever no longer piece fits, so these needn't be looked for.
+        shortest = 2 if model.kind == BPE else 1
         for piece, i in self.ids.items():
-            self.automaton.add_word(piece, (len(piece), i))
-        if self.ids:
+            if len(piece) >= shortest:
+                self.automaton.add_word(piece, i)
+        if len(self.automaton):
             self.automaton.make_automaton()
         # Where no piece goes on past a word's end, words can be encoded one by one, and repeated ones looked up.
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words: dict[str, list[int]] = {}
-        self.neighbours: dict[int, bool] = {}
+        self.words: dict[str, bytes] = {}
+        # Whether two neighbours fit: each pair of numbers has one place, which the latest such pair takes.
+        self.neighbours = np.full(REMEMBERED_NEIGHBOURS, -1, np.int64)
+        self.fitting = np.zeros(REMEMBERED_NEIGHBOURS, bool)
         self.rank = {p: -model.scores[i] for p, i in self.ids.items()}
         self.histories: dict[str, tuple[list[float], list[str], list[str], bool]] = {}
         self.unknown_score = min((model.scores[i] for i in self.ids.values()), default=0.0) - UNKNOWN_PENALTY
@@ -98,19 +108,27 @@ class Encoder:
         text = (SPACE if self.model.dummy_prefix else "") + text.replace(" ", SPACE)
         if not self.by_word:
             return self._ids_of(text)
-        out: list[int] = []
-        known = self.words
         # A run of spaces belongs to the word after it.
-        for word in WORDS.findall(text):
-            found = known.get(word)
-            if found is None:
-                found = self._ids_of(word)
-                if len(word) <= LONGEST_REMEMBERED:
-                    if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
-                    known[word] = found
-            out += found
-        return out
+        return [i for word in WORDS.findall(text) for i in self._ids_of(word)]
+
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """`encode` for many texts, which looks up all their new words together."""
+        if not self.by_word or self.model.kind != BPE:
+            yield from (np.array(self.encode(t), np.int32) for t in texts)
+            return
+        prefix = SPACE if self.model.dummy_prefix else ""
+        cut = [WORDS.findall(prefix + t.replace(" ", SPACE)) if t else [] for t in texts]
+        distinct = set(chain.from_iterable(cut))
+        if len(self.words) + len(distinct) > REMEMBERED_WORDS:
+            self.words.clear()
+        new = [w for w in distinct if w not in self.words]
+        known = self.words
+        known.update(self._merged_together([w for w in new if len(w) <= LONGEST_REMEMBERED]))
+        long = {w: np.array(self._ids_of(w), np.int32).tobytes() for w in new if len(w) > LONGEST_REMEMBERED}
+        if long:
+            known = known | long
+        for words in cut:
+            yield np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
     def _ids_of(self, text: str) -> list[int]:
         last, names, start = self.best_path(text), self.names, self.start
@@ -142,8 +160,8 @@ class Encoder:
             self.names.append(character)
         return i
 
-    def _matches(self, text: str) -> Iterator[tuple[int, tuple[int, int]]]:
-        return self.automaton.iter(text) if self.ids else iter(())
+    def _matches(self, text: str) -> Iterator[tuple[int, int]]:
+        return self.automaton.iter(text) if len(self.automaton) else iter(())
 
     def _likeliest(self, text: str) -> list[int]:
         """For each position the last piece of the way there with the highest sum of scores; of equal ones, the longest."""
@@ -159,8 +177,9 @@ class Encoder:
                 if text[done - 1] not in self.ids and best[done - 1] + self.unknown_score > best[done]:
                     best[done], last[done] = best[done - 1] + self.unknown_score, self._character(text[done - 1])
 
-        for end, (size, i) in self._matches(text):
+        for end, i in self._matches(text):
             pass_unknown(end)
+            size = len(self.names[i])
             score = best[end + 1 - size] + scores[i]
             if score > best[end + 1]:
                 best[end + 1], last[end + 1] = score, i
@@ -169,28 +188,72 @@ class Encoder:
 
     def _merged(self, text: str) -> list[int]:
         """For each position the last piece that merging the best-scored neighbours again and again gives up to there."""
-        last, neighbours = [-1] * (len(text) + 1), self.neighbours
-        last[0] = self.start
-        for end, (size, i) in self._matches(text):
-            end += 1
-            if last[end] >= 0:
-                continue
-            before = last[end - size]
-            if before < 0:
-                # No piece ends there, so its single character does.
-                before = last[end - size] = self._character(text[end - size - 1])
-            pair = before << 32 | i
-            fits = neighbours.get(pair)
-            if fits is None:
-                if len(neighbours) >= REMEMBERED_NEIGHBOURS:
-                    neighbours.clear()
-                fits = neighbours[pair] = self._stay_apart(self.names[before], self.names[i])
-            if fits:
-                last[end] = i
-        if -1 in last:
-            last = [self._character(text[at - 1]) if i < 0 else i for at, i in enumerate(last)]
+        last, names = [self.start, *map(self._character, text)], self.names
+        for end, i in self._matches(text):
+            before = last[end + 1 - len(names[i])]
+            # Just one piece can end here, so the order in which they are tried doesn't matter.
+            if self._stay_apart(names[before], names[i]):
+                last[end + 1] = i
         return last
 
+    def _merged_together(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids as int32, by the same pass over all of them, one position in every word at a time."""
+        if not words:
+            return
+        text, lengths = "".join(words), np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(lengths) - lengths
+        start = np.repeat(starts, lengths)
+        # Behind the last character stands the start of a text, for words' first pieces to look back at.
+        last = np.append(self._characters(text), self.start)
+        ends, pieces = np.fromiter(chain.from_iterable(self._matches(text)), np.int64).reshape(-1, 2).T
+        begins, place = ends - self.sizes[pieces], ends - start[ends]
+        order = np.argsort(place.astype(np.uint8), kind="stable")
+        order = order[(begins - start[ends] >= -1)[order]]
+        ends, pieces, begins, place = ends[order], pieces[order], begins[order], place[order]
+        begins[begins < start[ends]] = -1
+        borders = np.searchsorted(place, np.arange(LONGEST_REMEMBERED + 1)).tolist()
+        for low, high in zip(borders, borders[1:]):
+            if low < high:
+                fits = self._fit(last[begins[low:high]] << 32 | pieces[low:high])
+                last[ends[low:high][fits]] = pieces[low:high][fits]
+        # The way back from each word's end.
+        last = last[:-1]
+        used, at = np.zeros(len(text), bool), starts + lengths - 1
+        while len(at):
+            used[at] = True
+            before = at - self.sizes[np.minimum(last[at], self.start)]
+            at = before[before >= start[at]]
+        path = last[used].astype(np.int32)
+        ends = np.cumsum(np.add.reduceat(used, starts, dtype=np.int64))
+        data, highs = path.tobytes(), (4 * ends).tolist()
+        yield from zip(words, map(data.__getitem__, map(slice, [0, *highs], highs)))
+        for word in np.unique(np.searchsorted(ends, np.flatnonzero(path >= self.start), "right")).tolist():
+            own = path[ends[word - 1] if word else 0:ends[word]].tolist()
+            yield words[word], np.array(self._without_characters(own), np.int32).tobytes()
+
+    def _characters(self, text: str) -> np.ndarray:
+        """The number of each character."""
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        numbers = self.by_point[points]
+        if len(new := np.flatnonzero(numbers < 0)):
+            for point in set(points[new].tolist()):
+                self.by_point[point] = self._character(chr(point))
+            numbers = self.by_point[points]
+        return numbers.astype(np.int64)
+
+    def _fit(self, pairs: np.ndarray) -> np.ndarray:
+        """`_stay_apart` for pairs of numbers, the left one in the upper half."""
+        slots = (pairs * 0x9E3779B97F4A7C1 >> 20) & (REMEMBERED_NEIGHBOURS - 1)
+        fits, new = self.fitting[slots], np.flatnonzero(self.neighbours[slots] != pairs)
+        if len(new):
+            first, places = np.unique(pairs[new], return_inverse=True)
+            found = [self._stay_apart(self.names[p >> 32], self.names[p & 0xFFFFFFFF]) for p in first.tolist()]
+            fits[new] = np.array(found)[places]
+            # Of pairs with one place, the same must leave both its number and its answer there.
+            taken, one = np.unique(slots[new], return_index=True)
+            self.neighbours[taken], self.fitting[taken] = pairs[new[one]], fits[new[one]]
+        return fits
+
     def _merges(self, piece: str) -> tuple[list[float], list[str], list[str], bool]:
         """How merging builds a piece from its characters: the rank of each merge, then infinity; the first and the
         last part before each; and whether the piece is what comes out."""
@@ -236,13 +299,19 @@ def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield batch.slice(low, TEXTS_AT_ONCE)
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: PieceModel) -> Encoder:
+    """Python workers serve many tasks, so later ones find the words and neighbours of earlier ones."""
+    return Encoder(model)
+
+
 def encoded(text: Column, model: PieceModel) -> Column:
     """The ids of a text's pieces; a null text has none."""
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model)
+        encoder = _encoder(model)
         for texts in _parts(batches):
-            ids = [np.array(encoder.encode(t.as_py() or ""), np.int32) for t in texts]
+            ids = list(encoder.encode_all([t.as_py() or "" for t in texts]))
             ends = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32)))
 
