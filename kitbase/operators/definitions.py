@@ -42,6 +42,12 @@ SELECT b.set_num, b.theme_id, l.is_licensed AS ip_dependent
 FROM {brick_sets} b JOIN {licensed} l ON b.theme_id = l.id
 """
 
+
+def complexity(lines: str, theme_mean: str, colours: str) -> str:
+    """The certified score of a set from its non-spare lines, their mean in its theme, and its colours."""
+    return f"round({lines} / {theme_mean} * (1 + ln(1 + {colours})), 4)"
+
+
 # The theme mean is an aggregate joined back, not a window, so a theme with a large share of all sets
 # is combined before the shuffle.
 SET_COMPLEXITY_SCORE = """
@@ -52,7 +58,7 @@ WITH themed AS (
 means AS (SELECT theme_id, avg(non_spare_parts) AS m FROM themed GROUP BY theme_id)
 SELECT t.set_num, t.theme_id, t.non_spare_parts, t.unique_colors,
        round(m.m, 2) AS avg_non_spare_parts_by_theme,
-       round(t.non_spare_parts / m.m * (1 + ln(1 + t.unique_colors)), 4) AS set_complexity_score
+       """ + complexity("t.non_spare_parts", "m.m", "t.unique_colors") + """ AS set_complexity_score
 FROM themed t JOIN means m ON t.theme_id = m.theme_id
 """
 

@@ -117,3 +117,20 @@ def resale_price_index(history: DataFrame, flags: DataFrame) -> DataFrame:
     solved = pairs.groupBy("ip_dependent").applyInPandas(
         _index_of_years, "ip_dependent boolean, year int, n_sets long, n_pairs long, price_index double")
     return solved.withColumn("price_index", F.when(~F.isnan("price_index"), F.col("price_index")))
+
+
+def premium_at_retirement(observations: DataFrame, retired: DataFrame) -> DataFrame:
+    """Each retired set's last resale premium up to its retirement and the first one after it.
+
+    `retired` has one `retired_on` per set. Rows of a set's day are summed up first, so a set with very many
+    observations joins with one row a day, and the two sought days are extremes of a plain aggregate.
+    """
+    days = observations.groupBy("set_num", "observed_on").agg(F.max("original_rrp").alias("retail"), F.max("secondary_price").alias("resale"))
+    priced = days.where((F.col("retail") > 0) & F.col("resale").isNotNull()).select(
+        "set_num", F.struct("observed_on", ((F.col("resale") - F.col("retail")) / F.col("retail")).alias("premium")).alias("day"))
+    early = F.col("day.observed_on") <= F.col("retired_on")
+    found = priced.join(retired, "set_num").groupBy("set_num", "retired_on").agg(
+        F.max(F.when(early, F.col("day"))).alias("before"), F.min(F.when(~early, F.col("day"))).alias("after"))
+    return found.select("set_num", "retired_on", F.col("before.observed_on").alias("before_on"), F.col("before.premium").alias("premium_before"),
+                        F.col("after.observed_on").alias("after_on"), F.col("after.premium").alias("premium_after"),
+                        (F.col("after.premium") - F.col("before.premium")).alias("premium_change"))

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitbase import documentation
-from kitbase.operators import events, explore, feed, hierarchy, inventory, metrics, prices, quality, risk, silver
+from kitbase.operators import cox, events, explore, feed, hierarchy, history, inventory, metrics, prices, quality, risk, silver
 from kitbase.plans import semantic_layer
 from kitbase.plans.workspace import new_work_dir
 from kitbase.sources import landing
 from kitbase.schemas import CATALOG_TABLES, RAW_TABLES, SIDE_TABLES
 from kitbase.sources.tables import Tables, table_path
 from kitbase.streaming import increments
+from kitbase.streaming.score_store import ScoreStore
 from kitbase.streaming.stores import PriceStore
 
 # Licensed root theme ids configured for the bundled catalog.
@@ -316,6 +317,14 @@ def premium_around_retirement(spark: SparkSession, tables_dir: str) -> DataFrame
         prices.set_price_history(c.t.set_prices), c.flags(), risk.retirement_dates(c.t.set_retirements))
 
 
+def premium_at_retirement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What retirement does to the price: each retired set's last resale premium before it and its first one after."""
+    c = Catalog(spark, tables_dir)
+    premiums = prices.premium_at_retirement(c.t.set_prices, risk.retirement_dates(c.t.set_retirements))
+    return premiums.join(c.flags().select("set_num", "ip_dependent"), "set_num", "left").select(
+        "set_num", "ip_dependent", "retired_on", "before_on", "premium_before", "after_on", "premium_after", "premium_change")
+
+
 def resale_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Catalog(spark, tables_dir)
     return prices.resale_price_index(prices.set_price_history(c.t.set_prices), c.flags())
@@ -391,6 +400,23 @@ def feed_inventory_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.inventory_changes(t.inventory_parts, feed.valid_feed_lines(t.inventory_feed))
 
 
+def inventory_line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every inventory line with the batches between which it held; rejected feed rows are quarantined."""
+    t, out = Tables(spark, tables_dir), new_work_dir(spark, "inventory_line_history")
+    feed.write_validated(feed.validate_feed(t.inventory_feed.dropDuplicates(list(feed.FEED_COLUMNS))), f"{out}/feed")
+    history.inventory_line_history(t.inventory_parts, spark.read.parquet(f"{out}/feed/valid")).write.parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
+
+
+def incremental_complexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sets that become, or stop being, unusually complex with each weekly batch of the feed."""
+    t, out = Tables(spark, tables_dir), new_work_dir(spark, "incremental_complexity")
+    feed.write_validated(feed.validate_feed(t.inventory_feed.dropDuplicates(list(feed.FEED_COLUMNS))), f"{out}/feed")
+    store = ScoreStore(spark, f"{out}/scores", t.inventories, t.brick_sets)
+    store.start(t.inventory_parts)
+    return store.apply(spark.read.parquet(f"{out}/feed/valid"))
+
+
 def _merged_lines(spark: SparkSession, tables_dir: str, out: str) -> str:
     """Validate and quarantine the feed, merge it, write the merged lines; returns their folder."""
     t = Tables(spark, tables_dir)
@@ -605,6 +631,16 @@ def retirement_risk_report(spark: SparkSession, tables_dir: str, model_path: str
     return spark.read.parquet(f"{run.out}/risk_report")
 
 
+def retirement_hazard_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much faster licensed sets retire, with complexity, figures and transparent parts held equal."""
+    run = RiskRun(spark, tables_dir)
+    released = run.base.where(F.col("year") <= SCORE_DATE.year)
+    rows = run._save(risk.lifetimes(released, run.c.t.set_retirements, SCORE_DATE), "lifetimes")
+    covariates = (risk.FLAG_FEATURE, *risk.NUMERIC_FEATURES)
+    ratios = cox.hazard_ratios(cox.fit_cox(rows.withColumn(risk.FLAG_FEATURE, F.col(risk.FLAG_FEATURE).cast("int")), covariates), covariates)
+    return spark.createDataFrame(ratios, "covariate string, hazard_ratio double, ci_low double, ci_high double, n_sets long, n_retired long")
+
+
 # The backtest fits at the first date and scores the later ones with the same model.
 BACKTEST_FIT = dt.date(2021, 12, 31)
 BACKTEST_DATES = (dt.date(2023, 6, 30), dt.date(2024, 12, 31))
