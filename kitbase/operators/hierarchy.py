@@ -19,10 +19,34 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitbase.plans.workspace import written
+
+
+# Rounds of the walk that share a job.
+ROUNDS_AT_ONCE = 3
+
+
 def _edges(themes: DataFrame) -> DataFrame:
     return themes.select("id", "parent_id").where(F.col("id").isNotNull()).dropDuplicates(["id", "parent_id"])
 
 
+def _further(walk: DataFrame) -> DataFrame:
+    """Twice the reach: each open chain goes on with the chain of its last parent."""
+    further = walk.select(F.col("id").alias("next_id"), F.col("chain").alias("next_chain"), F.col("last_parent").alias("next_parent"))
+    on = F.col("open") & (F.col("last_parent") == F.col("next_id"))
+    joined = walk.join(further, on, "left")
+    chain = F.when(F.col("next_id").isNull(), F.col("chain")).otherwise(F.concat("chain", "next_chain"))
+    parent = F.when(F.col("next_id").isNull(), F.col("last_parent")).otherwise(F.col("next_parent"))
+    walk = joined.select("id", chain.alias("chain"), parent.alias("last_parent"), (F.col("open") & F.col("next_id").isNotNull()).alias("open"))
+    # A chain that came back to a theme ends before it; so does one whose next theme is in it.
+    passed = F.size(F.array_distinct("chain"))
+    return walk.select(
+        "id", F.slice("chain", F.lit(1), passed).alias("chain"),
+        F.when(passed < F.size("chain"), F.get("chain", passed)).otherwise(F.col("last_parent")).alias("last_parent"), "open",
+    ).withColumn("open", F.col("open") & F.col("last_parent").isNotNull() & ~F.coalesce(
+        F.array_contains("chain", F.col("last_parent")), F.lit(False)))
+
+
 def theme_walk(themes: DataFrame) -> DataFrame:
     """`(id, parent_id, chain, last_parent)`: each theme's ancestor chain, itself first.
 
@@ -30,25 +54,17 @@ def theme_walk(themes: DataFrame) -> DataFrame:
     ends at a root; otherwise an id already in the chain (a cycle) or an id
     that is no theme (a dangling parent).
     """
-    edges = _edges(themes).checkpoint()
+    edges = _edges(themes)
     walk = edges.select("id", F.array("id").alias("chain"), F.col("parent_id").alias("last_parent"), F.lit(True).alias("open"))
     # Each round appends the chain of the last parent, so chains double until
     # they end; a hierarchy of depth d takes about log2(d) rounds.
-    while walk.where("open").limit(1).count():
-        further = walk.select(F.col("id").alias("next_id"), F.col("chain").alias("next_chain"), F.col("last_parent").alias("next_parent"))
-        on = walk["open"] & (walk["last_parent"] == further["next_id"])
-        joined = walk.join(further, on, "left")
-        chain = F.when(F.col("next_id").isNull(), F.col("chain")).otherwise(F.concat("chain", "next_chain"))
-        parent = F.when(F.col("next_id").isNull(), F.col("last_parent")).otherwise(F.col("next_parent"))
-        walk = joined.select("id", chain.alias("chain"), parent.alias("last_parent"),
-                             (F.col("open") & F.col("next_id").isNotNull()).alias("open"))
-        # A chain that came back to a theme ends before it; so does one whose next theme is in it.
-        passed = F.size(F.array_distinct("chain"))
-        walk = walk.select(
-            "id", F.slice("chain", F.lit(1), passed).alias("chain"),
-            F.when(passed < F.size("chain"), F.get("chain", passed)).otherwise(F.col("last_parent")).alias("last_parent"), "open",
-        ).withColumn("open", F.col("open") & F.col("last_parent").isNotNull() & ~F.coalesce(
-            F.array_contains("chain", F.col("last_parent")), F.lit(False))).checkpoint()
+    while True:
+        for _ in range(ROUNDS_AT_ONCE):
+            walk = _further(walk)
+        # A table tells plans its true size, so that it is broadcast to the sets and not the other way round.
+        walk = written(walk, "themes")
+        if not walk.where("open").head(1):
+            break
     longest = walk.groupBy("id").agg(F.max_by(F.struct("chain", "last_parent"), F.size("chain")).alias("fin"))
     return longest.join(edges, "id").select("id", "parent_id", "fin.chain", "fin.last_parent")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kitbase import documentation
 from kitbase.operators import cox, events, explore, feed, hierarchy, history, inventory, metrics, prices, quality, risk, silver
 from kitbase.plans import semantic_layer
-from kitbase.plans.workspace import new_work_dir
+from kitbase.plans.workspace import new_work_dir, written
 from kitbase.sources import landing
 from kitbase.schemas import CATALOG_TABLES, RAW_TABLES, SIDE_TABLES
 from kitbase.sources.tables import Tables, table_path
@@ -63,13 +63,12 @@ class Catalog:
     def walk(self) -> DataFrame:
         """Each theme's ancestor chain, materialised once per catalog.
 
-        The themes dimension is walked level by level; the result is
-        checkpointed to the shared checkpoint folder so that plans using both
-        the lineage and the licence flags run the walk once and start from a
-        short lineage.
+        The result is written, so that plans using both the lineage and the
+        licence flags run the walk once, start from a short lineage and know
+        that the table is small.
         """
         if self._walk is None:
-            self._walk = hierarchy.theme_walk(self.t.themes).checkpoint()
+            self._walk = written(hierarchy.theme_walk(self.t.themes), "themes")
         return self._walk
 
     def licensed(self) -> DataFrame:

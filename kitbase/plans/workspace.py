@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,3 +24,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared root."""
     return f"{shared_root(spark)}/kitbase/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """`df` as a Parquet table in a fresh folder: computed once, and with a size that plans can rely on."""
+    path = f"{new_work_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
