@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from kitbase.llm import chat, exact, merkle, mixture, neighbours, passages, personal, pieces, quality, runs, simhash, token_tree, warc
 from kitbase.llm.work import id_of
-from kitbase.plans.workspace import new_work_dir
+from kitbase.plans.workspace import new_work_dir, only_result
 from kitbase.sources.tables import read_table
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the smallest id of its group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    groups = only_result(spark, "near_duplicates", lambda: simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents")))
     return groups.select(id_of("row").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          "component_id")
 
@@ -141,7 +141,8 @@ def checked_manifest(documents: DataFrame) -> DataFrame:
         return merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", n_chars, "text")))
 
     received = F.when(F.col("received_n_chars").eqNullSafe(F.col("n_chars")), F.lit(None)).otherwise(leaf("received_n_chars"))
-    rows = merkle.manifest(documents, leaf("n_chars"), carried={"changed_leaf": received})
+    rows = only_result(documents.sparkSession, "manifest", lambda: merkle.manifest(
+        documents, leaf("n_chars"), carried={"changed_leaf": received}))
     folded = merkle.folded_root(F.coalesce("changed_leaf", "leaf"), F.col("proof"))
     return rows.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
                        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -29,7 +29,7 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNKNOWN_PENALTY = 10.0
 # Words and neighbours whose pieces a task remembers, and the longest such word.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 REMEMBERED_NEIGHBOURS = 1 << 20
 LONGEST_REMEMBERED = 48
 # Texts whose results are held at a time.

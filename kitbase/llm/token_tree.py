@@ -2,7 +2,8 @@
 
 A text is cut into pre-tokens, which a byte-level BPE encodes independently. Groups of them are the leaves of a segment
 tree with the characters and tokens of every subtree. An edit finds its leaf from the root, cuts pre-tokens anew from
-there until it meets an old leaf's border behind the edit, and updates the sums above the leaves it touched.
+there until it meets an old leaf's border behind the edit, and updates the sums above the leaves it touched. Leaves that
+grow too large are split, so an edit costs as much after many others as before.
 """
 
 from __future__ import annotations
@@ -54,6 +55,11 @@ class Counter:
         return count
 
 
+def _leaves(chars: list[int], tokens: list[int], size: int) -> list[tuple[int, int]]:
+    """The characters and tokens of each `size` pre-tokens."""
+    return [(sum(chars[i:i + size]), sum(tokens[i:i + size])) for i in range(0, len(chars), size)]
+
+
 class CountTree:
     """Sums of characters and tokens. Node i has the children 2i and 2i + 1; the leaves are the last half."""
 
@@ -62,16 +68,19 @@ class CountTree:
 
     @classmethod
     def of(cls, text: str, counter: Counter) -> CountTree:
-        cut, count = counter.cut.findall(text), counter.tokens
-        groups = [cut[i:i + LEAF_PRE_TOKENS] for i in range(0, len(cut), LEAF_PRE_TOKENS)]
-        size = 1 << max(0, len(groups) - 1).bit_length()
-        chars, tokens = [0] * (2 * size), [0] * (2 * size)
-        for i, group in enumerate(groups, size):
-            chars[i], tokens[i] = sum(map(len, group)), sum(map(count, group))
-        for i in range(size - 1, 0, -1):
-            chars[i], tokens[i] = chars[2 * i] + chars[2 * i + 1], tokens[2 * i] + tokens[2 * i + 1]
+        cut = counter.cut.findall(text)
+        tree = cls([0, 0], [0, 0])
+        tree.build(_leaves([*map(len, cut)], [*map(counter.tokens, cut)], LEAF_PRE_TOKENS))
         counter.encoded_chars += len(text)
-        return cls(chars, tokens)
+        return tree
+
+    def build(self, leaves: list[tuple[int, int]]) -> None:
+        """Makes the tree anew from the characters and tokens of its leaves."""
+        self.leaves = size = 1 << max(0, len(leaves) - 1).bit_length()
+        self.chars, self.tokens = ([0] * size + [leaf[i] for leaf in leaves] + [0] * (size - len(leaves)) for i in (0, 1))
+        for i in range(size - 1, 0, -1):
+            self.chars[i] = self.chars[2 * i] + self.chars[2 * i + 1]
+            self.tokens[i] = self.tokens[2 * i] + self.tokens[2 * i + 1]
 
     @property
     def total(self) -> int:
@@ -102,7 +111,7 @@ class CountTree:
         shift = len(edited) - len(text)
         first, begin = self.leaf_at(max(0, start - LOOKAHEAD - 1))
         leaf, border = first, begin + self.chars[first]
-        at, tokens = begin, 0
+        at, chars, tokens = begin, [], []
         for match in counter.cut.finditer(edited, begin):
             # Ends where an old leaf behind the edit ended too: from there on, all is cut as before.
             while leaf < 2 * self.leaves - 1 and (border < stop or border + shift < at):
@@ -110,15 +119,24 @@ class CountTree:
                 border += self.chars[leaf]
             if at > begin and at == border + shift and border >= stop:
                 break
-            tokens += counter.tokens(match[0])
+            chars.append(len(match[0]))
+            tokens.append(counter.tokens(match[0]))
             at = match.end()
         else:
             leaf = 2 * self.leaves - 1
         counter.encoded_chars += at - begin
-        for swallowed in range(first + 1, leaf + 1):
-            if self.chars[swallowed]:
-                self.put(swallowed, 0, 0)
-        self.put(first, at - begin, tokens)
+        # A leaf may grow to twice its size before it is split.
+        new = _leaves(chars, tokens, LEAF_PRE_TOKENS if len(chars) > 2 * LEAF_PRE_TOKENS else 2 * LEAF_PRE_TOKENS)
+        while leaf < 2 * self.leaves - 1 and not self.chars[leaf + 1] and leaf - first + 1 < len(new):
+            leaf += 1
+        if leaf - first + 1 < len(new):
+            old = list(zip(self.chars, self.tokens))
+            self.build([x for x in (*old[self.leaves:first], *new, *old[leaf + 1:]) if x[0]])
+            return edited
+        for place in range(first, leaf + 1):
+            own = new[place - first] if place - first < len(new) else (0, 0)
+            if own != (self.chars[place], self.tokens[place]):
+                self.put(place, *own)
         return edited
 
 

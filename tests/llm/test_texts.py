@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
 import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
@@ -65,9 +66,9 @@ def test_pieces_equal_the_library_and_decode_back(odd_docs):
     model, library, rng = pieces.read_model(path), sentencepiece.SentencePieceProcessor(model_file=path), random.Random(1)
     encoder = pieces.Encoder(model)
     parts = ["a", "the", " ", "   ", "\n", "▁", "é", "你", "🦙", "ing", "xx", "<s>", "<0x0A>", "\0", "1"]
-    for _ in range(3000):
-        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 14)))
-        assert encoder.encode(text) == library.encode(text), text
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 14))) for _ in range(3000)]
+    for text, together in zip(texts, encoder.encode_all(texts)):
+        assert encoder.encode(text) == together.tolist() == library.encode(text), text
     ids = odd_docs.select("text", pieces.encoded(F.col("text"), model).alias("ids"))
     for r in ids.withColumn("back", pieces.decoded(F.col("ids"), model)).collect():
         assert r.back == (r.text or "").replace("▁", " ") and r.ids == library.encode(r.text or "")
@@ -100,6 +101,20 @@ def test_edited_counts_equal_full_counts(monkeypatch):
             assert tree.total == len(counter.encoding.encode_ordinary(text)) and tree.chars[1] == len(text)
 
 
+@pytest.mark.parametrize("place", ["end", "middle", "start"])
+def test_later_edits_cost_no_more_than_early_ones(place):
+    counter = token_tree.Counter(token_tree.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")))
+    text = "some words to begin with " * 40
+    tree, costs = token_tree.CountTree.of(text, counter), []
+    for i in range(3000):
+        at, before = {"end": len(text), "middle": 500, "start": 0}[place], counter.encoded_chars
+        text = tree.edit(text, at, at, f"and {i} more words ", counter)
+        costs.append(counter.encoded_chars - before)
+    # Two leaves of up to 128 pre-tokens each, which have some five characters.
+    assert max(costs) < 2000
+    assert tree.total == len(counter.encoding.encode_ordinary(text)) and tree.chars[1] == len(text)
+
+
 def test_edits_of_odd_documents(odd_docs):
     edit = "array<struct<start: int, stop: int, replacement: string>>"
     edits = F.when(F.col("doc_id") % 2 == 1, F.from_json(F.lit('[{"start": 3, "stop": 9, "replacement": "new"}, null, {"start": 1}]'), edit))
