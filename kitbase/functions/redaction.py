@@ -8,6 +8,8 @@ redacting once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,14 +35,21 @@ PASSWORD_MARKER = '"attr":"password"'
 PASSWORD_TEXT_PATTERN = r'("text"\s*:\s*")(?:[^"\\]|\\.)*+(")'
 
 
-def redact_payload(payload: Column) -> Column:
-    """The payload with passwords, e-mail addresses, tokens and card numbers masked; NULL stays NULL."""
+PATTERNS = (EMAIL_PATTERN, TOKEN_PATTERN, CARD_PATTERN)
+
+
+def redact_payload(payload: Column, patterns: Sequence[str] = PATTERNS) -> Column:
+    """The payload with passwords and all matches of `patterns` masked; NULL stays NULL.
+
+    Pass `(*PATTERNS, own)` to mask more than e-mail addresses, tokens and card numbers. Patterns are Java regular
+    expressions and run one after the other; one that matches the mask itself would be applied to it again.
+    """
     masked_password = F.when(
         payload.contains(PASSWORD_MARKER),
         F.regexp_replace(payload, F.lit(PASSWORD_TEXT_PATTERN), F.lit("$1" + MASK + "$2")),
     ).otherwise(payload)
     out = masked_password
-    for pattern in (EMAIL_PATTERN, TOKEN_PATTERN, CARD_PATTERN):
+    for pattern in patterns:
         replaced = F.regexp_replace(out, F.lit(pattern), F.lit(MASK))
         guard = GUARDS.get(pattern)
         out = replaced if guard is None else F.when(out.contains(guard), replaced).otherwise(out)

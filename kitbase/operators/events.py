@@ -11,11 +11,12 @@ all events.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitbase.functions.redaction import redact_payload
+from kitbase.functions.redaction import PATTERNS, redact_payload
 from kitbase.functions.timestamps import ntz
 
 EVENT_COLUMNS = ("event_id", "session_id", "ts", "event_type", "source", "payload")
@@ -27,8 +28,8 @@ INPUT_SOURCE = 5
 BOOKMARK_KINDS = {FULL_SNAPSHOT: "snapshot", META: "navigation", CUSTOM: "custom"}
 
 
-def redact_events(events: DataFrame) -> DataFrame:
-    return events.select(*[redact_payload(F.col(c)).alias(c) if c == "payload" else c for c in EVENT_COLUMNS])
+def redact_events(events: DataFrame, patterns: Sequence[str] = PATTERNS) -> DataFrame:
+    return events.select(*[redact_payload(F.col(c), patterns).alias(c) if c == "payload" else c for c in EVENT_COLUMNS])
 
 
 def cut_events(events: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -54,6 +55,24 @@ def inject_events(events: DataFrame, payload: str = '{"tag":"injected"}', delay_
     return events.select(*EVENT_COLUMNS).unionByName(markers)
 
 
+def add_events(events: DataFrame, added: DataFrame) -> DataFrame:
+    """All events plus custom ones at given times of their sessions.
+
+    `added` has (session_id, seconds, payload), with the seconds since the session's start; a NULL session_id stands for
+    every session. Events for sessions that were never recorded are left out.
+    """
+    starts = session_starts(events)
+    own = added.where(F.col("session_id").isNotNull()).join(starts, "session_id")
+    # What goes into every session is a short script, and each session takes all of it.
+    script = added.where(F.col("session_id").isNull()).agg(F.collect_list(F.struct("seconds", "payload")).alias("script"))
+    shared = starts.withColumn("e", F.explode(script.scalar())).select("session_id", "e.seconds", "e.payload", "session_start")
+    placed = own.select("session_id", "seconds", "payload", "session_start").unionByName(shared).select(
+        F.lit(None).cast("bigint").alias("event_id"), "session_id",
+        F.timestamp_add("MICROSECOND", F.round(F.col("seconds") * 1_000_000).cast("bigint"), F.col("session_start")).alias("ts"),
+        F.lit(CUSTOM).cast("int").alias("event_type"), F.lit(None).cast("int").alias("source"), "payload")
+    return events.select(*EVENT_COLUMNS).unionByName(placed)
+
+
 def retime_events(events: DataFrame, start: dt.datetime, end: dt.datetime, speed: int = 2) -> DataFrame:
     """Divide the time gaps inside [start, end] by `speed`; later events move earlier by the time saved.
 

@@ -84,6 +84,13 @@ def licensed_themes(walk: DataFrame, licensed_ids: Iterable[int]) -> DataFrame:
     return walk.select("id", F.coalesce(F.arrays_overlap("chain", ids), F.lit(False)).alias("is_licensed"))
 
 
+def propagate_flag(walk: DataFrame, themes: DataFrame, flag: str) -> DataFrame:
+    """`(id, <flag>)`: true if the boolean column `flag` is true for the theme or any ancestor it reaches."""
+    flagged = themes.where(F.col(flag)).select(F.col("id").alias("ancestor")).distinct()
+    reached = walk.select("id", F.explode("chain").alias("ancestor")).join(flagged, "ancestor", "left_semi").select("id").distinct()
+    return walk.select("id").join(reached.withColumn(flag, F.lit(True)), "id", "left").select("id", F.coalesce(flag, F.lit(False)).alias(flag))
+
+
 def theme_lineage(walk: DataFrame) -> DataFrame:
     """`(id, root_id, depth, path)` for every theme whose parent chain ends at a root."""
     return walk.where(F.col("last_parent").isNull()).select(

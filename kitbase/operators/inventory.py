@@ -133,3 +133,18 @@ def exclusive_elements(lines: DataFrame) -> DataFrame:
     own = F.coalesce(F.col("own"), F.lit(0))
     return n_elements.join(exclusive, "set_num", "left").select(
         "set_num", "n_elements", own.alias("exclusive_elements"), (own / F.col("n_elements")).alias("exclusive_share"))
+
+
+def element_availability(lines: DataFrame, retirements: DataFrame) -> DataFrame:
+    """Per element: the sets that use it, how many of them are live, the last live one, and when the element was gone.
+
+    `retirements` has one `retired_on` for each set that is retired by now. A part that very many sets use is combined
+    before the shuffle, as all columns are counts and extremes.
+    """
+    elements = lines.select("set_num", "part_num", "color_id").distinct().join(retirements.select("set_num", "retired_on"), "set_num", "left")
+    live = F.col("retired_on").isNull()
+    return elements.groupBy("part_num", "color_id").agg(
+        F.count(F.lit(1)).alias("n_sets"), F.count_if(live).alias("n_live_sets"), F.min(F.when(live, F.col("set_num"))).alias("live_set"),
+        F.max("retired_on").alias("retired_on"),
+    ).select("part_num", "color_id", "n_sets", "n_live_sets", F.when(F.col("n_live_sets") == 1, F.col("live_set")).alias("last_live_set"),
+             F.when(F.col("n_live_sets") == 0, F.col("retired_on")).alias("gone_on"))

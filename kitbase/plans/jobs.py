@@ -303,6 +303,14 @@ def exclusive_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
         c.latest(), c.t.inventory_parts.select("inventory_id", "part_num", "color_id", "is_spare")))
 
 
+def element_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each element, how many live sets still use it, and since when none does."""
+    c = Catalog(spark, tables_dir)
+    retired = risk.retirement_dates(c.t.set_retirements).where(F.col("retired_on") <= F.lit(SCORE_DATE))
+    return inventory.element_availability(inventory.current_lines(
+        c.latest(), c.t.inventory_parts.select("inventory_id", "part_num", "color_id", "is_spare")), retired)
+
+
 # Prices
 
 
@@ -399,28 +407,31 @@ def feed_inventory_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.inventory_changes(t.inventory_parts, feed.valid_feed_lines(t.inventory_feed))
 
 
+def _valid_feed(t: Tables, out: str) -> DataFrame:
+    """The valid feed lines, written under `out` beside the quarantined rejects and read back."""
+    feed.write_validated(feed.validate_feed(t.inventory_feed.dropDuplicates(list(feed.FEED_COLUMNS))), f"{out}/feed")
+    return t.spark.read.parquet(f"{out}/feed/valid")
+
+
 def inventory_line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every inventory line with the batches between which it held; rejected feed rows are quarantined."""
     t, out = Tables(spark, tables_dir), new_work_dir(spark, "inventory_line_history")
-    feed.write_validated(feed.validate_feed(t.inventory_feed.dropDuplicates(list(feed.FEED_COLUMNS))), f"{out}/feed")
-    history.inventory_line_history(t.inventory_parts, spark.read.parquet(f"{out}/feed/valid")).write.parquet(f"{out}/history")
+    history.inventory_line_history(t.inventory_parts, _valid_feed(t, out)).write.parquet(f"{out}/history")
     return spark.read.parquet(f"{out}/history")
 
 
 def incremental_complexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sets that become, or stop being, unusually complex with each weekly batch of the feed."""
     t, out = Tables(spark, tables_dir), new_work_dir(spark, "incremental_complexity")
-    feed.write_validated(feed.validate_feed(t.inventory_feed.dropDuplicates(list(feed.FEED_COLUMNS))), f"{out}/feed")
     store = ScoreStore(spark, f"{out}/scores", t.inventories, t.brick_sets)
     store.start(t.inventory_parts)
-    return store.apply(spark.read.parquet(f"{out}/feed/valid"))
+    return store.apply(_valid_feed(t, out))
 
 
 def _merged_lines(spark: SparkSession, tables_dir: str, out: str) -> str:
     """Validate and quarantine the feed, merge it, write the merged lines; returns their folder."""
     t = Tables(spark, tables_dir)
-    feed.write_validated(feed.validate_feed(t.inventory_feed), f"{out}/feed")
-    merged = feed.merge_feed(t.inventory_parts, feed.valid_feed_lines(t.inventory_feed))
+    merged = feed.merge_feed(t.inventory_parts, _valid_feed(t, out))
     merged.write.mode("overwrite").parquet(f"{out}/inventory_parts")
     return f"{out}/inventory_parts"
 

@@ -56,9 +56,12 @@ def with_column_comments(df: DataFrame, comments: Mapping[str, str]) -> DataFram
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, qualified: str, table_comment: str | None,
-                    column_comments: Mapping[str, str]) -> None:
-    """Replace a table's data and schema, then reapply its table and column comments."""
-    with_column_comments(df, column_comments).write.mode("overwrite").format("parquet").saveAsTable(qualified)
+                    column_comments: Mapping[str, str], table_format: str = "parquet") -> None:
+    """Replace a table's data and schema, then reapply its table and column comments.
+
+    `table_format` is any format that Spark can save tables in, also one that a package adds.
+    """
+    with_column_comments(df, column_comments).write.mode("overwrite").format(table_format).saveAsTable(qualified)
     if table_comment is not None:
         spark.sql(f"COMMENT ON TABLE {qualified} IS :c", args={"c": table_comment})
 
@@ -88,14 +91,15 @@ def licensed_table(schema: str) -> str:
     return f"`{schema}_resolved`.`licensed_themes`"
 
 
-def write_themes(spark: SparkSession, schema: str, themes: DataFrame, licensed_ids: Iterable[int]) -> None:
+def write_themes(spark: SparkSession, schema: str, themes: DataFrame, licensed_ids: Iterable[int],
+                 table_format: str = "parquet") -> None:
     """Write the flagged themes, and the licence that each theme inherits."""
     licensed_ids = tuple(licensed_ids)
     overwrite_table(spark, licensed_root_flag(themes, licensed_ids), f"`{schema}`.`themes`",
-                    documentation.TABLE_COMMENTS["themes"], documentation.COLUMN_COMMENTS["themes"])
+                    documentation.TABLE_COMMENTS["themes"], documentation.COLUMN_COMMENTS["themes"], table_format)
     create_schema(spark, f"{schema}_resolved", spark.catalog.getDatabase(schema).locationUri + "_resolved")
     resolved = licensed_themes(theme_walk(spark.table(f"`{schema}`.`themes`")), licensed_ids)
-    overwrite_table(spark, resolved, licensed_table(schema), None, {})
+    overwrite_table(spark, resolved, licensed_table(schema), None, {}, table_format)
 
 
 def attach_catalog(spark: SparkSession, schema: str, paths: Mapping[str, str], licensed_ids: Iterable[int]) -> None:
@@ -118,15 +122,15 @@ def publish_metric(spark: SparkSession, schema: str, view: str) -> None:
 
 
 def load_catalog(spark: SparkSession, schema: str, typed: Mapping[str, DataFrame], licensed_ids: Iterable[int],
-                 partitions: int | None = None) -> None:
+                 partitions: int | None = None, table_format: str = "parquet") -> None:
     """Overwrite the eight catalog tables from typed DataFrames; themes gain `is_licensed_root` first."""
     for name in CATALOG_TABLES:
         df = typed[name].repartition(partitions) if partitions else typed[name]
         if name == "themes":
-            write_themes(spark, schema, df, licensed_ids)
+            write_themes(spark, schema, df, licensed_ids, table_format)
         else:
             overwrite_table(spark, df, f"`{schema}`.`{name}`", documentation.TABLE_COMMENTS[name],
-                            documentation.COLUMN_COMMENTS[name])
+                            documentation.COLUMN_COMMENTS[name], table_format)
 
 
 def publish_metric_views(spark: SparkSession, schema: str) -> None:
