@@ -101,3 +101,28 @@ def test_nearest_vectors(spark):
     few = neighbours.nearest_neighbours(frame.where("vec_id < 4"), F.col("vec_id") == 0, 10)
     assert few.count() == 3
     assert neighbours.nearest_neighbours(frame.limit(0), F.col("vec_id") == 0, 10).count() == 0
+
+
+def test_nearest_vectors_with_a_tree_that_grows(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(120, 16))[rng.integers(0, 120, 24_000)] + 0.3 * rng.normal(size=(24_000, 16))
+    vectors[:3000] = vectors[0] + 0.01 * rng.normal(size=(3000, 16))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = frame.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), (F.col("vec_id") % 200 == 0).alias("is_query"))
+    # Fitted on 600 vectors at a time, so the top leaves are too large and get trees of their own.
+    leaves, visits = neighbours.search_plan(rows, len(vectors), float(np.sqrt((vectors ** 2).sum(axis=1).max())), 10, 0.97, 600)
+    sizes = {r["leaf"]: r["count"] for r in leaves.groupBy("leaf").count().collect()}
+    assert sum(sizes.values()) == len(vectors) and max(sizes.values()) <= neighbours.FULL_LEAF_ROWS
+    met = sum(sizes.get(leaf, 0) for r in visits.select("leaves").collect() for leaf in r.leaves)
+    assert met < 0.5 * len(vectors) * 120
+
+    found = {}
+    for r in neighbours.nearest_neighbours(frame, F.col("vec_id") % 200 == 0, 10, most_sampled=600).collect():
+        found.setdefault(r.query_id, set()).add(r.id)
+    hits = 0
+    for q in range(0, len(vectors), 200):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(found[q] & set(np.argsort(-scores)[:10].tolist()))
+        assert len(found[q]) == 10
+    assert hits >= 0.9 * 10 * 120
