@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitbase.functions.redaction import PATTERNS, redact_payload
@@ -158,3 +158,47 @@ def speed_up_waits(events: DataFrame, wait_seconds: int = 10, speed: int = 10) -
         "s", F.col("ts").alias("old_ts"), F.timestamp_add("MICROSECOND", F.col("start") + F.col("played"), epoch).alias("new_ts"))
     return events.join(moved, F.col("session_id").eqNullSafe(F.col("s")) & (F.col("ts") == F.col("old_ts")), "left").select(
         *[F.col("new_ts").alias("ts") if c == "ts" else c for c in EVENT_COLUMNS])
+
+
+# Tags of the steps that make up a form submission: what opens it, what goes wrong, and how it can end.
+SUBMIT, ERROR = "form_submit", "error"
+OUTCOMES = {"chart_render": "solved", "page_load": "abandoned"}
+
+
+def _latest(steps: DataFrame, value: Column, name: str, upto: int) -> DataFrame:
+    """`steps` with the last non-null `value` of the session, up to the row itself (`upto` 0) or the one before it (-1).
+
+    Values are carried within each hour of a session first, then over its hours, so that the steps of a long session
+    are spread among tasks.
+    """
+    order = F.struct("ts", "event_id")
+    steps = steps.withColumn("value", value)
+    in_hour = Window.partitionBy("session_id", "hour").orderBy("ts", "event_id").rowsBetween(Window.unboundedPreceding, upto)
+    earlier = Window.partitionBy("session_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = steps.groupBy("session_id", "hour").agg(F.max_by("value", F.when(F.col("value").isNotNull(), order)).alias("newest")).select(
+        "session_id", "hour", F.last("newest", ignorenulls=True).over(earlier).alias("carried"))
+    return steps.withColumn("here", F.last("value", ignorenulls=True).over(in_hour)).join(hours, ["session_id", "hour"]).withColumn(
+        name, F.coalesce("here", "carried")).drop("value", "here", "carried")
+
+
+def submission_attempts(events: DataFrame) -> DataFrame:
+    """One row for each form submission: its first step, retries and errors, and how and when it ended.
+
+    A submission is open after a submit step until the next step that ends it, so the latest of these steps tells
+    whether one is open.
+    """
+    tag = F.get_json_object("payload", "$.tag")
+    steps = distinct_events(events.where(F.col("event_type") == CUSTOM).select("session_id", "event_id", "ts", tag.alias("tag")).where(
+        F.col("tag").isin(SUBMIT, ERROR, *OUTCOMES)))
+    steps = steps.withColumn("hour", F.floor(F.timestamp_diff("SECOND", ntz(dt.datetime(1970, 1, 1)), F.col("ts")) / 3600))
+    submits = F.col("tag") == SUBMIT
+    known = _latest(steps, F.when(F.col("tag") != ERROR, submits), "was_open", -1).withColumn("was_open", F.coalesce("was_open", F.lit(False)))
+    first = F.when(submits & ~F.col("was_open"), F.struct("event_id", F.col("ts").alias("started_at")))
+    own = _latest(known, first, "attempt", 0).where(F.col("was_open") | submits)
+    ends = F.col("tag").isin(*OUTCOMES)
+    outcome = F.max(F.when(ends, F.col("tag")))
+    return own.groupBy("session_id", "attempt").agg(
+        F.max(F.when(ends, F.col("ts"))).alias("ended_at"),
+        F.coalesce(*[F.when(outcome == tag, name) for tag, name in OUTCOMES.items()], F.lit("open")).alias("outcome"),
+        F.count_if(submits & F.col("was_open")).alias("n_retries"), F.count_if(F.col("tag") == ERROR).alias("n_errors"),
+    ).select("session_id", "attempt.event_id", "attempt.started_at", "ended_at", "outcome", "n_retries", "n_errors")

@@ -134,3 +134,18 @@ def premium_at_retirement(observations: DataFrame, retired: DataFrame) -> DataFr
     return found.select("set_num", "retired_on", F.col("before.observed_on").alias("before_on"), F.col("before.premium").alias("premium_before"),
                         F.col("after.observed_on").alias("after_on"), F.col("after.premium").alias("premium_after"),
                         (F.col("after.premium") - F.col("before.premium")).alias("premium_change"))
+
+
+def figure_premium(premium: DataFrame, brick_sets: DataFrame, latest: DataFrame, inventory_minifigs: DataFrame, minifigs: DataFrame) -> DataFrame:
+    """Per figure: its priced sets, their mean resale premium, and how far that lies above what is usual for their themes.
+
+    A set counts once for a figure, however often it holds it. Figures that `minifigs` lacks have no name.
+    """
+    priced = premium.select("set_num", "secondary_market_premium").join(brick_sets.where("theme_id is not null").select("set_num", "theme_id"), "set_num")
+    usual = priced.groupBy("theme_id").agg(F.avg("secondary_market_premium").alias("usual"))
+    lifts = priced.join(usual, "theme_id").select("set_num", "secondary_market_premium", (F.col("secondary_market_premium") - F.col("usual")).alias("lift"))
+    uses = inventory_minifigs.select("inventory_id", "fig_num").join(latest, "inventory_id").select("fig_num", "set_num").distinct()
+    figures = uses.join(lifts, "set_num").groupBy("fig_num").agg(
+        F.count("*").alias("n_sets"), F.round(F.avg("secondary_market_premium"), 6).alias("mean_premium"), F.round(F.avg("lift"), 6).alias("mean_lift"))
+    names = minifigs.groupBy("fig_num").agg(F.min("name").alias("name"))
+    return figures.join(names, "fig_num", "left").select("fig_num", "name", "n_sets", "mean_premium", "mean_lift")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitbase import documentation
-from kitbase.operators import cox, events, explore, feed, hierarchy, history, inventory, metrics, prices, quality, risk, silver
+from kitbase.operators import cox, events, explore, feed, hierarchy, history, inventory, metrics, prices, quality, risk, silver, similarity
 from kitbase.plans import semantic_layer
 from kitbase.plans.workspace import new_work_dir, written
 from kitbase.sources import landing
@@ -311,6 +311,14 @@ def element_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
         c.latest(), c.t.inventory_parts.select("inventory_id", "part_num", "color_id", "is_spare")), retired)
 
 
+def similar_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each set the ten sets most alike in their pieces: substitutes for retiring sets, and reissues."""
+    c = Catalog(spark, tables_dir)
+    lines = inventory.current_lines(c.latest(), c.t.inventory_parts.select("inventory_id", "part_num", "color_id", "quantity", "is_spare"))
+    amounts = written(similarity.element_amounts(lines), "similar_sets")
+    return similarity.similar_sets(amounts, written(similarity.equal_sets(amounts), "similar_sets"))
+
+
 # Prices
 
 
@@ -341,6 +349,12 @@ def secondary_market_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Catalog(spark, tables_dir).premium()
 
 
+def figure_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures whose sets resell above their theme's usual premium."""
+    c = Catalog(spark, tables_dir)
+    return prices.figure_premium(c.premium(), c.t.brick_sets, c.latest(), c.t.inventory_minifigs, c.t.minifigs)
+
+
 def premium_by_licence(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Catalog(spark, tables_dir)
     joined = c.premium().join(c.flags().select("set_num", "ip_dependent"), "set_num")
@@ -493,6 +507,11 @@ def recording_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return events.recording_session_summary(Tables(spark, tables_dir).recording_events)
 
 
+def session_step_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each form submission of the recorded sessions through errors and retries to its outcome."""
+    return events.submission_attempts(Tables(spark, tables_dir).recording_events)
+
+
 # Retirement risk
 
 # Labels: sets live at the cutoff, positive when retired within the horizon.
