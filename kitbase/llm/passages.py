@@ -32,9 +32,11 @@ ANCHOR_WORDS = 4
 BLOCK_WORDS = 1 << 20
 HASH_BYTES = 6
 ANCHOR_MASK = np.uint64((1 << 48) - 1)
-# An anchor is full from so many windows on. Blocks only report anchors with COUNTED_WINDOWS, so one that isn't found to
-# be full has less than FULL_ANCHOR + COUNTED_WINDOWS x blocks.
+# An anchor is full from so many windows on. Every task is sent the list of full anchors, so it has the MOST_FULL fullest
+# ones: any other anchor has less than one in MOST_FULL of all windows. Blocks only report anchors with COUNTED_WINDOWS,
+# which adds less than COUNTED_WINDOWS in BLOCK_WORDS. So a group never has more than FULL_ANCHOR windows and 0.003 % of all.
 FULL_ANCHOR = 1 << 14
+MOST_FULL = 100_000
 COUNTED_WINDOWS = 16
 # Rows of one anchor that are held before repeated ones among them are let go.
 HELD_ROWS = 1 << 16
@@ -231,14 +233,15 @@ def _keys(id_column: str, text_column: str) -> tuple[Column, Column]:
 
 
 def window_groups(docs: DataFrame, window: int = 13, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Rows of FACTORS. Equal windows of different blocks have the same `anchor`, and none has very many different ones.
+    """Rows of FACTORS. Equal windows of different blocks have the same `anchor`, and none has a large share of all windows.
 
     Reads the documents once to find full anchors, and again for the rows.
     """
     key, tag = _keys(id_column, text_column)
     texts = docs.select(key.alias("id"), tag.alias("tag"), utf8(F.col(text_column)).alias("text"))
     counts = texts.mapInArrow(_each_block(window, _anchor_counts), "anchor long, windows long")
-    full = counts.groupBy("anchor").agg(F.sum("windows").alias("windows")).where(F.col("windows") >= FULL_ANCHOR).select("anchor")
+    full = counts.groupBy("anchor").agg(F.sum("windows").alias("windows")).where(F.col("windows") >= FULL_ANCHOR)
+    full = full.orderBy(F.desc("windows"), "anchor").limit(MOST_FULL).select("anchor")
     return texts.mapInArrow(_each_block(window, _factors(np.array([r.anchor for r in full.collect()], np.uint64))), FACTORS)
 
 
