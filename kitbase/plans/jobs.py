@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitbase import documentation
-from kitbase.operators import cox, events, explore, feed, hierarchy, history, inventory, metrics, prices, quality, risk, silver, similarity
+from kitbase.operators import calibration, cox, events, explore, feed, hierarchy, history, inventory, metrics, prices, quality, risk, silver, similarity
 from kitbase.plans import semantic_layer
 from kitbase.plans.workspace import new_work_dir, written
 from kitbase.sources import landing
@@ -643,6 +643,18 @@ def retirement_risk_scoring(spark: SparkSession, tables_dir: str, model_path: st
     return RiskRun(spark, tables_dir, model_path=model_path).scored_live()
 
 
+def risk_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The test sets' risks as probabilities that match how many of them retired.
+
+    The calibration is saved beside the model, and the live sets' calibrated risks in a table of their own.
+    """
+    run = RiskRun(spark, tables_dir)
+    scored = run._save(run.scored_test().select("set_num", risk.FLAG_FEATURE, "label", "risk"), "scored_test")
+    steps = run._save(calibration.fit_calibration(scored, risk.FLAG_FEATURE), "calibration")
+    run._save(calibration.calibrated(run.scored_live(), steps, risk.FLAG_FEATURE), "calibrated_live")
+    return calibration.calibrated(scored, steps, risk.FLAG_FEATURE).select("set_num", risk.FLAG_FEATURE, "label", "risk", "calibrated_risk")
+
+
 def top_at_risk(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     return risk.top_at_risk(RiskRun(spark, tables_dir, model_path=model_path).scored_live(), 20)
 
