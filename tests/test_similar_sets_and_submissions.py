@@ -37,6 +37,14 @@ def test_similar_sets(spark):
     assert similarity.similar_sets(none, similarity.equal_sets(none)).count() == 0
 
 
+def test_sets_with_too_little_in_common_are_no_candidates(spark):
+    # Each set has 6 pieces of its own, and 4 of an element that all have.
+    rows = [(f"s{i}", element, amount) for i in range(20) for element, amount in ((f"own{i}", 6), ("common", 4))]
+    rows += [("reissue", "own3", 6), ("reissue", "common", 4)]
+    amounts = spark.createDataFrame(rows, "set_num string, element string, amount long")
+    assert [(r.a, r.b) for r in similarity.candidate_pairs(amounts, 0.3).collect()] == [("reissue", "s3")]
+
+
 def _walk(steps):
     attempts, now = [], None
     for event_id, ts, tag in sorted(steps, key=lambda s: (s[1], s[0])):
