@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Inventory lines that one task joins and groups, some 100 MB.
+LINES_PER_TASK = 1_000_000
+
 LATEST_INVENTORY = """
 SELECT i.set_num, i.id AS inventory_id
 FROM {inventories} i
@@ -19,10 +22,19 @@ JOIN (
 """
 
 # Non-spare lines and their pieces per set and colour. A NULL spare flag isn't false, so such lines don't count.
+# Lines are dealt out by inventory and summed up there; only the sums are dealt out again, by set. `tasks_for` gives
+# the number of tasks: Spark's own choice goes by compressed bytes, of which a line has very few.
 COLOUR_LINES = """
-SELECT l.set_num, p.color_id, count(*) AS n, sum(p.quantity) AS pieces
-FROM {inventory_parts} p JOIN {latest} l ON p.inventory_id = l.inventory_id
-WHERE p.is_spare = false GROUP BY l.set_num, p.color_id
+SELECT set_num, color_id, sum(n) AS n, sum(pieces) AS pieces
+FROM (
+  SELECT /*+ REPARTITION({tasks}, set_num) */ l.set_num, p.color_id, p.n, p.pieces
+  FROM (
+    SELECT inventory_id, color_id, count(*) AS n, sum(quantity) AS pieces
+    FROM (SELECT /*+ REPARTITION({tasks}, inventory_id) */ inventory_id, color_id, quantity FROM {inventory_parts} WHERE is_spare = false)
+    GROUP BY inventory_id, color_id
+  ) p JOIN {latest} l ON p.inventory_id = l.inventory_id
+)
+GROUP BY set_num, color_id
 """
 
 NON_SPARE_COUNTS = """
@@ -69,11 +81,16 @@ FROM {counts} c JOIN {figures} f ON c.set_num = f.set_num
 """
 
 
-def run(definition: str, **inputs: DataFrame) -> DataFrame:
+def tasks_for(lines: DataFrame) -> int:
+    """Tasks for work on inventory lines: at least one for each core, and more for large tables, so that none grows with them."""
+    return max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
+
+
+def run(definition: str, **inputs: DataFrame | int) -> DataFrame:
     spark = next(iter(inputs.values())).sparkSession
     return spark.sql(definition, **inputs)
 
 
-def inline(definition: str, **inputs: str) -> str:
+def inline(definition: str, **inputs: str | int) -> str:
     """The definition as a subquery over named tables or other subqueries."""
     return f"({definition.format(**inputs)})"

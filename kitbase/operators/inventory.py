@@ -36,7 +36,7 @@ def current_lines(latest: DataFrame, inventory_parts: DataFrame, *, spares: str
         lines = lines.where(F.col("is_spare") == F.lit(False))
     elif spares != "include":
         raise ValueError("spares must be 'exclude' or 'include'")
-    return lines.join(latest, "inventory_id")
+    return lines.repartition(definitions.tasks_for(inventory_parts), "inventory_id").join(latest, "inventory_id")
 
 
 def colour_lines(latest: DataFrame, inventory_parts: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def colour_lines(latest: DataFrame, inventory_parts: DataFrame) -> DataFrame:
     Every certified line metric derives from these counts, which are far fewer
     than the lines.
     """
-    return definitions.run(definitions.COLOUR_LINES, latest=latest, inventory_parts=inventory_parts)
+    return definitions.run(definitions.COLOUR_LINES, latest=latest, inventory_parts=inventory_parts,
+                           tasks=definitions.tasks_for(inventory_parts))
 
 
 def non_spare_counts(per_colour: DataFrame) -> DataFrame:

@@ -29,13 +29,13 @@ METRIC_TABLES = {
 }
 
 
-def metric_sql(schema: str, view: str) -> str:
-    """A certified metric over the tables of `schema`."""
+def metric_sql(schema: str, view: str, tasks: int) -> str:
+    """A certified metric over the tables of `schema`; `tasks` share the work on inventory lines."""
     t = {name: f"`{schema}`.`{name}`" for name in CATALOG_TABLES}
     if view == "ip_dependency_flag":
         return definitions.IP_DEPENDENCY_FLAG.format(brick_sets=t["brick_sets"], licensed=licensed_table(schema))
     latest = definitions.inline(definitions.LATEST_INVENTORY, inventories=t["inventories"])
-    per_colour = definitions.inline(definitions.COLOUR_LINES, latest=latest, inventory_parts=t["inventory_parts"])
+    per_colour = definitions.inline(definitions.COLOUR_LINES, latest=latest, inventory_parts=t["inventory_parts"], tasks=tasks)
     counts = definitions.inline(definitions.NON_SPARE_COUNTS, colour_lines=per_colour)
     if view == "set_complexity_score":
         return definitions.SET_COMPLEXITY_SCORE.format(counts=counts, brick_sets=t["brick_sets"])
@@ -117,7 +117,8 @@ def attach_catalog(spark: SparkSession, schema: str, paths: Mapping[str, str], l
 
 
 def publish_metric(spark: SparkSession, schema: str, view: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{view}` COMMENT :c AS {metric_sql(schema, view)}",
+    tasks = definitions.tasks_for(spark.table(f"`{schema}`.`inventory_parts`")) if "inventory_parts" in METRIC_TABLES[view] else 1
+    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{view}` COMMENT :c AS {metric_sql(schema, view, tasks)}",
               args={"c": documentation.VIEW_COMMENTS[view]})
 
 
