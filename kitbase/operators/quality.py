@@ -56,12 +56,13 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
 def orphan_references(df: DataFrame, table: str, column: str, target: DataFrame, target_column: str) -> DataFrame:
     """Rows whose non-null reference matches no target value, and those distinct values.
 
-    Rows are first counted per referenced value, so the anti join sees one
-    row per value however often a value repeats.
+    Rows are first counted per referenced value, so the join sees one row per
+    value however often a value repeats. It is an outer join, as Spark would
+    move an anti join in front of the count.
     """
     per_value = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
     targets = target.select(F.col(target_column).alias("v")).where(F.col("v").isNotNull()).distinct()
-    missing = per_value.join(targets, "v", "left_anti")
+    missing = per_value.join(targets.withColumn("found", F.lit(True)), "v", "left").where(F.col("found").isNull())
     return missing.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("bad_rows"),
         F.count(F.lit(1)).alias("bad_keys"),

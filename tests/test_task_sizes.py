@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from kitbase.operators import definitions, inventory
+from kitbase.operators import definitions, inventory, quality
 
 
 def _plan(df) -> str:
@@ -33,3 +33,11 @@ def test_lines_by_colour(tables):
 def test_current_lines(tables):
     lines, inventories = tables
     assert _tasks(inventory.current_lines(inventory.latest_inventory(inventories), lines), "inventory_id") == {"123"}
+
+
+def test_references_are_counted_before_they_meet_their_targets(tables):
+    lines, inventories = tables
+    orphans = quality.orphan_references(lines, "inventory_parts", "inventory_id", inventories.where("id < 40"), "id")
+    assert "LeftAnti" not in _plan(orphans)
+    row = orphans.first()
+    assert (row.bad_rows, row.bad_keys) == (240, 10)
