@@ -107,7 +107,8 @@ class ScoreStore:
         if self._steps():
             return
         folder = uuid.uuid4().hex
-        lines = inventory_parts.select("inventory_id", "color_id", "is_spare", F.lit(GIVEN).alias("batch_id")).join(self.latest, "inventory_id")
+        lines = inventory_parts.select("inventory_id", "color_id", "is_spare", F.lit(GIVEN).alias("batch_id")).repartition(
+            definitions.tasks_for(inventory_parts), "inventory_id").join(self.latest, "inventory_id")
         self._write(_set_sums(self._write(_by_colour(lines), folder, "inventories")), folder, "sets")
         self._record(folder, GIVEN, [])
 

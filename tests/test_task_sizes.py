@@ -7,6 +7,7 @@ import re
 import pytest
 
 from kitbase.operators import definitions, inventory, quality
+from kitbase.streaming import score_store
 
 
 def _plan(df) -> str:
@@ -35,6 +36,15 @@ def test_current_lines(tables):
     assert _tasks(inventory.current_lines(inventory.latest_inventory(inventories), lines), "inventory_id") == {"123"}
 
 
+def test_start_of_a_score_store(spark, tables, tmp_path, monkeypatch):
+    lines, inventories = tables
+    counted, by_colour = [], score_store._by_colour
+    monkeypatch.setattr(score_store, "_by_colour", lambda df: counted.append(df) or by_colour(df))
+    sets = spark.createDataFrame([("s1", 1)], "set_num string, theme_id long")
+    score_store.ScoreStore(spark, str(tmp_path / "store"), inventories, sets).start(lines)
+    assert _tasks(counted[0], "inventory_id") == {"123"}
+
+
 def test_references_are_counted_before_they_meet_their_targets(tables):
     lines, inventories = tables
     orphans = quality.orphan_references(lines, "inventory_parts", "inventory_id", inventories.where("id < 40"), "id")
