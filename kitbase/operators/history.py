@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kitbase.operators.definitions import tasks_for
 from kitbase.operators.feed import LINE_COLUMNS
 
 
@@ -16,25 +17,24 @@ def inventory_line_history(inventory_parts: DataFrame, valid: DataFrame) -> Data
     """(the line, n_copies, from_batch, to_batch): each line for as long as it stays with the same number of copies.
 
     `valid` has the feed's valid lines, all weeks together. `from_batch` is null for a line that was there before the
-    first batch, `to_batch` for one that still holds. Equal lines are counted before they meet their inventory's
-    versions, and a window holds one line's versions, which are no more than there are batches.
+    first batch, `to_batch` for one that still holds. Lines are dealt out once, by inventory; counts, versions and
+    windows all stay within it. A window holds one line's versions, which are no more than there are batches.
     """
-    listed = valid.groupBy("inventory_id", "batch_id").agg(F.lit(1).alias("one"))
-    in_order = Window.partitionBy("inventory_id").orderBy("batch_id")
-    versions = listed.select("inventory_id", "batch_id", F.row_number().over(in_order).alias("version"),
-                             F.lead("batch_id").over(in_order).alias("next_batch"))
-    first = versions.where("version = 1").select("inventory_id", F.col("batch_id").alias("next_batch"))
-
     line = [*LINE_COLUMNS]
-    given = inventory_parts.groupBy(*line).agg(F.count(F.lit(1)).alias("n_copies")).join(first, "inventory_id", "left").select(
-        *line, "n_copies", F.lit(0).alias("version"), F.lit(None).cast("int").alias("batch_id"), "next_batch")
-    fed = valid.groupBy(*line, "batch_id").agg(F.count(F.lit(1)).alias("n_copies")).join(
-        versions, ["inventory_id", "batch_id"]).select(*line, "n_copies", "version", "batch_id", "next_batch")
+    given = inventory_parts.select(*line, F.lit(None).cast("int").alias("batch_id"))
+    fed = valid.where(F.col("batch_id").isNotNull()).select(*line, "batch_id")
+    counted = given.unionByName(fed).repartition(tasks_for(inventory_parts), "inventory_id").groupBy(*line, "batch_id").agg(
+        F.count(F.lit(1)).alias("n_copies"))
+    # The batches that list an inventory, in order: the n-th one begins its version n and ends the one before.
+    batches = valid.groupBy("inventory_id").agg(F.sort_array(F.collect_set("batch_id")).alias("batches"))
+    version = F.coalesce(F.array_position("batches", F.col("batch_id")), F.lit(0)).cast("int")
+    versions = counted.join(batches, "inventory_id", "left").withColumn("version", version).select(
+        *line, "n_copies", "version", "batch_id", F.get("batches", F.col("version")).alias("next_batch"))
 
     # Versions without a gap and with equal copies keep the same distance to their rank.
     same = Window.partitionBy(*line, "n_copies").orderBy("version")
     stretch = F.col("version") - F.row_number().over(same)
-    rows = given.unionByName(fed).withColumn("stretch", stretch)
+    rows = versions.withColumn("stretch", stretch)
     return rows.groupBy(*line, "n_copies", "stretch").agg(
         F.min_by("batch_id", "version").alias("from_batch"), F.max_by("next_batch", "version").alias("to_batch")).drop("stretch")
 

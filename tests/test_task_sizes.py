@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from kitbase.operators import definitions, inventory, quality
+from kitbase.operators import definitions, history, inventory, quality
 from kitbase.streaming import score_store
 
 
@@ -51,3 +51,11 @@ def test_references_are_counted_before_they_meet_their_targets(tables):
     assert "LeftAnti" not in _plan(orphans)
     row = orphans.first()
     assert (row.bad_rows, row.bad_keys) == (240, 10)
+
+
+def test_line_history_deals_lines_out_once(spark, tables):
+    lines, _ = tables
+    valid = spark.createDataFrame([(1, 7, "q", 1, 1, False)], "batch_id int, inventory_id long, part_num string, color_id long, quantity int, is_spare boolean")
+    kept = history.inventory_line_history(lines, valid)
+    assert _tasks(kept, "inventory_id") == {"123"}
+    assert not re.search(r"hashpartitioning\(inventory_id#\d+L?, [a-z]", _plan(kept))
