@@ -136,13 +136,13 @@ def exclusive_elements(lines: DataFrame) -> DataFrame:
         "set_num", "n_elements", own.alias("exclusive_elements"), (own / F.col("n_elements")).alias("exclusive_share"))
 
 
-def element_availability(lines: DataFrame, retirements: DataFrame) -> DataFrame:
+def element_availability(lines: DataFrame) -> DataFrame:
     """Per element: the sets that use it, how many of them are live, the last live one, and when the element was gone.
 
-    `retirements` has one `retired_on` for each set that is retired by now. A part that very many sets use is combined
-    before the shuffle, as all columns are counts and extremes.
+    Each line has its set's `retired_on`, null for a live set, so that elements needn't meet the retirements. A part that
+    very many sets use is combined before the shuffle, as all columns are counts and extremes.
     """
-    elements = lines.select("set_num", "part_num", "color_id").distinct().join(retirements.select("set_num", "retired_on"), "set_num", "left")
+    elements = lines.groupBy("set_num", "part_num", "color_id").agg(F.first("retired_on").alias("retired_on"))
     live = F.col("retired_on").isNull()
     return elements.groupBy("part_num", "color_id").agg(
         F.count(F.lit(1)).alias("n_sets"), F.count_if(live).alias("n_live_sets"), F.min(F.when(live, F.col("set_num"))).alias("live_set"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -59,3 +60,12 @@ def test_line_history_deals_lines_out_once(spark, tables):
     kept = history.inventory_line_history(lines, valid)
     assert _tasks(kept, "inventory_id") == {"123"}
     assert not re.search(r"hashpartitioning\(inventory_id#\d+L?, [a-z]", _plan(kept))
+
+
+def test_elements_carry_their_sets_retirement(spark):
+    day = dt.date(2020, 1, 1)
+    lines = spark.createDataFrame([("s1", "p", 1, day), ("s1", "p", 1, day), ("s2", "p", 1, None), ("s1", "q", None, day)],
+                                  "set_num string, part_num string, color_id long, retired_on date")
+    elements = inventory.element_availability(lines)
+    assert "Join" not in _plan(elements)
+    assert sorted(map(tuple, elements.collect())) == [("p", 1, 2, 1, "s2", None), ("q", None, 1, 0, None, day)]
