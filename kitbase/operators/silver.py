@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitbase.operators.definitions import tasks_for
 from kitbase.schemas import FLAG_COLUMNS, SCHEMAS
 
 PRIMARY_KEYS = {
@@ -109,7 +110,8 @@ def judged_rows(raw: DataFrame, name: str, parents: DataFrame | None = None) ->
         column, _, parent_column = REQUIRED_PARENTS[name]
         known = parents.select(F.col(parent_column).alias(column)).distinct().withColumn("_known", F.lit(True))
         orphan = F.when(F.col("_known").isNull(), F.lit(f"orphan_{column}"))
-        kept = kept.join(known, column, "left").select(*columns, F.coalesce("reason", orphan).alias("reason"), "copies")
+        # A task that joins, sorts and writes rows gets a bounded number of them, however well the files are compressed.
+        kept = kept.repartition(tasks_for(raw), column).join(known, column, "left").select(*columns, F.coalesce("reason", orphan).alias("reason"), "copies")
     return kept.withColumn("raw", F.lit(None).cast("string")).unionByName(bad)
 
 

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from kitbase.operators import definitions, history, inventory, quality
+from kitbase.operators import definitions, history, inventory, quality, silver
 from kitbase.streaming import score_store
 
 
@@ -69,3 +69,8 @@ def test_elements_carry_their_sets_retirement(spark):
     elements = inventory.element_availability(lines)
     assert "Join" not in _plan(elements)
     assert sorted(map(tuple, elements.collect())) == [("p", 1, 2, 1, "s2", None), ("q", None, 1, 0, None, day)]
+
+
+def test_silver_lines(tables):
+    lines, inventories = tables
+    assert _tasks(silver.judged_rows(lines, "inventory_parts", inventories), "inventory_id") == {"123"}
